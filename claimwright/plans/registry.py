@@ -22,3 +22,24 @@ NAMED_QUERIES = {
     "alert_intake": alert_jobs.alert_intake,
     "alert_resolution": alert_jobs.alert_resolution,
 }
+
+from claimwright.plans import claim_jobs
+
+NAMED_QUERIES.update({
+    "read_claim_lines": claim_jobs.read_claim_lines,
+    "parse_name_corrections": claim_jobs.parse_name_corrections,
+    "parse_address_corrections": claim_jobs.parse_address_corrections,
+    "read_resolved_ids": claim_jobs.read_resolved_ids,
+    "triage_loss_date": claim_jobs.triage_loss_date,
+    "expand_zip4": claim_jobs.expand_zip4,
+    "repair_tax_id": claim_jobs.repair_tax_id,
+    "copy_loss_date_key": claim_jobs.copy_loss_date_key,
+    "diagnosis_fill": claim_jobs.diagnosis_fill,
+    "unknown_diagnoses": claim_jobs.unknown_diagnoses,
+    "claim_change_set": claim_jobs.claim_change_set,
+    "normalize_claims": claim_jobs.normalize_claims,
+    "correct_last_names": claim_jobs.correct_last_names,
+    "divert_address_fixes": claim_jobs.divert_address_fixes,
+    "claim_cleaning": claim_jobs.claim_cleaning,
+    "claim_corrections": claim_jobs.claim_corrections,
+})

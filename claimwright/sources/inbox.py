@@ -99,10 +99,11 @@ def first_occurrences(feed: DataFrame) -> DataFrame:
 # ---------------------------------------------------------- correction log
 
 def _last_per_id(df: DataFrame) -> DataFrame:
+    """Keep the last line per id text (files by arrival, then name; lines by number)."""
     order = F.struct(F.col("loaded_at"), F.col("file_name"), F.col("line_no"))
-    vals = [c for c in df.columns if c not in ("pm_sk", "loaded_at", "file_name", "line_no")]
-    return df.groupBy("pm_sk").agg(F.max_by(F.struct(*vals), order).alias("__v")).select(
-        "pm_sk", *[F.col(f"__v.{c}").alias(c) for c in vals])
+    vals = [c for c in df.columns if c not in ("id", "loaded_at", "file_name", "line_no")]
+    return df.groupBy("id").agg(F.max_by(F.struct(*vals), order).alias("__v")).select(
+        F.col("id").try_cast("bigint").alias("pm_sk"), "id", *[F.col(f"__v.{c}").alias(c) for c in vals])
 
 
 def parse_name_corrections(lines: DataFrame) -> DataFrame:
@@ -114,9 +115,9 @@ def parse_name_corrections(lines: DataFrame) -> DataFrame:
     log = files_of(lines, "corrections_")
     new = strip_ws(F.regexp_extract("line", r"changed to (.*)\)", 1))
     parsed = log.filter(F.col("line").rlike(NAME_LINE) & F.col("line").rlike(r"changed to .*\)")).select(
-        F.regexp_extract("line", NAME_LINE, 1).try_cast("bigint").alias("pm_sk"),
+        F.regexp_extract("line", NAME_LINE, 1).alias("id"),
         new.alias("last_name"), "loaded_at", "file_name", "line_no",
-    ).filter(~F.col("last_name").contains("[") & F.col("pm_sk").isNotNull())
+    ).filter(~F.col("last_name").contains("["))
     return _last_per_id(parsed)
 
 
@@ -133,13 +134,13 @@ def parse_address_corrections(lines: DataFrame) -> DataFrame:
     """
     log = files_of(lines, "corrections_").filter(F.col("line").rlike(ADDRESS_LINE))
     parsed = log.select(
-        F.regexp_extract("line", ADDRESS_LINE, 1).try_cast("bigint").alias("pm_sk"),
+        F.regexp_extract("line", ADDRESS_LINE, 1).alias("id"),
         _address_value("to add zip ").alias("zip"),
         _address_value("to change addr1 ").alias("addr1"),
         _address_value("to change city ").alias("city"),
         _address_value("to change state ").alias("state"),
         "loaded_at", "file_name", "line_no",
-    ).filter(F.col("zip").isNotNull() & F.col("pm_sk").isNotNull())
+    ).filter(F.col("zip").isNotNull())
     return _last_per_id(parsed)
 
 
