@@ -98,7 +98,7 @@ def line_charge_values(m: Column | str) -> Column:
 def sum_line_charges(m: Column | str) -> Column:
     """Sum of the line charges as decimal; 0 when there are none."""
     vals = line_charge_values(m)
-    return F.aggregate(vals, F.lit(0).cast("decimal(28,2)"), lambda acc, x: acc + x).cast("decimal(18,2)")
+    return F.aggregate(vals, F.lit(0).cast("decimal(28,2)"), lambda acc, x: (acc + x).cast("decimal(28,2)")).cast("decimal(18,2)")
 
 
 def line_charge_count(m: Column | str) -> Column:

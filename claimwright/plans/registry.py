@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from claimwright.plans import alert_jobs
+from claimwright.plans import alert_jobs, claim_jobs, pending_jobs
 
 NAMED_QUERIES = {
     "parse_alert_feed": alert_jobs.parse_alert_feed,
@@ -23,7 +23,6 @@ NAMED_QUERIES = {
     "alert_resolution": alert_jobs.alert_resolution,
 }
 
-from claimwright.plans import claim_jobs
 
 NAMED_QUERIES.update({
     "read_claim_lines": claim_jobs.read_claim_lines,
@@ -43,3 +42,21 @@ NAMED_QUERIES.update({
     "claim_cleaning": claim_jobs.claim_cleaning,
     "claim_corrections": claim_jobs.claim_corrections,
 })
+
+NAMED_QUERIES.update({
+    "pending_worklist": pending_jobs.pending_worklist,
+    "worklist_view": pending_jobs.worklist_view,
+    "facility_xref": pending_jobs.facility_xref,
+    "hold_summary": pending_jobs.hold_summary,
+    "hold_summary_approx": pending_jobs.hold_summary_approx,
+    "repair_city_state": pending_jobs.repair_city_state,
+    "reconcile_charges": pending_jobs.reconcile_charges,
+    "resolve_facility_name": pending_jobs.resolve_facility_name,
+    "trim_zip5": pending_jobs.trim_zip5,
+    "close_pending_accepted": pending_jobs.close_pending_accepted,
+    "close_pending_rejected": pending_jobs.close_pending_rejected,
+    "close_rejected_accepted": pending_jobs.close_rejected_accepted,
+    "flag_sync": pending_jobs.flag_sync,
+    "pending_repair": pending_jobs.pending_repair,
+    "held_bill_cycle": pending_jobs.held_bill_cycle,
+})
