@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from claimwright.plans import alert_jobs, claim_jobs, pending_jobs
+from claimwright.plans import alert_jobs, claim_jobs, export_jobs, pending_jobs
 
 NAMED_QUERIES = {
     "parse_alert_feed": alert_jobs.parse_alert_feed,
@@ -60,3 +60,15 @@ NAMED_QUERIES.update({
     "pending_repair": pending_jobs.pending_repair,
     "held_bill_cycle": pending_jobs.held_bill_cycle,
 })
+
+NAMED_QUERIES.update({
+    "export_candidates": export_jobs.export_candidates,
+    "mask_claims": export_jobs.mask_claims,
+    "masked_export": export_jobs.masked_export,
+    "record_exports": export_jobs.record_exports,
+    "ledger_daily_counts": export_jobs.ledger_daily_counts,
+    "read_rosters": export_jobs.read_rosters,
+    "provider_profile": export_jobs.provider_profile,
+    "backfill_enrollment": export_jobs.backfill_enrollment,
+    "enrollment_load": export_jobs.enrollment_load,
+})

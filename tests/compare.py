@@ -64,4 +64,4 @@ def assert_same(spark_df, con, sql, name=""):
         only_b = list((b - a).elements())[:5]
         raise AssertionError(
             f"{name}: spark {sum(a.values())} rows, duckdb {sum(b.values())} rows\n"
-            f"only in spark: {only_a}\nonly in duckdb: {only_b}")
+            f"only in spark: {str(only_a)[:1500]}\nonly in duckdb: {str(only_b)[:1500]}")
