@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from claimwright.plans import alert_jobs, claim_jobs, export_jobs, pending_jobs
+from claimwright.plans import alert_jobs, claim_jobs, export_jobs, pending_jobs, routing_jobs
 
 NAMED_QUERIES = {
     "parse_alert_feed": alert_jobs.parse_alert_feed,
@@ -72,3 +72,18 @@ NAMED_QUERIES.update({
     "backfill_enrollment": export_jobs.backfill_enrollment,
     "enrollment_load": export_jobs.enrollment_load,
 })
+
+NAMED_QUERIES.update({
+    "fax_by_carrier": routing_jobs.fax_by_carrier,
+    "fax_by_party": routing_jobs.fax_by_party,
+    "fax_by_state": routing_jobs.fax_by_state,
+    "fax_by_claim_prefix": routing_jobs.fax_by_claim_prefix,
+    "fax_fill": routing_jobs.fax_fill,
+    "assign_edi_payer": routing_jobs.assign_edi_payer,
+    "reroute_to_fax": routing_jobs.reroute_to_fax,
+    "fax_history": routing_jobs.fax_history,
+    "fax_usage_approx": routing_jobs.fax_usage_approx,
+    "faxed_claims": routing_jobs.faxed_claims,
+    "party_comparison": routing_jobs.party_comparison,
+    "state_fax_upsert": routing_jobs.state_fax_upsert,
+})
