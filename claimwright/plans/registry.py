@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from claimwright.plans import alert_jobs, claim_jobs, export_jobs, pending_jobs, routing_jobs
+from claimwright.plans import alert_jobs, claim_jobs, export_jobs, pending_jobs, routing_jobs, stream_jobs
 
 NAMED_QUERIES = {
     "parse_alert_feed": alert_jobs.parse_alert_feed,
@@ -87,3 +87,9 @@ NAMED_QUERIES.update({
     "party_comparison": routing_jobs.party_comparison,
     "state_fax_upsert": routing_jobs.state_fax_upsert,
 })
+
+NAMED_QUERIES.update({
+    "claim_lines_stream": stream_jobs.claim_lines_stream,
+    "alert_feed_stream": stream_jobs.alert_feed_stream,
+    "rebilled_alerts_stream": stream_jobs.rebilled_alerts_stream,
+})
