@@ -207,12 +207,12 @@ def repair_patches(wl: DataFrame, address_ref: DataFrame, registry: DataFrame) -
     ids = wl.select("id")
     j = ids.join(fac, "id", "left").join(city, "id", "left").join(chg, "id", "left").join(zp, "id", "left")
     j = j.filter(F.coalesce(F.col("p1"), F.col("p2"), F.col("p3"), F.col("p4")).isNotNull())
-    merged = P.empty_map()
-    for c in ("p1", "p2", "p3", "p4"):
-        merged = P.merge(merged, F.col(c))
     flags = F.array_compact(F.array(*[F.when(F.col(c).isNotNull(), F.lit(n)) for c, n in
                                       (("p1", "facility"), ("p2", "city_state"), ("p3", "charges"), ("p4", "zip"))]))
-    return j.select("id", merged.alias("patch"), flags.alias("repairs"))
+    j = j.withColumns({"patch": P.empty_map(), "repairs": flags})
+    for c in ("p1", "p2", "p3", "p4"):
+        j = j.withColumn("patch", P.merge("patch", F.col(c)))
+    return j.select("id", "patch", "repairs")
 
 
 def hold_summary(wl: DataFrame) -> DataFrame:

@@ -94,16 +94,11 @@ def state_fax_history(billing: DataFrame, pattern: str | None = None) -> DataFra
     ).select("carrier", "state", F.col("__f.fax").alias("fax"), F.col("__f.created_at").alias("created_at"))
 
 
-def literal_pattern(c: Column) -> Column:
-    """A regex that matches ``c`` literally."""
-    return F.concat(F.lit("\\Q"), c, F.lit("\\E"))
-
-
 def state_fax_rules(state_fax: DataFrame) -> DataFrame:
     """Tier 3 (current state key; recent claims without electronic payer)
     and tier 4 (legacy state key) rules from a carrier/state fax table."""
     base = state_fax.select(
-        F.col("carrier"), literal_pattern(F.col("carrier")).alias("pattern"), F.lit("regex").alias("match_mode"),
+        F.col("carrier"), F.col("carrier").alias("pattern"), F.lit("exact").alias("match_mode"),
         F.array(*[F.lit(s) for s in FAX_STATUSES]).alias("statuses"), F.col("state").alias("rule_value"),
         F.col("fax").alias("target"), F.concat_ws("\u0000", "carrier", "state").alias("rank_key"))
     cur = base.select("*", F.lit(3).alias("tier"), F.lit(CURRENT_STATE_KEY).alias("rule_key"),
@@ -123,8 +118,8 @@ def prefix_fax_history(billing: DataFrame, prefix_len: int = 3) -> DataFrame:
 def prefix_fax_rules(prefix_fax: DataFrame, tier: int = 11) -> DataFrame:
     """Claim-number prefix rules for claims pending billing."""
     r = prefix_fax.select(
-        F.lit(tier).alias("tier"), "carrier", literal_pattern(F.col("carrier")).alias("pattern"),
-        F.lit("regex").alias("match_mode"), F.array(F.lit("PB")).alias("statuses"), "claim_prefix",
+        F.lit(tier).alias("tier"), "carrier", F.col("carrier").alias("pattern"),
+        F.lit("exact").alias("match_mode"), F.array(F.lit("PB")).alias("statuses"), "claim_prefix",
         F.col("fax").alias("target"), F.concat_ws("\u0000", "carrier", "claim_prefix").alias("rank_key"))
     return as_rules(r)
 
@@ -148,10 +143,13 @@ def rule_matches(claims: DataFrame, rules: DataFrame) -> DataFrame:
     ).select("*", F.col("__kv.k").alias("__k"), F.col("__kv.v").alias("__v")).drop("__kv")
     c = c.filter(F.col("__k").isNull() | F.col("__v").isNotNull())
     names = claims.select("insurance_name").filter(F.col("insurance_name").isNotNull()).distinct()
-    pats = broadcast_checked(rules.select(F.col("pattern").alias("__pat"), F.col("match_mode").alias("__mode")).distinct())
-    hit = F.when(F.col("__mode") == "exact", F.col("insurance_name") == F.col("__pat")).otherwise(
-        F.regexp_like(F.col("insurance_name"), F.concat(F.lit("(?i)"), F.col("__pat"))))
-    pairs = names.join(pats, hit, "inner")
+    pats = rules.select(F.col("pattern").alias("__pat"), F.col("match_mode").alias("__mode")).distinct()
+    # exact names are an equi-join; only regex patterns need the nested loop,
+    # with the (small, size-checked) pattern side broadcast
+    exact = names.join(pats.filter(F.col("__mode") == "exact"), F.col("insurance_name") == F.col("__pat"), "inner")
+    regex = broadcast_checked(pats.filter(F.col("__mode") != "exact"))
+    fuzzy = names.join(regex, F.regexp_like(F.col("insurance_name"), F.concat(F.lit("(?i)"), F.col("__pat"))), "inner")
+    pairs = exact.unionByName(fuzzy)
     cp = c.join(pairs, "insurance_name", "inner")
     r = rules.select([F.col(x).alias(f"r_{x}") for x in RULE_COLUMNS])
     j = cp.join(r, F.col("__pat").eqNullSafe(F.col("r_pattern")) & F.col("__mode").eqNullSafe(F.col("r_match_mode"))

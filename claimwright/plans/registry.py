@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from claimwright.plans import alert_jobs, claim_jobs, export_jobs, pending_jobs, routing_jobs, stream_jobs
+from claimwright.plans import alert_jobs, claim_jobs, export_jobs, pending_jobs, prep_jobs, routing_jobs, stream_jobs
 
 NAMED_QUERIES = {
     "parse_alert_feed": alert_jobs.parse_alert_feed,
@@ -93,3 +93,7 @@ NAMED_QUERIES.update({
     "alert_feed_stream": stream_jobs.alert_feed_stream,
     "rebilled_alerts_stream": stream_jobs.rebilled_alerts_stream,
 })
+
+NAMED_QUERIES.update({
+    "daily_claim_prep": prep_jobs.daily_claim_prep,
+})
