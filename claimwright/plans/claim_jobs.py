@@ -148,7 +148,10 @@ def append_changes(spark: SparkSession, changes: DataFrame, log_path: str, as_of
     The new rows are staged under the log's own folder before appending so
     that the append never reads the files it is writing."""
     cols = [c.split()[0] for c in CHANGE_LOG_SCHEMA.split(", ")]
-    fresh = changes.select(*cols).distinct().join(_existing_log(spark, log_path, as_of), cols, "left_anti")
+    existing = _existing_log(spark, log_path, as_of)
+    new = changes.select(*cols).distinct()
+    same = [new[c].eqNullSafe(existing[c]) for c in cols]
+    fresh = new.join(existing, same, "left_anti")
     staged = os.path.join(os.path.dirname(log_path.rstrip("/")), f"_staged_{os.path.basename(log_path.rstrip('/'))}_{as_of:%Y%m%d}")
     fresh.write.mode("overwrite").parquet(staged)
     new_rows = spark.read.parquet(staged)
