@@ -56,7 +56,10 @@ def merge(m: Column | str, patch: Column) -> Column:
 
 
 def set_keys(m: Column | str, values: Mapping[str, Column | str | None]) -> Column:
-    return merge(m, build(values))
+    """Set literal keys (added if absent); one pass over ``m`` with a literal key set."""
+    keys = list(values)
+    base = F.coalesce(col_(m), empty_map())
+    return F.map_concat(F.map_filter(base, lambda k, _v: ~k.isin(keys)), build(values))
 
 
 def set_present(m: Column | str, values: Mapping[str, Column]) -> Column:

@@ -16,7 +16,7 @@ from claimwright.operators import routing as R
 from claimwright.operators.relational import change_set
 from claimwright.plans.common import BUSINESS_DATE, Tables, out_path
 from claimwright.plans.routing_jobs import fax_rules
-from claimwright.session import ensure_checkpoint_dir
+from claimwright.session import shared_dir
 from claimwright.sources import inbox
 
 
@@ -46,21 +46,25 @@ def daily_claim_prep_plan(t: Tables, as_of: dt.date, cut: Callable[[DataFrame, s
     return C.repair_tax_id(R.apply_fax(claims, winners))
 
 
+def stage_writer(spark: SparkSession, folder: str) -> Callable[[DataFrame, str], DataFrame]:
+    """A ``cut`` that writes each stage as a table under ``folder`` and reads it back."""
+    def cut(df: DataFrame, stage: str) -> DataFrame:
+        path = f"{folder}/_stage_{stage}"
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+    return cut
+
+
 def daily_claim_prep(spark: SparkSession, base: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
-    nxt = daily_claim_prep_plan(Tables(spark, base), BUSINESS_DATE, lambda df, _stage: df.checkpoint())
+    cut = stage_writer(spark, shared_dir(spark, "daily-claim-prep"))
+    nxt = daily_claim_prep_plan(Tables(spark, base), BUSINESS_DATE, cut)
     return nxt.select("pm_sk", "status", "note", "data_modified", "content")
 
 
 def run_daily_claim_prep(spark: SparkSession, input_dir: str, output_dir: str, as_of: dt.date = BUSINESS_DATE) -> dict:
     """Write the next pre_billing version and the field changes it made."""
     t = Tables(spark, input_dir)
-
-    def cut(df: DataFrame, stage: str) -> DataFrame:
-        path = out_path(output_dir, f"_stage_{stage}")
-        df.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
-
+    cut = stage_writer(spark, output_dir)
     target = out_path(output_dir, "pre_billing")
     daily_claim_prep_plan(t, as_of, cut).write.mode("overwrite").parquet(target)
     nxt = spark.read.parquet(target)
