@@ -149,9 +149,12 @@ def rule_matches(claims: DataFrame, rules: DataFrame) -> DataFrame:
     exact = names.join(pats.filter(F.col("__mode") == "exact"), F.col("insurance_name") == F.col("__pat"), "inner")
     regex = broadcast_checked(pats.filter(F.col("__mode") != "exact"))
     fuzzy = names.join(regex, F.regexp_like(F.col("insurance_name"), F.concat(F.lit("(?i)"), F.col("__pat"))), "inner")
-    pairs = exact.unionByName(fuzzy)
+    # pairs and rules grow with the variety of carrier names and states, not
+    # with claim volume; broadcasting them (after a size check) keeps a hot
+    # carrier's claims from landing in one shuffle partition
+    pairs = broadcast_checked(exact.unionByName(fuzzy))
     cp = c.join(pairs, "insurance_name", "inner")
-    r = rules.select([F.col(x).alias(f"r_{x}") for x in RULE_COLUMNS])
+    r = broadcast_checked(rules.select([F.col(x).alias(f"r_{x}") for x in RULE_COLUMNS]))
     j = cp.join(r, F.col("__pat").eqNullSafe(F.col("r_pattern")) & F.col("__mode").eqNullSafe(F.col("r_match_mode"))
                 & F.col("__k").eqNullSafe(F.col("r_rule_key")) & F.col("__v").eqNullSafe(F.col("r_rule_value")), "inner")
     party_val = F.when(F.col("r_party_col") == "vx_claim_type", F.col("vx_claim_type")).otherwise(F.col("claim_type"))
