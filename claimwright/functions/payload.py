@@ -63,9 +63,20 @@ def set_keys(m: Column | str, values: Mapping[str, Column | str | None]) -> Colu
 
 
 def set_present(m: Column | str, values: Mapping[str, Column]) -> Column:
-    """Set each key only where its new value is not NULL (absent stays absent)."""
+    """Set each key only where its new value is not NULL (absent stays absent).
+
+    The per-key test compares with literal keys and row values, so the patch
+    map is not rebuilt for every key of the payload."""
+    base = F.coalesce(col_(m), empty_map())
+
+    def replaced(k: Column) -> Column:
+        hit = F.lit(False)
+        for key, v in values.items():
+            hit = hit | ((k == F.lit(key)) & v.isNotNull())
+        return hit
+
     patch = F.map_filter(build(values), lambda _k, v: v.isNotNull())
-    return merge(m, patch)
+    return F.map_concat(F.map_filter(base, lambda k, _v: ~replaced(k)), patch)
 
 
 def drop_keys(m: Column | str, keys: Iterable[str]) -> Column:

@@ -98,10 +98,9 @@ def claim_cleaning_plan(lines: DataFrame, address_ref: DataFrame) -> DataFrame:
     claims carry their normalized payload with zip+4 applied; the loss date
     of a clamped claim becomes the service date.
     """
-    key = ["file_name", "line_no"]
     parsed = inbox.read_claim_lines(lines, strip_quotes=True)
     normalized = parsed.withColumn("content", C.normalize_payload("content"))
-    zipped = C.expand_zip4(normalized, address_ref, key)
+    zipped = C.expand_zip4(normalized, address_ref)
     days = C.loss_days()
     outcome = F.when(~F.col("valid"), F.lit("reject")).otherwise(C.triage_outcome(days, invalid="reject"))
     staged = zipped.withColumns({"outcome": outcome, "__service": C.service_date_text()})

@@ -40,10 +40,11 @@ def daily_claim_prep_plan(t: Tables, as_of: dt.date, cut: Callable[[DataFrame, s
     claims = C.normalize_claims(claims)
     claims = C.expand_zip4(claims, t.address_ref)
     claims = cut(C.apply_triage(claims), "cleaned")
+    # descriptions and routing both read the cleaned stage: routing looks only
+    # at fields the description step does not change
     described = C.describe_diagnoses(C.diagnosis_scope(claims), t.icd_codes)
-    claims = cut(C.fill_diagnoses(claims, described), "described")
     winners = R.first_match(R.fax_candidates(claims), fax_rules(t))
-    return C.repair_tax_id(R.apply_fax(claims, winners))
+    return C.repair_tax_id(R.apply_fax(C.fill_diagnoses(claims, described), winners))
 
 
 def stage_writer(spark: SparkSession, folder: str) -> Callable[[DataFrame, str], DataFrame]:
