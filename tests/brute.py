@@ -64,3 +64,35 @@ def pm_sk(content: dict | None):
         return None
     v = content.get("vx_pm_sk")
     return int(v) if v is not None and re.fullmatch(r"[+-]?\d+", v) else None
+
+
+STOP = ["COMMUNITY HOSPITAL", "CENTER", "CTR", "MEDICAL", "MEDICAL CENTER", "REGIONAL CENTER", "HOSPITAL COMPANY",
+        "HOSPITAL CENTER", "COMMUNITY", "HSP", "HEALTH CENTER", "HEALTH CTR"]
+CUT = re.compile(r"\b(DBA|INC|LLC|CO|CORP|CORPORATION)\b|\bA CAMPUS OF\b|\bA COMPANY OF\b")
+
+
+def org_core(name: str) -> str:
+    s = "".join(ch if (ch.isalnum() or ch in " &") else " " for ch in name.upper())
+    s = re.sub(r"\s+", " ", s).strip()
+    m = CUT.search(s)
+    if m:
+        s = s[:m.start()]
+    return s.strip()
+
+
+def strip_stop(name: str) -> str:
+    for w in STOP:
+        name = name.replace(w + "S", "").replace(w, "")
+    return re.sub(r"\s+", " ", name).strip()
+
+
+def facility_name(incoming_raw: str | None, legal: str, other: str) -> tuple[str | None, str]:
+    incoming = None if incoming_raw is None else " ".join(x for x in incoming_raw.split("_") if len(x) > 3).upper()
+    a, b = strip_stop(org_core(legal)), strip_stop(org_core(other))
+    inc = incoming or ""
+    sa = sum(1 for w in a.split(" ") if w and incoming is not None and w in inc)
+    sb = sum(1 for w in b.split(" ") if w and incoming is not None and w in inc)
+    base = b if (b != "" and sb > sa) else a
+    found = [w for w in STOP if incoming is not None and w in inc]
+    suffix = max(found, key=len) if found else ""
+    return incoming, f"{base} {suffix}".strip()
