@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from claimwright.functions import payload as P
 from claimwright.operators import pending as H
-from claimwright.operators.cleaning import apply_patches
 from claimwright.plans.common import BUSINESS_DATE, Tables, out_path
 
 
@@ -140,9 +139,17 @@ def held_bill_cycle_plan(t: Tables, as_of: dt.date) -> DataFrame:
     into the payload, then accepted/rejected accounts closed."""
     wl = H.worklist(t.pending, t.accepted, t.rejected, as_of)
     patches = H.repair_patches(wl, t.address_ref, t.registry).select("id", "patch")
-    repaired = apply_patches(t.pending, patches, "id")
-    closures = H.flag_sync(t.pending, t.rejected, t.accepted, as_of).filter(F.col("source") == "pending")
-    return H.apply_closures(repaired, closures)
+    closures = H.flag_sync(t.pending, t.rejected, t.accepted, as_of).filter(F.col("source") == "pending").groupBy(
+        "id").agg(F.max("processed_at").alias("__at"))
+    # repairs and closures are combined by id first, so pending is joined once
+    changes = patches.join(closures, "id", "full_outer")
+    j = t.pending.join(changes, "id", "left")
+    hit = F.col("__at").isNotNull()
+    return j.withColumns({
+        "content": P.merge("content", F.col("patch")),
+        "processed": F.when(hit, F.lit(True)).otherwise(F.col("processed")),
+        "processed_at": F.when(hit, F.col("__at")).otherwise(F.col("processed_at")),
+    }).select(*t.pending.columns)
 
 
 def held_bill_cycle(spark: SparkSession, base: str) -> DataFrame:

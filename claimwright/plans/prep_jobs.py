@@ -42,9 +42,20 @@ def daily_claim_prep_plan(t: Tables, as_of: dt.date, cut: Callable[[DataFrame, s
     claims = cut(C.apply_triage(claims), "cleaned")
     # descriptions and routing both read the cleaned stage: routing looks only
     # at fields the description step does not change
-    described = C.describe_diagnoses(C.diagnosis_scope(claims), t.icd_codes)
+    described = C.describe_diagnoses(C.diagnosis_scope(claims), t.icd_codes).filter("matched")
     winners = R.first_match(R.fax_candidates(claims), fax_rules(t))
-    return C.repair_tax_id(R.apply_fax(C.fill_diagnoses(claims, described), winners))
+    # both results are keyed by claim and hold small columns: combine them
+    # first so the claims (with their payloads) are joined only once
+    combined = described.select("pm_sk", "dx_code_desc").join(
+        winners.select("pm_sk", F.col("target").alias("__fax")), "pm_sk", "full_outer")
+    j = claims.join(combined, "pm_sk", "left")
+    routed = F.col("__fax").isNotNull()
+    j = j.withColumns({
+        "content": F.when(F.col("dx_code_desc").isNotNull() | routed, P.set_present(
+            "content", {"dx_code_desc": F.col("dx_code_desc"), "send_fax_number": F.col("__fax")})).otherwise(F.col("content")),
+        "data_modified": F.when(routed, F.lit(True)).otherwise(F.col("data_modified")),
+    })
+    return C.repair_tax_id(j.select(*claims.columns))
 
 
 def stage_writer(spark: SparkSession, folder: str) -> Callable[[DataFrame, str], DataFrame]:

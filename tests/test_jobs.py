@@ -108,3 +108,22 @@ def test_enrollment_load_job(spark, sf001):
     out = fresh_dir()
     m = export_jobs.run_enrollment_load(spark, sf001, out, AS_OF)
     assert m["rows"] == export_jobs.enrollment_load(spark, sf001).count()
+
+
+def test_daily_prep_equals_steps_in_sequence(spark, sf001):
+    from claimwright.operators import cleaning as C
+    from claimwright.operators import routing as R
+    t = Tables(spark, sf001)
+    claims = prep_jobs.apply_corrections(t.pre_billing, t.inbox_lines)
+    claims = C.apply_triage(C.expand_zip4(C.normalize_claims(claims), t.address_ref))
+    described = C.describe_diagnoses(C.diagnosis_scope(claims), t.icd_codes)
+    filled = C.fill_diagnoses(claims, described)
+    routed = R.apply_fax(filled, R.first_match(R.fax_candidates(filled), routing_jobs.fax_rules(t)))
+    expected = C.repair_tax_id(routed).select("pm_sk", "status", "note", "data_modified", "content")
+    got = prep_jobs.daily_claim_prep(spark, sf001)
+
+    def norm(df):
+        return df.select("pm_sk", "status", "note", "data_modified",
+                         F.to_json(F.array_sort(F.map_entries("content"))).alias("c"))
+    assert norm(got).exceptAll(norm(expected)).count() == 0
+    assert norm(expected).exceptAll(norm(got)).count() == 0
