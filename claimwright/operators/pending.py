@@ -10,7 +10,6 @@ therefore replaces the per-row update statements of a scripted run.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -287,7 +286,3 @@ def apply_closures(table: DataFrame, closures: DataFrame) -> DataFrame:
         "processed": F.when(hit, F.lit(True)).otherwise(F.col("processed")),
         "processed_at": F.when(hit, F.col("__at")).otherwise(F.col("processed_at")),
     }).select(*table.columns)
-
-
-def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*cols)

@@ -15,7 +15,6 @@ claim is picked with ``min_by``/``max_by`` on the rule order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -15,7 +15,6 @@ from claimwright.operators import cleaning as C
 from claimwright.operators.relational import change_set
 from claimwright.plans.common import BUSINESS_DATE, Tables, out_path
 from claimwright.sources import inbox
-from claimwright.sources.sinks import write_claim_lines
 
 CHANGE_LOG_SCHEMA = "change_date date, pm_sk bigint, field string, value string, source string"
 
