@@ -105,8 +105,8 @@ def facility_xref(wl: DataFrame) -> DataFrame:
     held = wl.filter(hold_reason().rlike("(?i)facility name")).select(
         "cust_id", P.get("content", "facility").alias("incoming_name"),
         P.get("content", "facility_npi").alias("facility_npi"))
-    counts = held.groupBy("incoming_name").agg(F.count(F.lit(1)).alias("n"))
-    j = held.join(counts, held["incoming_name"].eqNullSafe(counts["incoming_name"]), "left").drop(counts["incoming_name"])
+    counts = broadcast_checked(held.groupBy(F.col("incoming_name").alias("__name")).agg(F.count(F.lit(1)).alias("n")))
+    j = held.join(counts, held["incoming_name"].eqNullSafe(counts["__name"]), "left").drop("__name")
     return j.select("cust_id", "incoming_name", F.lit("").alias("canonical_name"), "facility_npi", "n").distinct()
 
 
