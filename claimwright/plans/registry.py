@@ -21,10 +21,6 @@ NAMED_QUERIES = {
     "bill_history": alert_jobs.bill_history,
     "alert_intake": alert_jobs.alert_intake,
     "alert_resolution": alert_jobs.alert_resolution,
-}
-
-
-NAMED_QUERIES.update({
     "read_claim_lines": claim_jobs.read_claim_lines,
     "parse_name_corrections": claim_jobs.parse_name_corrections,
     "parse_address_corrections": claim_jobs.parse_address_corrections,
@@ -41,9 +37,6 @@ NAMED_QUERIES.update({
     "divert_address_fixes": claim_jobs.divert_address_fixes,
     "claim_cleaning": claim_jobs.claim_cleaning,
     "claim_corrections": claim_jobs.claim_corrections,
-})
-
-NAMED_QUERIES.update({
     "pending_worklist": pending_jobs.pending_worklist,
     "worklist_view": pending_jobs.worklist_view,
     "facility_xref": pending_jobs.facility_xref,
@@ -59,9 +52,6 @@ NAMED_QUERIES.update({
     "flag_sync": pending_jobs.flag_sync,
     "pending_repair": pending_jobs.pending_repair,
     "held_bill_cycle": pending_jobs.held_bill_cycle,
-})
-
-NAMED_QUERIES.update({
     "export_candidates": export_jobs.export_candidates,
     "mask_claims": export_jobs.mask_claims,
     "masked_export": export_jobs.masked_export,
@@ -71,9 +61,6 @@ NAMED_QUERIES.update({
     "provider_profile": export_jobs.provider_profile,
     "backfill_enrollment": export_jobs.backfill_enrollment,
     "enrollment_load": export_jobs.enrollment_load,
-})
-
-NAMED_QUERIES.update({
     "fax_by_carrier": routing_jobs.fax_by_carrier,
     "fax_by_party": routing_jobs.fax_by_party,
     "fax_by_state": routing_jobs.fax_by_state,
@@ -86,14 +73,8 @@ NAMED_QUERIES.update({
     "faxed_claims": routing_jobs.faxed_claims,
     "party_comparison": routing_jobs.party_comparison,
     "state_fax_upsert": routing_jobs.state_fax_upsert,
-})
-
-NAMED_QUERIES.update({
     "claim_lines_stream": stream_jobs.claim_lines_stream,
     "alert_feed_stream": stream_jobs.alert_feed_stream,
     "rebilled_alerts_stream": stream_jobs.rebilled_alerts_stream,
-})
-
-NAMED_QUERIES.update({
     "daily_claim_prep": prep_jobs.daily_claim_prep,
-})
+}
