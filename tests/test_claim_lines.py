@@ -58,3 +58,21 @@ def test_correct_last_names_matches_python(spark, sf001):
                 expected[key] = dict(payload, vx_carrier_insured_last_name=new)
     got = {(r.file_name, r.line_no): r.content for r in claim_jobs.correct_last_names(spark, sf001).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_claim_corrections_matches_python(spark, request, which):
+    base = request.getfixturevalue(which)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW inbox_lines AS SELECT * FROM '{base}/inbox_lines.parquet'")
+    names = {str(k): v for k, v in con.execute(oracle.reference_sql("parse_name_corrections")).fetchall()}
+    fixed = {str(r[0]) for r in con.execute(oracle.reference_sql("parse_address_corrections")).fetchall()}
+    expected = {}
+    for key, payload in brute.claim_lines(base).items():
+        if payload is None:
+            continue
+        pid = payload.get("vx_pm_sk")
+        content = dict(payload, vx_carrier_insured_last_name=names[pid]) if pid in names else payload
+        expected[key] = ("withheld" if pid in fixed else "kept", content)
+    got = {(r.file_name, r.line_no): (r.outcome, r.content) for r in claim_jobs.claim_corrections(spark, base).collect()}
+    assert got == expected
