@@ -33,3 +33,17 @@ def test_scan_prunes_columns(spark, sf001):
     text = plan_text(NAMED_QUERIES["latest_bill"](spark, sf001))
     scan = [line for line in text.splitlines() if "ReadSchema" in line]
     assert scan and all("policy_number" not in line for line in scan)
+
+
+def test_filters_reach_the_scan(spark, sf001):
+    text = plan_text(NAMED_QUERIES["export_candidates"](spark, sf001))
+    scans = [line for line in text.splitlines() if "PushedFilters" in line]
+    assert any("In(cust_id" in line or "cust_id" in line and "In(" in line for line in scans)
+    text = plan_text(NAMED_QUERIES["open_alert_report"](spark, sf001))
+    assert "PartialAggregate" in text or "partial_max" in text or "partial_count" in text
+
+
+def test_hot_key_sides_are_broadcast(spark, sf001):
+    for name in ("open_alert_report", "facility_xref", "fax_by_carrier"):
+        text = plan_text(NAMED_QUERIES[name](spark, sf001))
+        assert "BroadcastExchange" in text, name
