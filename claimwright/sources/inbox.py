@@ -12,7 +12,7 @@ kind of a file is told by its name:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimwright.functions import payload as P
@@ -32,18 +32,26 @@ JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 def read_text_drop(spark: SparkSession, path: str) -> DataFrame:
     """Read raw text files into ``(file_name, line_no, line, loaded_at)``.
 
-    Each file becomes its numbered lines (1-based); the arrival time is the
-    file's modification time.  Whole-file reads parallelize across files.
+    Files are read with the splittable text source, so a large file is read
+    by many tasks.  A line's number is the number of lines in the earlier
+    splits of its file plus its position inside its own split: splits are
+    numbered by their byte offset (``_metadata.file_block_start``) and rows
+    keep their order inside a split.  The arrival time is the file's
+    modification time.
     """
-    raw = spark.read.text(path, wholetext=True).select(
+    raw = spark.read.text(path).select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("loaded_at"),
-        F.col("value"),
+        F.col("_metadata.file_block_start").alias("__blk"),
+        F.monotonically_increasing_id().alias("__pos"),
+        F.col("value").alias("line"),
     )
-    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
-    return raw.select(
-        "file_name", "loaded_at", F.posexplode(F.split(body, r"\r?\n")).alias("pos", "line")
-    ).select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line", "loaded_at")
+    blocks = raw.groupBy("file_name", "__blk").agg(F.min("__pos").alias("__first"), F.count(F.lit(1)).alias("__n"))
+    earlier = Window.partitionBy("file_name").orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
+    numbered = raw.join(blocks, ["file_name", "__blk"], "inner")
+    line_no = F.col("__before") + (F.col("__pos") - F.col("__first")) + 1
+    return numbered.select("file_name", line_no.cast("bigint").alias("line_no"), "line", "loaded_at")
 
 
 def files_of(lines: DataFrame, prefix: str) -> DataFrame:

@@ -40,3 +40,22 @@ def test_alert_intake_from_raw_feed_files(spark, sf001):
     write_files(feed_dir, {"alerts_20220121_raw.txt": "Intake East\n   1999999, 2999999, 0001 - A1:19 > claim acknowledged\n"})
     m = alert_jobs.run_alert_intake(spark, sf001, out, dt.date(2022, 1, 21), feed_path=feed_dir)
     assert m == {"inserted": 1, "inserted_without_bill": 1}
+
+
+def test_large_file_is_split_and_numbered(spark):
+    folder = tempfile.mkdtemp()
+    # a made-up log large enough to be read in many splits
+    write_files(folder, {"claims_20220121_big.log": "".join(f"noise {i}\n" for i in range(1, 120001)),
+                         "resolved_20220121_small.txt": "1\n2\n"})
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        lines = inbox.read_text_drop(spark, folder)
+        rows = lines.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    big = [r for r in rows if r.file_name.startswith("claims_")]
+    assert len(big) == 120000
+    assert all(r.line == f"noise {r.line_no}" for r in big)
+    small = sorted((r.line_no, r.line) for r in rows if r.file_name.startswith("resolved_"))
+    assert small == [(1, "1"), (2, "2")]
