@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -36,24 +35,16 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the cluster's shared checkpoint location.
 
     The location comes from ``spark.checkpoint.dir`` (or the context's
-    checkpoint directory).  Only when neither is set -- a local run -- is a
-    folder under the system temp directory used and registered as the
-    checkpoint directory.
+    checkpoint directory).  A single-process session has no other machines to
+    share with, so there a folder under the system temp directory is used and
+    registered when none is set; any other session without a location is an
+    error, because executors could not see each other's files.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        master = spark.sparkContext.master
+        if not (master == "local" or master.startswith("local[")):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         base = tempfile.mkdtemp(prefix="claimwright-")
         spark.sparkContext.setCheckpointDir(base)
-    return os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint()`` has a reliable location."""
-    d = spark.sparkContext.getCheckpointDir()
-    if d:
-        return d
-    base = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="claimwright-ckpt-")
-    spark.sparkContext.setCheckpointDir(base)
-    return spark.sparkContext.getCheckpointDir() or base
+    return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
