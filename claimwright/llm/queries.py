@@ -5,11 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimwright.llm import packing, secret_scan, simhash, token_files
+from claimwright.llm import decontaminate, packing, quality, secret_scan, simhash, token_files, toxicity
 from claimwright.llm.common import read
 from claimwright.session import shared_dir
 
 
+def _predicted(scores: DataFrame, least: float) -> DataFrame:
+    return scores.withColumn("predicted", (F.col("score") >= least).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels outside the held-out fold."""
+    docs = read(spark, tables, "documents")
+    return _predicted(toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, read(spark, tables, "labels"))), 0.5)
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality of every document, learned from the labels outside the held-out fold."""
+    docs = read(spark, tables, "documents")
+    return _predicted(quality.score_quality(docs, quality.fit_quality(docs, read(spark, tables, "labels"))), quality.KEPT_SCORE)
+
+
+def benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every benchmark item that a document holds a copy or a light edit of, with its place."""
+    return decontaminate.find_benchmark_passages(read(spark, tables, "documents"), read(spark, tables, "benchmark"))
+
+
 def packed_windows(spark: SparkSession, tables: str) -> DataFrame:
     """Every piece of every document in windows of 2,048 tokens beside similar documents."""
     pieces = packing.pack(read(spark, tables, "documents"), window=2048)

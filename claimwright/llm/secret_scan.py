@@ -116,13 +116,8 @@ def _ordinary_bins(found: DataFrame, rate: float) -> DataFrame:
             .groupBy("length_class").agg(F.max("bin").alias("bin")))
 
 
-def scan_secrets(docs: DataFrame, rate: float = 0.05) -> DataFrame:
-    """``doc_id, text, spans`` for every row: each span has ``start``, ``kind`` (place in ``KINDS``) and ``end``.
-
-    Places count code points of the whole text, ends are exclusive, and spans
-    are ordered by start, then kind.  A null text counts as empty and has none.
-    Strings that a pattern already covers are not listed again as random."""
-    texts = id_and_text(docs)
+def _with_spans(texts: DataFrame, rate: float) -> DataFrame:
+    """Adds ``spans`` to rows whose ``text`` is never null."""
     text = F.col("text")
     found = texts.withColumn("candidates", _candidates(text))
     limits = _ordinary_bins(found, rate).agg(F.map_from_entries(F.collect_list(F.struct("length_class", "bin"))).alias("limits"))
@@ -132,4 +127,35 @@ def scan_secrets(docs: DataFrame, rate: float = 0.05) -> DataFrame:
         F.filter("candidates", lambda c: (c["bin"] > F.coalesce(F.element_at("limits", c["length_class"]), F.lit(-1)))
                  & ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))),
         lambda c: F.struct(c["start"].alias("start"), c["kind"].alias("kind"), c["end"].alias("end")))
-    return spans.select("doc_id", "text", F.array_sort(F.concat("base", random)).alias("spans"))
+    return spans.select(*texts.columns, F.array_sort(F.concat("base", random)).alias("spans"))
+
+
+def scan_secrets(docs: DataFrame, rate: float = 0.05) -> DataFrame:
+    """``doc_id, text, spans`` for every row: each span has ``start``, ``kind`` (place in ``KINDS``) and ``end``.
+
+    Places count code points of the whole text, ends are exclusive, and spans
+    are ordered by start, then kind.  A null text counts as empty and has none.
+    Strings that a pattern already covers are not listed again as random."""
+    return _with_spans(id_and_text(docs), rate)
+
+
+def mask_secrets(docs: DataFrame, mask: str = "[secret]", rate: float = 0.05) -> DataFrame:
+    """``docs`` with each secret in ``text`` replaced by the mask; secrets that overlap get one.
+
+    ``n_chars``, where there is such a column, becomes the new length; other
+    rows and columns stay as they are."""
+    found = _with_spans(docs.select(F.struct(*docs.columns).alias("row"), F.coalesce("text", F.lit("")).alias("text")), rate)
+    text = F.col("text")
+
+    def step(acc: Column, s: Column) -> Column:
+        apart = s["start"] >= acc["at"]
+        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"),
+                        F.when(apart, F.concat(acc["out"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.lit(mask))).otherwise(acc["out"]).alias("out"))
+
+    masked = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
+                         lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.char_length(text))))
+    new = found.select("row", F.when(F.size("spans") > 0, masked).alias("masked"))
+    changed = {"text": F.col("masked")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.char_length("masked").cast(docs.schema["n_chars"].dataType)
+    return new.select(*(F.coalesce(changed[c], F.col("row")[c]).alias(c) if c in changed else F.col("row")[c].alias(c) for c in docs.columns))
