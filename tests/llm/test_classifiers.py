@@ -87,7 +87,7 @@ def test_identity_terms_lose_the_weight_that_swaps_expose():
     swaps = Counter(p for t in texts for p in swapped_pairs(t, terms))
     plain, fair = (fit_words(rows, y, vocabulary, swaps, fairness=f) for f in (0.0, 100.0))
     gap = [abs(np.log(m.score("reds sing") / m.score("blues sing"))) for m in (plain, fair)]
-    assert gap[1] < 0.1 * gap[0] and gap[0] > 0.5
+    assert gap[1] < 0.01 * gap[0] and gap[0] > 0.01
     assert fair.score("you fool") > 0.5 > fair.score("reds walk")
 
 
