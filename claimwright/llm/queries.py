@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimwright.llm import decontaminate, neighbours, packing, quality, secret_scan, simhash, token_files, toxicity
+from claimwright.llm import decontaminate, language_model, neighbours, packing, quality, secret_scan, simhash, token_files, toxicity
 from claimwright.llm.common import read
 from claimwright.session import shared_dir
 
@@ -20,6 +20,11 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     return _predicted(toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, read(spark, tables, "labels"))), 0.5)
 
 
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Log probability of every document under the attention model and under word frequencies."""
+    return language_model.score_texts(read(spark, tables, "documents"))
+
+
 def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """The 20 nearest others of every twentieth vector."""
     return neighbours.nearest_neighbours(read(spark, tables, "embeddings"), F.col("vec_id") % 20 == 0, k=20)

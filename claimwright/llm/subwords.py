@@ -29,23 +29,23 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(256 + n) for n, b in enumerate(others)}
 
 
-class _ChunkIds(dict):
-    """Ids of text chunks; of those looked up before, the latest stay."""
+class RecentValues(dict):
+    """Values of short texts, computed when missing; of those looked up before, the latest stay."""
 
-    def __init__(self, encode: Callable[[str], bytes], most: int):
+    def __init__(self, compute: Callable, most: int):
         super().__init__()
-        self.encode, self.most, self.older = encode, most // 2, {}
+        self.compute, self.most, self.older = compute, most // 2, {}
 
-    def __missing__(self, chunk: str) -> bytes:
-        ids = self.older.get(chunk)
-        if ids is None:
-            ids = self.encode(chunk)
-        if len(chunk) <= 64:
+    def __missing__(self, text: str | bytes):
+        value = self.older.get(text)
+        if value is None:
+            value = self.compute(text)
+        if len(text) <= 64:
             if len(self) >= self.most:
                 self.older = dict(self)
                 self.clear()
-            self[chunk] = ids
-        return ids
+            self[text] = value
+        return value
 
 
 class SubwordEncoder:
@@ -59,8 +59,8 @@ class SubwordEncoder:
     def __init__(self, content: str, cached_chunks: int = 300_000):
         self.tokenizer = Tokenizer.from_str(content)
         self.model, self.letters = self.tokenizer.model, _byte_letters()
-        self.chunk_ids = _ChunkIds(self._chunk, cached_chunks)
-        self.word_ids = _ChunkIds(self._latin_chunk, cached_chunks)
+        self.chunk_ids = RecentValues(self._chunk, cached_chunks)
+        self.word_ids = RecentValues(self._latin_chunk, cached_chunks)
         normal, parts = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         self.plain = (normal is not None and normal.normalize_str("AÉ") == "aé" and parts is not None
                       and len(parts.pre_tokenize_str("ab!?")) == 2 and all(self._word(w) == self._chunk(w) for w in ("thing", "étéß")))
