@@ -19,7 +19,6 @@ from claimwright.functions.money import money_text, to_money
 from claimwright.functions.orgname import (
     incoming_facility, longest_stop_phrase, organization_core, strip_stop_phrases, token_score)
 from claimwright.functions.text import concat_text, digits_only, hold_flag
-from claimwright.operators.relational import broadcast_checked
 
 RECENT_DAYS = 30
 AUTO_HOLD_MARKER = "auto-hold"
@@ -105,7 +104,7 @@ def facility_xref(wl: DataFrame) -> DataFrame:
     held = wl.filter(hold_reason().rlike("(?i)facility name")).select(
         "cust_id", P.get("content", "facility").alias("incoming_name"),
         P.get("content", "facility_npi").alias("facility_npi"))
-    counts = broadcast_checked(held.groupBy(F.col("incoming_name").alias("__name")).agg(F.count(F.lit(1)).alias("n")))
+    counts = held.groupBy(F.col("incoming_name").alias("__name")).agg(F.count(F.lit(1)).alias("n"))
     j = held.join(counts, held["incoming_name"].eqNullSafe(counts["__name"]), "left").drop("__name")
     return j.select("cust_id", "incoming_name", F.lit("").alias("canonical_name"), "facility_npi", "n").distinct()
 
@@ -130,7 +129,7 @@ def city_state_repairs(bills: DataFrame, address_ref: DataFrame) -> DataFrame:
     trig = bills.filter(_hold_text().contains("city name") | _hold_text().contains("state"))
     z = trig.select("id", F.substring(digits_only(P.get("content", "patient_zip")), 1, 5).alias("zip5"),
                     hold_flag(_hold_text()).alias("holding_flag"))
-    ref = broadcast_checked(address_ref.groupBy("zip5").agg(F.min(F.struct("city", "state")).alias("__cs")))
+    ref = address_ref.groupBy("zip5").agg(F.min(F.struct("city", "state")).alias("__cs"))
     return z.join(ref, "zip5", "inner").select(
         "id", F.col("__cs.city").alias("patient_city"), F.col("__cs.state").alias("patient_state"), "holding_flag",
         F.lit("N").alias("reject_flag"))

@@ -7,9 +7,8 @@ number prefix, no electronic payer id) and a target value.
 
 Matching is done in three steps so that no claim is compared with every
 rule: carrier patterns are matched against the *distinct* carrier names of
-the claims (a nested loop over two small sets, the rule side broadcast
-after a size check); that result is equi-joined back to the claims; and
-key/value conditions are part of the equi-join key.  The winning rule per
+the claims (a nested loop over two small sets); that result is equi-joined back to the claims; and
+key/value conditions and claim-number prefixes are part of the equi-join key.  The winning rule per
 claim is picked with ``min_by``/``max_by`` on the rule order.
 """
 
@@ -22,7 +21,6 @@ from pyspark.sql import types as T
 
 from claimwright.functions import payload as P
 from claimwright.functions.text import display_fax, normalized_fax, strip_ws
-from claimwright.operators.relational import broadcast_checked
 
 RULE_SCHEMA = T.StructType([
     T.StructField("tier", T.IntegerType()),
@@ -54,6 +52,11 @@ def as_rules(df: DataFrame) -> DataFrame:
                       for f in RULE_SCHEMA.fields])
 
 
+def carrier_key(name: str) -> Column:
+    """A carrier name without regard to case and spacing."""
+    return F.upper(F.regexp_replace(strip_ws(name), r"\s+", " "))
+
+
 def _ts(s: str) -> Column:
     return F.lit(s).cast("timestamp_ntz")
 
@@ -142,25 +145,25 @@ def rule_matches(claims: DataFrame, rules: DataFrame) -> DataFrame:
     ).select("*", F.col("__kv.k").alias("__k"), F.col("__kv.v").alias("__v")).drop("__kv")
     c = c.filter(F.col("__k").isNull() | F.col("__v").isNotNull())
     names = claims.select("insurance_name").filter(F.col("insurance_name").isNotNull()).distinct()
-    pats = rules.select(F.col("pattern").alias("__pat"), F.col("match_mode").alias("__mode")).distinct()
-    # exact names are an equi-join; only regex patterns need the nested loop,
-    # with the (small, size-checked) pattern side broadcast
-    exact = names.join(pats.filter(F.col("__mode") == "exact"), F.col("insurance_name") == F.col("__pat"), "inner")
-    regex = broadcast_checked(pats.filter(F.col("__mode") != "exact"))
+    # a pattern occurs once for each length of claim-number prefix among its rules
+    pats = rules.select(F.col("pattern").alias("__pat"), F.col("match_mode").alias("__mode"), F.length("claim_prefix").alias("__length")).distinct()
+    # exact names are an equi-join; only regex patterns need the nested loop
+    spelled = names.select("insurance_name", F.explode(F.create_map(
+        F.lit("exact"), F.col("insurance_name"), F.lit("name"), carrier_key("insurance_name"))).alias("__mode", "__pat"))
+    exact = spelled.join(pats, ["__mode", "__pat"]).select("insurance_name", "__pat", "__mode", "__length")
+    regex = pats.filter(F.col("__mode") == "regex")
     fuzzy = names.join(regex, F.regexp_like(F.col("insurance_name"), F.concat(F.lit("(?i)"), F.col("__pat"))), "inner")
-    # pairs and rules grow with the variety of carrier names and states, not
-    # with claim volume; broadcasting them (after a size check) keeps a hot
-    # carrier's claims from landing in one shuffle partition
-    pairs = broadcast_checked(exact.unionByName(fuzzy))
+    pairs = exact.unionByName(fuzzy)
     cp = c.join(pairs, "insurance_name", "inner")
-    r = broadcast_checked(rules.select([F.col(x).alias(f"r_{x}") for x in RULE_COLUMNS]))
+    r = rules.select([F.col(x).alias(f"r_{x}") for x in RULE_COLUMNS])
     j = cp.join(r, F.col("__pat").eqNullSafe(F.col("r_pattern")) & F.col("__mode").eqNullSafe(F.col("r_match_mode"))
-                & F.col("__k").eqNullSafe(F.col("r_rule_key")) & F.col("__v").eqNullSafe(F.col("r_rule_value")), "inner")
+                & F.col("__k").eqNullSafe(F.col("r_rule_key")) & F.col("__v").eqNullSafe(F.col("r_rule_value"))
+                & F.col("__length").eqNullSafe(F.length("r_claim_prefix"))
+                & F.substring(F.col("claim_num"), F.lit(1), F.col("__length")).eqNullSafe(F.col("r_claim_prefix")), "inner")
     party_val = F.when(F.col("r_party_col") == "vx_claim_type", F.col("vx_claim_type")).otherwise(F.col("claim_type"))
     ok = ((F.col("r_statuses").isNull() | F.array_contains(F.col("r_statuses"), F.col("status")))
           & (F.col("r_created_after").isNull() | (F.col("created_at") > F.col("r_created_after")))
           & (F.col("r_party").isNull() | (party_val == F.col("r_party")))
-          & (F.col("r_claim_prefix").isNull() | F.col("claim_num").startswith(F.col("r_claim_prefix")))
           & (~F.coalesce(F.col("r_require_no_edi"), F.lit(False)) | F.col("__edi").isNull()))
     return j.filter(F.coalesce(ok, F.lit(False))).select(
         "pm_sk", *[F.col(f"r_{x}").alias(x) for x in ("tier", "rank_key", "carrier", "target", "rule_key", "rule_value",
@@ -185,6 +188,26 @@ def last_match(claims: DataFrame, rules: DataFrame) -> DataFrame:
     return _pick(rule_matches(claims, rules), False)
 
 
+def last_resend_rule(claims: DataFrame, rules: DataFrame) -> DataFrame:
+    """``(pm_sk, rule_no, fax)``: for each claim, the last re-send rule whose conditions all hold.
+
+    A rule may ask for one claim, a part of the carrier's name in any case, the
+    insured's state and the party.  Rules for one claim are joined by its id; the
+    others are compared with the distinct carriers, states and parties only."""
+    own = claims.select("pm_sk", F.upper("insurance_name").alias("__name"), F.upper(strip_ws(F.coalesce(
+        P.get("content", CURRENT_STATE_KEY), P.get("content", LEGACY_STATE_KEY)))).alias("__state"), F.upper(strip_ws("claim_type")).alias("__party"))
+    kind = ["__name", "__state", "__party"]
+    r = rules.select(F.col("pm_sk").alias("__claim"), "carrier", "state", "party", "rule_no", "fax")
+    holds = ((F.col("carrier").isNull() | F.contains(F.col("__name"), F.upper("carrier")))
+             & (F.col("state").isNull() | (F.col("__state") == F.upper("state"))) & (F.col("party").isNull() | (F.col("__party") == F.upper("party"))))
+    last = F.max(F.struct("rule_no", "fax")).alias("__r")
+    single = own.join(r.filter("__claim is not null"), (F.col("pm_sk") == F.col("__claim")) & holds).groupBy("pm_sk").agg(last)
+    general = own.select(*kind).distinct().join(r.filter("__claim is null"), holds).groupBy(*kind).agg(last)
+    same = [own[c].eqNullSafe(general[c]) for c in kind]
+    both = own.join(general, same).select("pm_sk", "__r").unionByName(single)
+    return both.groupBy("pm_sk").agg(F.max("__r").alias("__r")).select("pm_sk", "__r.*")
+
+
 def apply_fax(pre_billing: DataFrame, winners: DataFrame) -> DataFrame:
     """Next version: ``send_fax_number`` set and ``data_modified = true`` for routed claims."""
     w = winners.select("pm_sk", F.col("target").alias("__fax"))
@@ -216,10 +239,13 @@ def payer_history(pre_billing: DataFrame) -> DataFrame:
 
 
 def payer_rules(history: DataFrame) -> DataFrame:
-    """Exact carrier-name rules ordered by when the payer id was last seen."""
+    """One rule per spelling of a carrier, ordered by when its payer id was last seen.
+
+    A rule fits every spelling of the carrier that differs only in case or
+    spacing, so several can fit one claim and the latest decides."""
     return as_rules(history.select(
         F.lit(1).alias("tier"), F.date_format("last_seen", "yyyyMMddHHmmssSSSSSS").alias("rank_key"), "carrier",
-        F.col("carrier").alias("pattern"), F.lit("exact").alias("match_mode"), F.col("payer_id").alias("target")))
+        carrier_key("carrier").alias("pattern"), F.lit("name").alias("match_mode"), F.col("payer_id").alias("target")))
 
 
 def assign_edi_payer(pre_billing: DataFrame, rules: DataFrame) -> DataFrame:

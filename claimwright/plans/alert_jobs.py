@@ -16,7 +16,7 @@ from claimwright.plans.common import BUSINESS_DATE, Tables, out_path, write_vers
 from claimwright.session import shared_dir
 from claimwright.sources import inbox
 from claimwright.sources.sinks import restore, snapshot, write_report_csv
-from claimwright.sources.tables import ALERT_COLUMNS, SCHEMAS, conform
+from claimwright.sources.tables import ALERT_COLUMNS, SCHEMAS, conform, table_path
 
 REPORT_OWNER = "intake east"
 # Owner changes: (code, current owner, new owner, new note, new code)
@@ -160,8 +160,8 @@ def run_alert_intake(spark: SparkSession, input_dir: str, output_dir: str, as_of
     n_inserted = inserted.count()
     n_unbilled = inserted.filter(F.col("processed").isNull()).count()
     inserted.unpersist()
-    write_version(nxt, out_path(output_dir, "alerts"))
-    written = conform(spark.read.parquet(out_path(output_dir, "alerts")), SCHEMAS["alerts"])
+    write_version(nxt, table_path(output_dir, "alerts"))
+    written = conform(spark.read.parquet(table_path(output_dir, "alerts")), SCHEMAS["alerts"])
     write_report_csv(A.open_alert_report(written, t.billing, REPORT_OWNER, as_of), out_path(output_dir, "open_alert_report"))
     return {"inserted": n_inserted, "inserted_without_bill": n_unbilled}
 
@@ -197,5 +197,5 @@ def run_alert_resolution(spark: SparkSession, input_dir: str, output_dir: str, a
     write_version(res, out_path(output_dir, "alerts_flagged"))
     written = spark.read.parquet(out_path(output_dir, "alerts_flagged"))
     counts = written.agg(F.count_if("__rebilled").alias("rebilled"), F.count_if("__listed").alias("listed")).first()
-    write_version(written.select(*ALERT_COLUMNS), out_path(output_dir, "alerts"))
+    write_version(written.select(*ALERT_COLUMNS), table_path(output_dir, "alerts"))
     return {"closed_rebilled": counts["rebilled"], "closed_listed": counts["listed"]}

@@ -13,6 +13,7 @@ from pyspark.sql.utils import AnalysisException
 from claimwright.functions import payload as P
 from claimwright.operators import cleaning as C
 from claimwright.operators.relational import change_set
+from claimwright.sources.tables import table_path
 from claimwright.plans.common import BUSINESS_DATE, Tables, out_path
 from claimwright.sources import inbox
 
@@ -98,14 +99,14 @@ def claim_cleaning_plan(lines: DataFrame, address_ref: DataFrame) -> DataFrame:
     of a clamped claim becomes the service date.
     """
     parsed = inbox.read_claim_lines(lines, strip_quotes=True)
-    normalized = parsed.withColumn("content", C.normalize_payload("content"))
+    normalized = parsed.withColumn("content", C.normalize_payload("content")).withColumn("__parsed", F.col("content"))
     zipped = C.expand_zip4(normalized, address_ref)
     days = C.loss_days()
     outcome = F.when(~F.col("valid"), F.lit("reject")).otherwise(C.triage_outcome(days, invalid="reject"))
     staged = zipped.withColumns({"outcome": outcome, "__service": C.service_date_text()})
     final = F.when(F.col("outcome") == "reject", F.lit(None).cast("map<string,string>")).when(
         F.col("outcome") == "clamp", P.set_keys("content", {"vx_date_of_loss": F.col("__service")})).otherwise(F.col("content"))
-    return staged.withColumns({"__parsed": F.col("content"), "content": final}).select(
+    return staged.withColumn("content", final).select(
         "file_name", "line_no", "pm_sk", "outcome", "content", "line", "valid", "__parsed", "__service", "loaded_at")
 
 
@@ -232,7 +233,7 @@ def run_diagnosis_fill(spark: SparkSession, input_dir: str, output_dir: str, as_
     staged = out_path(output_dir, f"_diagnoses_{as_of:%Y%m%d}")
     described.write.mode("overwrite").parquet(staged)
     described = spark.read.parquet(staged)
-    C.fill_diagnoses(t.pre_billing, described).write.mode("overwrite").parquet(out_path(output_dir, "pre_billing"))
+    C.fill_diagnoses(t.pre_billing, described).write.mode("overwrite").parquet(table_path(output_dir, "pre_billing"))
     C.unknown_diagnoses(described).write.mode("overwrite").parquet(out_path(output_dir, "unknown_diagnoses"))
     row = described.agg(F.count_if("matched").alias("m"), F.count_if(~F.col("matched")).alias("u")).first()
     return {"described": row["m"], "unknown": row["u"]}

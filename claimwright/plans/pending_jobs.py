@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwright.functions import payload as P
+from claimwright.operators import accounts
 from claimwright.operators import pending as H
+from claimwright.sources.tables import table_path
 from claimwright.plans.common import BUSINESS_DATE, Tables, out_path
 
 
@@ -18,6 +20,13 @@ def _open(df: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ named queries
 
+def account_status(spark: SparkSession, base: str) -> DataFrame:
+    """Where every account stands over all tables that mention it."""
+    t = Tables(spark, base)
+    return accounts.account_status({n: getattr(t, n) for n in (
+        "pending", "rejected", "accepted", "pre_billing", "billing", "alerts", "payments", "invoices")})
+
+
 def pending_worklist(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return H.worklist(t.pending, t.accepted, t.rejected, BUSINESS_DATE).select(*H.WORKLIST_COLUMNS)
@@ -128,9 +137,9 @@ def run_flag_sync(spark: SparkSession, input_dir: str, output_dir: str, as_of: d
     written = spark.read.parquet(out_path(output_dir, "flag_changes"))
     if not dry_run:
         H.apply_closures(t.pending, written.filter(F.col("source") == "pending")).write.mode("overwrite").parquet(
-            out_path(output_dir, "pending"))
+            table_path(output_dir, "pending"))
         H.apply_closures(t.rejected, written.filter(F.col("source") == "rejected")).write.mode("overwrite").parquet(
-            out_path(output_dir, "rejected"))
+            table_path(output_dir, "rejected"))
     return {r["rule"]: r["count"] for r in written.groupBy("rule").count().collect()}
 
 

@@ -14,6 +14,7 @@ from claimwright.functions import payload as P
 from claimwright.operators import cleaning as C
 from claimwright.operators import routing as R
 from claimwright.operators.relational import change_set
+from claimwright.sources.tables import table_path
 from claimwright.plans.common import BUSINESS_DATE, Tables, out_path
 from claimwright.plans.routing_jobs import fax_rules
 from claimwright.session import shared_dir
@@ -77,7 +78,7 @@ def run_daily_claim_prep(spark: SparkSession, input_dir: str, output_dir: str, a
     """Write the next pre_billing version and the field changes it made."""
     t = Tables(spark, input_dir)
     cut = stage_writer(spark, output_dir)
-    target = out_path(output_dir, "pre_billing")
+    target = table_path(output_dir, "pre_billing")
     daily_claim_prep_plan(t, as_of, cut).write.mode("overwrite").parquet(target)
     nxt = spark.read.parquet(target)
     changes = change_set(t.pre_billing, nxt, "pm_sk")

@@ -37,6 +37,7 @@ NAMED_QUERIES = {
     "divert_address_fixes": claim_jobs.divert_address_fixes,
     "claim_cleaning": claim_jobs.claim_cleaning,
     "claim_corrections": claim_jobs.claim_corrections,
+    "account_status": pending_jobs.account_status,
     "pending_worklist": pending_jobs.pending_worklist,
     "worklist_view": pending_jobs.worklist_view,
     "facility_xref": pending_jobs.facility_xref,

@@ -17,7 +17,7 @@ from claimwright.operators import routing as R
 from claimwright.operators.cleaning import repair_tax_id
 from claimwright.operators.relational import change_set, upsert
 from claimwright.plans.common import BUSINESS_DATE, Tables, out_path
-from claimwright.sources.tables import SCHEMAS
+from claimwright.sources.tables import SCHEMAS, table_path
 
 REPORT_CARRIER = "GRANITE"
 STATE_TABLE_CUTOFF = dt.datetime(2021, 7, 1)
@@ -91,39 +91,15 @@ def assign_edi_payer(spark: SparkSession, base: str) -> DataFrame:
     return R.assign_edi_payer(t.pre_billing, R.payer_rules(R.payer_history(t.pre_billing)))
 
 
-def reroute_rules(t: Tables) -> tuple[DataFrame, DataFrame]:
-    """Re-send rules in application order (the last match wins): claim's own
-    latest fax bill, carrier and state, carrier, carrier and party."""
-    own = R.fax_bills(t.billing).groupBy("pm_sk").agg(F.max_by("fax", F.struct("created_at", "fax")).alias("fax"))
-    carriers = R.carrier_fax_rules(t.carriers, skip="^$")
-    by_carrier = carriers.filter(F.col("tier") == 1).withColumn("tier", F.lit(3))
-    by_party = carriers.filter(F.col("tier") == 2).withColumns({"tier": F.lit(4), "party_col": F.lit("vx_claim_type")})
-    state = R.state_fax_rules(R.state_fax_history(t.billing)).filter(F.col("tier") == 3).withColumns({
-        "tier": F.lit(2), "created_after": F.lit(None).cast("timestamp_ntz"), "require_no_edi": F.lit(None).cast("boolean"),
-        "statuses": F.lit(None).cast("array<string>")})
-    rules = [by_carrier, by_party, state]
-    rules = [r.withColumns({"statuses": F.lit(None).cast("array<string>"),
-                            "created_after": F.lit(None).cast("timestamp_ntz")}) for r in rules]
-    return rules[0].unionByName(rules[1]).unionByName(rules[2]), own
-
-
 def reroute_to_fax(spark: SparkSession, base: str) -> DataFrame:
     """Claims with open alerts re-sent by fax: the electronic payer id is
     dropped and the fax comes from the last matching re-send rule."""
     t = Tables(spark, base)
     open_ids = t.alerts.filter(F.col("processed") == F.lit(False)).select("pm_sk").distinct()
     scope = t.pre_billing.join(open_ids, "pm_sk", "left_semi")
-    rules, own = reroute_rules(t)
-    by_rule = R.last_match(scope, rules).select("pm_sk", F.col("target").alias("__rule_fax"), "tier")
-    j = scope.join(own.select("pm_sk", F.col("fax").alias("__own_fax")), "pm_sk", "left").join(by_rule, "pm_sk", "left")
-    fax = F.coalesce(F.col("__rule_fax"), F.col("__own_fax"))
-    rule = F.when(F.col("__rule_fax").isNotNull(), F.element_at(
-        F.array(F.lit("claim"), F.lit("state"), F.lit("carrier"), F.lit("party")), F.col("tier"))).when(
-        F.col("__own_fax").isNotNull(), F.lit("claim"))
-    out = j.filter(fax.isNotNull()).select(
-        "pm_sk", rule.alias("rule"), fax.alias("send_fax_number"),
-        P.set_keys(P.drop_keys("content", ["edi_payer_id"]), {"send_fax_number": fax}).alias("content"))
-    return out
+    rule = R.last_resend_rule(scope, t.resend_rules)
+    return scope.join(rule, "pm_sk").select("pm_sk", "rule_no", F.col("fax").alias("send_fax_number"), P.set_keys(
+        P.drop_keys("content", ["edi_payer_id"]), {"send_fax_number": F.col("fax")}).alias("content"))
 
 
 def fax_history(spark: SparkSession, base: str) -> DataFrame:
@@ -170,5 +146,5 @@ def run_fax_fill(spark: SparkSession, input_dir: str, output_dir: str, as_of: dt
     if dry_run:
         change_set(t.pre_billing, nxt, "pm_sk").write.mode("overwrite").parquet(out_path(output_dir, "fax_changes"))
         return {"changes": spark.read.parquet(out_path(output_dir, "fax_changes")).count()}
-    nxt.write.mode("overwrite").parquet(out_path(output_dir, "pre_billing"))
-    return {"routed": spark.read.parquet(out_path(output_dir, "pre_billing")).filter("data_modified").count()}
+    nxt.write.mode("overwrite").parquet(table_path(output_dir, "pre_billing"))
+    return {"routed": spark.read.parquet(table_path(output_dir, "pre_billing")).filter("data_modified").count()}

@@ -1,4 +1,4 @@
--- Payer ids for professional WC claims from each carrier's latest WC claim that carries one.
+-- Payer ids for professional WC claims: the latest seen among all spellings of the carrier.
 WITH wc AS (
   SELECT *, content['edi_payer_id'] AS payer FROM pre_billing
   WHERE content['claim_type'] = '837P'
@@ -6,9 +6,11 @@ WITH wc AS (
                  OR starts_with(upper(regexp_replace(content['vx_carrier_lob'], '^\s+|\s+$', '', 'g')), 'WORKERS COMP')
                  OR content['work_comp_flag'] = 'Y', FALSE)
 ), history AS (
-  SELECT insurance_name AS carrier, payer FROM (
-    SELECT *, row_number() OVER (PARTITION BY insurance_name ORDER BY created_at DESC NULLS LAST, pm_sk DESC) AS rn
+  SELECT insurance_name AS carrier, payer, last_seen FROM (
+    SELECT *, max(created_at) OVER (PARTITION BY insurance_name) AS last_seen, row_number() OVER (PARTITION BY insurance_name ORDER BY created_at DESC NULLS LAST, pm_sk DESC) AS rn
     FROM wc WHERE coalesce(payer, '') <> '' AND insurance_name IS NOT NULL) WHERE rn = 1
 )
-SELECT w.pm_sk, h.carrier, h.payer AS edi_payer_id
-FROM wc w JOIN history h ON h.carrier = w.insurance_name
+SELECT pm_sk, carrier, payer AS edi_payer_id FROM (
+  SELECT w.pm_sk, h.carrier, h.payer, row_number() OVER (PARTITION BY w.pm_sk ORDER BY h.last_seen DESC, h.payer DESC) AS rn
+  FROM wc w JOIN history h ON upper(regexp_replace(trim(h.carrier), '\s+', ' ', 'g')) = upper(regexp_replace(trim(w.insurance_name), '\s+', ' ', 'g')))
+WHERE rn = 1

@@ -26,6 +26,12 @@ ADDRESS_LINE = r"^I(\d+)\|"
 RESOLVED_ID = r"(?U)^(\d+)(?:\W|$)"
 ROSTER_FILE = r"^(\d{3})_([A-Za-z])_"
 # JSON options: single-quoted text is not JSON and must fail to parse
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_PAIR = rf"\s*+{_STRING}\s*+:\s*+(?:{_STRING}|{_NUMBER}|true|false|null)\s*+"
+# one object whose values are all scalars, with nothing after it
+FLAT_OBJECT = rf"^\s*+\{{(?:{_PAIR}(?:,{_PAIR})*+|\s*+)\}}\s*+$"
+NUMBER_VALUE = rf"([{{,]\s{{0,9}}{_STRING}\s*+:\s*+)({_NUMBER})"
 JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 
@@ -170,7 +176,8 @@ def parse_payload(text: F.Column) -> F.Column:
     String values are kept as written, numbers and booleans as their JSON
     text, JSON null as NULL; with a repeated key the last value wins.
     """
-    return P.last_value_wins(F.from_json(text, "map<string,string>", JSON_OPTIONS))
+    quoted = F.regexp_replace(text, NUMBER_VALUE, '$1"$2"')  # or numbers would be rewritten, 1.50 as 1.5
+    return F.when(text.rlike(FLAT_OBJECT), P.last_value_wins(F.from_json(quoted, "map<string,string>", JSON_OPTIONS)))
 
 
 def read_claim_lines(lines: DataFrame, strip_quotes: bool = False) -> DataFrame:
@@ -218,13 +225,13 @@ def read_rosters(lines: DataFrame) -> DataFrame:
     csv = F.split(F.col("line"), ",")
     n = F.size(csv)
     is_b = F.col("layout") == "b"
-    taxid = F.when(is_b, F.try_element_at(csv, n - 2)).otherwise(F.get(pipe, 0))
+    taxid = F.when(is_b, F.get(csv, n - 3)).otherwise(F.get(pipe, 0))
     provider = F.when(is_b, F.when(n > 3, F.array_join(F.slice(csv, 1, F.greatest(n - 3, F.lit(1))), ","))).otherwise(F.get(pipe, 1))
     is_a = F.col("layout") == "a"
-    npi = F.when(is_b, F.try_element_at(csv, n - 1)).when(is_a, F.get(pipe, 2))
+    npi = F.when(is_b, F.get(csv, n - 2)).when(is_a, F.get(pipe, 2))
     addr = F.when(is_a, F.get(pipe, 3))
     phone = F.when(is_a, F.get(pipe, 4))
-    taxonomy = F.when(is_b, F.try_element_at(csv, n))
+    taxonomy = F.when(is_b, F.get(csv, n - 1))
     return r.select(
         "file_name", "line_no", "cust_id", "layout",
         _clean(taxid, "-").alias("billing_provider_taxid"),

@@ -52,6 +52,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("cust_id", I), ("pat_acct", S), ("total_charges", MONEY),
         ("vx_carrier_claim_number", S), ("created_at", TS)),
     "inbox_lines": _schema(("file_name", S), ("line_no", L), ("line", S), ("loaded_at", TS)),
+    "payments": _schema(("cust_id", I), ("pat_acct", S), ("charges", MONEY), ("trans_date", D), ("duplicate_payment", B)),
+    "invoices": _schema(("cust_id", I), ("pat_acct", S), ("invoiced_at", TS), ("duplicate_payment", B)),
+    "resend_rules": _schema(("rule_no", L), ("pm_sk", L), ("carrier", S), ("state", S), ("party", S), ("fax", S)),
     "carriers": _schema(("insurance_name", S), ("fp_fax", S), ("tp_fax", S)),
     "icd_codes": _schema(("code", S), ("info", S)),
     "address_ref": _schema(("zip9", S), ("zip5", S), ("addr1", S), ("city", S), ("state", S)),
@@ -80,25 +83,3 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     df = spark.read.parquet(table_path(base, name))
     schema = SCHEMAS.get(name)
     return conform(df, schema) if schema is not None else df
-
-
-def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], SCHEMAS[name])
-
-
-def read_jdbc_table(spark: SparkSession, url: str, table: str, name: str | None = None,
-                    partition_column: str | None = None, lower_bound: int | None = None,
-                    upper_bound: int | None = None, num_partitions: int = 64,
-                    properties: dict[str, str] | None = None) -> DataFrame:
-    """Read a table from a relational database in parallel ranges of a numeric
-    column (for example the claim id), conformed to the declared schema of
-    ``name`` when given.  Without a partition column the read is one task."""
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-    for k, v in (properties or {}).items():
-        reader = reader.option(k, v)
-    if partition_column is not None:
-        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", lower_bound)
-                  .option("upperBound", upper_bound).option("numPartitions", num_partitions))
-    df = reader.load()
-    schema = SCHEMAS.get(name or table)
-    return conform(df, schema) if schema is not None else df

@@ -6,9 +6,6 @@ Each micro-batch is processed with ``foreachBatch`` and written under
 after a stop replaces its own output instead of adding to it; together with
 the checkpoint this makes every output exactly-once.  Final results are
 reduced from the per-batch outputs with ordinary aggregates.
-
-Text files must land whole: all lines of one file arrive in one micro-batch
-(they do when a file's lines are written as one Parquet file).
 """
 
 from __future__ import annotations
@@ -26,13 +23,10 @@ from claimwright.sources.tables import ALERT_COLUMNS, SCHEMAS
 from claimwright.sources.sinks import write_claim_lines
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``folder`` (``name.parquet``
-    or a folder of parts named ``name*.parquet``) with the declared schema."""
-    r = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
-    if max_files:
-        r = r.option("maxFilesPerTrigger", max_files)
-    return r.parquet(folder)
+def table_stream(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Stream a stored table, a file or a folder of part files, with the declared schema of ``name``."""
+    either = f"{path[:-1]}[{path[-1]}]"  # file streams take a single file only as a pattern's match
+    return spark.readStream.schema(SCHEMAS[name]).parquet(either)
 
 
 def _batch_path(base: str, batch_id: int) -> str:
@@ -76,14 +70,12 @@ def claim_line_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
 # ------------------------------------------------------------- alert feed
 
 def start_alert_feed(source: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Parse feed files as they land; keep each batch's first occurrence per alert key."""
+    """Keep the lines of feed files as they land.
+
+    A file's lines may land in several batches, so owners, which a header line
+    names for those below it, are resolved over all batches."""
     def batch(df: DataFrame, batch_id: int) -> None:
-        feed = inbox.parse_alert_feed(df)
-        order = F.struct("feed_date", "file_name", "line_no")
-        first = feed.groupBy(*inbox.ALERT_KEY).agg(
-            F.min_by(F.struct("assigned", "feed_date", "file_name", "line_no"), order).alias("__f"))
-        first.select(*inbox.ALERT_KEY, "__f.*").write.mode("overwrite").parquet(
-            _batch_path(os.path.join(out_dir, "first_seen"), batch_id))
+        inbox.files_of(df, "alerts_").write.mode("overwrite").parquet(_batch_path(os.path.join(out_dir, "feed_lines"), batch_id))
     w = source.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
@@ -91,28 +83,29 @@ def start_alert_feed(source: DataFrame, out_dir: str, checkpoint: str, available
 
 def distinct_feed_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     """One row per alert key over all batches, from its earliest occurrence."""
-    seen = spark.read.parquet(os.path.join(out_dir, "first_seen"))
-    order = F.struct("feed_date", "file_name", "line_no")
-    return seen.groupBy(*inbox.ALERT_KEY).agg(F.min_by(F.struct("assigned", "feed_date"), order).alias("__f")).select(
-        *inbox.ALERT_KEY, F.col("__f.assigned").alias("assigned"), F.col("__f.feed_date").alias("first_feed_date"))
+    lines = spark.read.schema(SCHEMAS["inbox_lines"]).parquet(os.path.join(out_dir, "feed_lines"))
+    return inbox.first_occurrences(inbox.parse_alert_feed(lines)).withColumnRenamed("feed_date", "first_feed_date").select(
+        *inbox.ALERT_KEY, "assigned", "first_feed_date")
 
 
 # --------------------------------------------------------- rebilled alerts
 
 def start_rebilled(billing_stream: DataFrame, alerts: DataFrame, out_dir: str, checkpoint: str,
                    available_now: bool = True) -> StreamingQuery:
-    """Keep the latest bill time per claim in the state store (update mode);
-    each batch records the changed claims and the alerts they close."""
-    latest = billing_stream.groupBy("pm_sk").agg(F.max("created_at").alias("latest_created_at"))
+    """Record each batch's latest bill time per claim and the alerts it closes.
+
+    The latest time over all batches is taken when the result is read, so no
+    state is kept between them."""
     open_alerts = alerts.filter(F.col("processed") == F.lit(False))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(_batch_path(os.path.join(out_dir, "latest"), batch_id))
-        changed = df.select("pm_sk", F.to_date("latest_created_at").alias("bill_date"))
+        latest = df.groupBy("pm_sk").agg(F.max("created_at").alias("latest_created_at"))
+        latest.write.mode("overwrite").parquet(_batch_path(os.path.join(out_dir, "latest"), batch_id))
+        changed = latest.select("pm_sk", F.to_date("latest_created_at").alias("bill_date"))
         closing = open_alerts.join(changed, "pm_sk").filter(F.col("effective_date") <= F.col("bill_date"))
         closing.select(*ALERT_COLUMNS).write.mode("overwrite").parquet(
             _batch_path(os.path.join(out_dir, "closing"), batch_id))
-    w = latest.writeStream.outputMode("update").foreachBatch(batch).option("checkpointLocation", checkpoint)
+    w = billing_stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 

@@ -1,8 +1,10 @@
 """End-to-end jobs: written versions, reruns that add nothing, dry runs."""
 
 import datetime as dt
+import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from claimwright.plans import alert_jobs, claim_jobs, export_jobs, pending_jobs, prep_jobs, routing_jobs
@@ -20,16 +22,14 @@ def test_alert_intake_rerun_inserts_nothing(spark, sf001):
     out1, out2 = fresh_dir(), fresh_dir()
     m1 = alert_jobs.run_alert_intake(spark, sf001, out1, AS_OF)
     assert m1["inserted"] > 0
-    written = conform(spark.read.parquet(f"{out1}/alerts"), SCHEMAS["alerts"])
+    written = conform(spark.read.parquet(f"{out1}/alerts.parquet"), SCHEMAS["alerts"])
     assert written.count() == Tables(spark, sf001).alerts.count() + m1["inserted"]
     report = spark.read.option("header", True).csv(f"{out1}/open_alert_report")
     assert "not_done" in report.columns and report.count() > 0
     # second run over the version just written
-    import shutil
     for name in ["pre_billing", "billing", "inbox_lines"]:
-        shutil.copy(f"{sf001}/{name}.parquet", f"{out2}/{name}.parquet")
-    written.write.mode("overwrite").parquet(f"{out2}/alerts.parquet")
-    m2 = alert_jobs.run_alert_intake(spark, out2, fresh_dir(), AS_OF)
+        os.symlink(f"{sf001}/{name}.parquet", f"{out1}/{name}.parquet")
+    m2 = alert_jobs.run_alert_intake(spark, out1, out2, AS_OF)
     assert m2["inserted"] == 0
 
 
@@ -57,7 +57,7 @@ def test_masked_export_second_run_is_empty(spark, sf001):
     assert first["primary"] == export_jobs.export_candidates(spark, sf001).count()
     second = export_jobs.run_masked_export(spark, sf001, out, AS_OF)
     assert second["primary"] == 0
-    ledger = spark.read.parquet(f"{out}/export_ledger")
+    ledger = spark.read.parquet(f"{out}/export_ledger.parquet")
     assert ledger.count() == first["primary"]
 
 
@@ -65,11 +65,10 @@ def test_flag_sync_dry_run_writes_only_changes(spark, sf001):
     out = fresh_dir()
     m = pending_jobs.run_flag_sync(spark, sf001, out, AS_OF, dry_run=True)
     assert sum(m.values()) == pending_jobs.flag_sync(spark, sf001).count()
-    import os
-    assert not os.path.exists(f"{out}/pending")
+    assert not os.path.exists(f"{out}/pending.parquet")
     out2 = fresh_dir()
     pending_jobs.run_flag_sync(spark, sf001, out2, AS_OF)
-    nxt = spark.read.parquet(f"{out2}/pending")
+    nxt = spark.read.parquet(f"{out2}/pending.parquet")
     closed = pending_jobs.flag_sync(spark, sf001).filter(F.col("source") == "pending").select("id").distinct().count()
     before = Tables(spark, sf001).pending.filter("processed").count()
     assert nxt.count() == Tables(spark, sf001).pending.count()
@@ -99,7 +98,7 @@ def test_updates_preserve_row_counts(spark, sf001):
 def test_diagnosis_fill_job(spark, sf001):
     out = fresh_dir()
     m = claim_jobs.run_diagnosis_fill(spark, sf001, out, AS_OF)
-    nxt = spark.read.parquet(f"{out}/pre_billing")
+    nxt = spark.read.parquet(f"{out}/pre_billing.parquet")
     assert nxt.count() == Tables(spark, sf001).pre_billing.count()
     assert nxt.filter(F.col("content")["dx_code_desc"].isNotNull()).count() >= m["described"]
 
@@ -127,3 +126,34 @@ def test_daily_prep_equals_steps_in_sequence(spark, sf001):
                          F.to_json(F.array_sort(F.map_entries("content"))).alias("c"))
     assert norm(got).exceptAll(norm(expected)).count() == 0
     assert norm(expected).exceptAll(norm(got)).count() == 0
+
+
+@pytest.mark.parametrize("stop", [1, 2, 3, 4])
+def test_masked_export_stopped_after_any_write_repeats_nothing(spark, sf001, monkeypatch, stop):
+    from pyspark.sql.readwriter import DataFrameWriter
+    want, out, done = export_jobs.export_candidates(spark, sf001).count(), fresh_dir(), []
+    with monkeypatch.context() as m:
+        for name in ("parquet", "text"):
+            def write(self, path, *args, own=getattr(DataFrameWriter, name), **kwargs):
+                if len(done) == stop:
+                    raise InterruptedError
+                own(self, path, *args, **kwargs)
+                done.append(path)
+            m.setattr(DataFrameWriter, name, write)
+        try:
+            export_jobs.run_masked_export(spark, sf001, out, AS_OF)
+        except InterruptedError:
+            pass
+    export_jobs.run_masked_export(spark, sf001, out, AS_OF)
+    assert spark.read.parquet(f"{out}/exported_claims").select("pm_sk").distinct().count() == want
+    assert spark.read.text(f"{out}/masked_claims").count() == spark.read.parquet(f"{out}/export_ledger.parquet").count() == want
+
+
+def test_zip_changes_are_logged(spark, sf001):
+    out = fresh_dir()
+    claim_jobs.run_claim_cleaning(spark, sf001, out, AS_OF)
+    t = Tables(spark, sf001)
+    cleaned = claim_jobs.claim_cleaning_plan(t.inbox_lines, t.address_ref).filter("outcome <> 'reject'")
+    from claimwright.operators.cleaning import zip4_matches
+    want = zip4_matches(cleaned.withColumn("content", F.col("__parsed")), t.address_ref, "pm_sk").select("pm_sk", "prefix", "new_zip").distinct().count()
+    assert spark.read.parquet(f"{out}/change_log").filter("source = 'zip4'").count() == want > 0

@@ -24,9 +24,9 @@ def test_no_python_evaluation_or_cartesian_product(spark, sf001, name):
     text = plan_text(NAMED_QUERIES[name](spark, sf001))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     assert "CartesianProduct" not in text
-    # the only nested loop allowed is carrier names against broadcast rule patterns
+    # the only nested loops allowed compare distinct carrier names with rule patterns or name parts
     if "BroadcastNestedLoopJoin" in text:
-        assert "regexp_like" in text or "RLIKE" in text.upper()
+        assert "regexp_like" in text or "RLIKE" in text.upper() or "Contains(__name" in text
 
 
 def test_scan_prunes_columns(spark, sf001):

@@ -31,11 +31,11 @@ def test_claim_stream_restart_exactly_once(spark, sf001):
     paths = split_table(sf001, "inbox_lines", staged, 3, "file_name")
     os.rename(paths[0], os.path.join(land, os.path.basename(paths[0])))
     out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
-    src = S.table_stream(spark, land, "inbox_lines", max_files=1).filter("file_name LIKE 'claims\\_%'")
+    src = S.table_stream(spark, land, "inbox_lines").filter("file_name LIKE 'claims\\_%'")
     S.run_to_end(S.start_claim_lines(src, out, ck))
     for p in paths[1:]:
         os.rename(p, os.path.join(land, os.path.basename(p)))
-    src = S.table_stream(spark, land, "inbox_lines", max_files=1).filter("file_name LIKE 'claims\\_%'")
+    src = S.table_stream(spark, land, "inbox_lines").filter("file_name LIKE 'claims\\_%'")
     S.run_to_end(S.start_claim_lines(src, out, ck))
     got = S.claim_line_outcomes(spark, out)
     batch = S.triage_claim_lines(read_table(spark, sf001, "inbox_lines")).select("file_name", "line_no", "pm_sk", "outcome")
@@ -43,13 +43,13 @@ def test_claim_stream_restart_exactly_once(spark, sf001):
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
 
 
-def test_feed_stream_late_file_keeps_first_occurrence(spark, sf001):
+def test_feed_stream_joins_files_that_land_in_parts(spark, sf001):
     land, work, staged = tempfile.mkdtemp(), tempfile.mkdtemp(), tempfile.mkdtemp()
-    paths = split_table(sf001, "inbox_lines", staged, 4, "file_name")
+    paths = split_table(sf001, "inbox_lines", staged, 4, "line_no")
     out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
     for p in reversed(paths):   # later files land first
         os.rename(p, os.path.join(land, os.path.basename(p)))
-        src = S.table_stream(spark, land, "inbox_lines", max_files=1).filter("file_name LIKE 'alerts\\_%'")
+        src = S.table_stream(spark, land, "inbox_lines").filter("file_name LIKE 'alerts\\_%'")
         S.run_to_end(S.start_alert_feed(src, out, ck))
     got = S.distinct_feed_alerts(spark, out)
     first = inbox.first_occurrences(inbox.parse_alert_feed(read_table(spark, sf001, "inbox_lines")))
@@ -65,7 +65,7 @@ def test_rebilled_stream_matches_batch(spark, sf001):
     out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
     for p in paths:
         os.rename(p, os.path.join(land, os.path.basename(p)))
-        S.run_to_end(S.start_rebilled(S.table_stream(spark, land, "billing", max_files=1), alerts, out, ck))
+        S.run_to_end(S.start_rebilled(S.table_stream(spark, land, "billing"), alerts, out, ck))
     got = S.rebilled_closures(spark, alerts, out)
     expected = A.close_rebilled(alerts, read_table(spark, sf001, "billing"), flag="c").filter("c").drop("c")
     assert got.count() == expected.count()
