@@ -13,6 +13,7 @@ import os
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from tokenizers import Tokenizer
 
 from claimwright.llm.attention import AttentionModel, windows_of
 from claimwright.llm.common import fold_is, id_and_text, store
-from claimwright.llm.subwords import RecentValues, tokenizer_json
+from claimwright.llm.subwords import BEYOND_LATIN_1, RecentValues, byte_letters, tokenizer_json
 
 HELD_OUT_FOLD = 1
 LM_TOKENIZER = "byte_bpe_50k.json"
@@ -49,9 +50,19 @@ class Subwords:
     def __init__(self, content: str):
         self.tokenizer = Tokenizer.from_str(content)
         self.end = self.tokenizer.token_to_id(END)
+        self.letters = byte_letters()
 
     def of(self, word: bytes) -> list[int]:
-        return self.tokenizer.encode(" " + word.decode("utf-8", "replace"), add_special_tokens=False).ids
+        text = word.decode("utf-8", "replace")
+        letters = text.rstrip(punctuation)
+        # the tokenizer parts letters from the marks behind them, and Latin-1 letters go to its model as they are
+        if letters.isalpha() and not BEYOND_LATIN_1.search(letters):
+            own = self._model_ids((" " + letters).encode().decode("latin-1").translate(self.letters))
+            return own + self._model_ids(text[len(letters):]) if letters != text else own
+        return self.tokenizer.encode(" " + text, add_special_tokens=False).ids
+
+    def _model_ids(self, piece: str) -> list[int]:
+        return [t.id for t in self.tokenizer.model.tokenize(piece)]
 
 
 def _counts(texts: DataFrame, content: str) -> DataFrame:
@@ -188,7 +199,7 @@ def score_texts(docs: DataFrame, tokenizer_file: str | None = None, classes: int
                 own = list(map(records.__getitem__, words_of(text.as_py())))
                 windows, counts_once = windows_of(_sequence(own, 1), WINDOW, OVERLAP)
                 logs = np.concatenate([model.log_probabilities(windows[a:a + ROWS])[counts_once[a:a + ROWS]] for a in range(0, len(windows), ROWS)])
-                _, sizes, within, n, keys = map(np.array, zip(*own, end))
+                sizes, within, n, keys = map(np.array, list(zip(*own, end))[1:])
                 of_word = np.exp(np.add.reduceat(logs.astype(float), np.concatenate([[0], np.cumsum(sizes)[:-1]])) + within) * (1 - known_share)
                 is_common = n > 0
                 mixed = np.log10(np.maximum(of_word[is_common] + known_share * n[is_common] / max(1, n_all), 1e-300)).sum()

@@ -22,7 +22,7 @@ def tokenizer_json(path: str | None = None) -> str:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)).read_text(encoding="utf-8")
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """How byte-level vocabularies write each byte: printable Latin-1 characters as themselves, the others from code point 256 on."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = (b for b in range(256) if b not in printable)
@@ -58,7 +58,7 @@ class SubwordEncoder:
 
     def __init__(self, content: str, cached_chunks: int = 300_000):
         self.tokenizer = Tokenizer.from_str(content)
-        self.model, self.letters = self.tokenizer.model, _byte_letters()
+        self.model, self.letters = self.tokenizer.model, byte_letters()
         self.chunk_ids = RecentValues(self._chunk, cached_chunks)
         self.word_ids = RecentValues(self._latin_chunk, cached_chunks)
         normal, parts = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer

@@ -1,4 +1,5 @@
 import math
+import os
 import random
 import zlib
 from collections import Counter
@@ -7,7 +8,8 @@ import numpy as np
 import pytest
 
 from claimwright.llm.attention import AttentionModel, windows_of
-from claimwright.llm.language_model import score_texts
+from claimwright.llm.language_model import LM_TOKENIZER, Subwords, score_texts
+from claimwright.llm.subwords import tokenizer_json
 from tests.llm.made_up import documents, words
 
 
@@ -17,6 +19,12 @@ def test_windows_score_each_target_once(n):
     assert sorted(rows[:, 1:][counts]) == list(range(1, n))
 
 
+def test_subwords_equal_those_of_the_tokenizer():
+    subwords = Subwords(tokenizer_json(os.path.join(os.environ["TOKENIZER_DIR"], LM_TOKENIZER)))
+    for word in [*words(random.Random(2), 300), "été,", "größe!!", "it's", "don't.", "x%%%", "a'", "l'été''s", "ªb", "'s", "...", "日本", "σς", "a1", "µ", "e\u0301", "\u00a0a", "b\u00a0", "<|endoftext|>", "abc<|endoftext|>"]:
+        assert subwords.of(word.encode()) == subwords.tokenizer.encode(" " + word, add_special_tokens=False).ids, word
+
+
 def small_model() -> AttentionModel:
     rng = np.random.default_rng(0)
     model = AttentionModel.new(rng.normal(size=(7, 7)), 6, width=4)
