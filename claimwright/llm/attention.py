@@ -49,21 +49,26 @@ class AttentionModel:
         p = self.p
         h = p["embed"][x] + p["place"][:x.shape[1]]
         q, k, v = (h @ p[name] for name in ("query", "key", "value"))
-        weights = q @ k.transpose(0, 2, 1) / np.float32(h.shape[2]**0.5)
-        weights[:, np.triu(np.ones(weights.shape[1:], bool), 1)] = -np.inf  # no place sees a later one
-        weights = np.exp(weights - weights.max(axis=2, keepdims=True))
-        weights /= weights.sum(axis=2, keepdims=True)
+        scores = q @ k.transpose(0, 2, 1) / np.float32(h.shape[2]**0.5)
+        # no place sees a later one; the bounds keep the exponentials finite
+        weights = np.exp(np.clip(scores, -80, 80, out=scores), out=scores) * np.tri(x.shape[1], dtype=scores.dtype)
+        weights /= (weights.reshape(-1, x.shape[1]) @ np.ones(x.shape[1], scores.dtype)).reshape(*x.shape, 1)
         return h, q, k, v, weights, weights @ v
 
-    def log_probabilities(self, rows: np.ndarray) -> np.ndarray:
-        """Natural log probability of each row's next classes given those before, in one batch."""
+    def log_probabilities(self, rows: np.ndarray, wanted: np.ndarray | None = None) -> np.ndarray:
+        """Natural log probability of each row's next classes given those before, in one batch.
+
+        With ``wanted``, one flat array of those where it is true; the others are only context."""
         x, y = rows[:, :-1], rows[:, 1:]
         h, *_, seen = self._hidden(x)
-        logits = np.concatenate([h, seen], axis=2).reshape(-1, 2 * h.shape[2]) @ np.concatenate([self.p["out"], self.p["mix"]])
-        logits += self.after.take(x.ravel(), axis=0)
-        np.minimum(logits, 80, out=logits)  # keeps the sum of exponentials finite
-        right = logits[np.arange(len(logits)), y.ravel()].copy()
-        return (right - np.log(np.exp(logits, out=logits).sum(axis=1))).reshape(y.shape)
+        own = np.ones(y.shape, dtype=bool) if wanted is None else wanted
+        logits = np.concatenate([h[own], seen[own]], axis=1) @ np.concatenate([self.p["out"], self.p["mix"]])
+        logits += self.after.take(x[own], axis=0)
+        if logits.size and max(logits.max(), -logits.min()) > 80:  # keeps the sum of exponentials finite
+            logits -= logits.max(axis=1, keepdims=True)
+        right = logits[np.arange(len(logits)), y[own]]
+        out = right - np.log(np.exp(logits, out=logits) @ np.ones(logits.shape[1], logits.dtype))
+        return out.reshape(y.shape) if wanted is None else out
 
     def slopes(self, rows: np.ndarray, counts: np.ndarray) -> Parameters:
         """Slopes of the mean loss over the targets that count."""

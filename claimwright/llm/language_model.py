@@ -1,7 +1,8 @@
 """Score texts with a causal self-attention model over subword ids.
 
-Everything counted is counted over all training texts: words, subwords and
-which subword class follows which.  Attention weights are fitted in numpy on a
+Texts are encoded once and kept as subword ids, from which every later step reads
+words too.  Everything counted is counted over all training texts: words, subwords
+and which subword class follows which.  Attention weights are fitted in numpy on a
 bounded number of windows, one of a text at most.  Each text is then read in
 overlapping windows that score every subword once.  A word's probability mixes
 what the model gives its subwords with how often the whole word occurs.
@@ -10,9 +11,10 @@ what the model gives its subwords with how often the whole word occurs.
 from __future__ import annotations
 
 import os
-from collections import Counter
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from string import punctuation
 
 import numpy as np
@@ -29,9 +31,9 @@ from claimwright.llm.subwords import BEYOND_LATIN_1, RecentValues, byte_letters,
 
 HELD_OUT_FOLD = 1
 LM_TOKENIZER = "byte_bpe_50k.json"
-END = "<|endoftext|>"
-WINDOW, OVERLAP, ROWS = 48, 8, 32
+WINDOW, OVERLAP, ROWS = 48, 8, 64
 WORD, SUBWORD = 0, 1  # kinds of counts
+HELD_COUNTS = 2_000_000  # words or pairs that a task gathers before it counts them
 
 
 def words_of(text: str) -> list[bytes]:
@@ -39,17 +41,14 @@ def words_of(text: str) -> list[bytes]:
     return text.encode("utf-8", "replace").lower().split()
 
 
-def word_key(word: bytes) -> int:
-    """The word's 64-bit hash as a signed number; a text's end has key 0."""
-    return xxhash.xxh64_intdigest(word, 42) - (1 << 63)
-
-
 class Subwords:
-    """Subword ids of words, each encoded with the blank before it, so that a text's ids tell its words."""
+    """Subword ids of words, each encoded with the blank before it, so that a text's ids tell its words.
+
+    A text's end has an id of its own, ``end``, the first one after the vocabulary."""
 
     def __init__(self, content: str):
         self.tokenizer = Tokenizer.from_str(content)
-        self.end = self.tokenizer.token_to_id(END)
+        self.end = self.tokenizer.get_vocab_size()
         self.letters = byte_letters()
 
     def of(self, word: bytes) -> list[int]:
@@ -64,95 +63,129 @@ class Subwords:
     def _model_ids(self, piece: str) -> list[int]:
         return [t.id for t in self.tokenizer.model.tokenize(piece)]
 
+    def openers(self) -> np.ndarray:
+        """For each id, whether it begins a word: it starts with the blank, or is the text's end."""
+        out = np.zeros(self.end + 1, dtype=bool)
+        out[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith(self.letters[32])] + [self.end]] = True
+        return out
 
-def _counts(texts: DataFrame, content: str) -> DataFrame:
-    """``kind, key, n``: how often each word, by its key, and each subword occurs, text ends included."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords, pieces, words, ends = Subwords(content), Counter(), Counter(), 0
 
-        def rows() -> pa.RecordBatch:
-            for w, n in words.items():
-                for i in ids[w]:
-                    pieces[i] += n
-            kinds = np.repeat(np.array([WORD, SUBWORD], dtype=np.int32), [len(words), len(pieces)])
-            keys = [word_key(w) for w in words] + list(pieces)
-            return pa.RecordBatch.from_arrays([pa.array(kinds), pa.array(keys, pa.int64()), pa.array([*words.values(), *pieces.values()], pa.int64())], names=["kind", "key", "n"])
+@lru_cache(maxsize=1)
+def _ids_of_words(content: str) -> tuple[RecentValues, bytes]:
+    """Ids of words and of a text's end as bytes; a reused worker keeps the words it has seen."""
+    subwords = Subwords(content)
+    return RecentValues(lambda word: array("I", subwords.of(word)).tobytes(), 400_000), array("I", [subwords.end]).tobytes()
+
 
-        ids = RecentValues(subwords.of, 300_000)
+def _encode(texts: DataFrame, content: str) -> DataFrame:
+    """``row, doc_id, ids``: a number for each row, and the subword ids of its whole text and its end."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (ids, end), row = _ids_of_words(content), TaskContext.get().partitionId() << 33
         for batch in batches:
-            for text in batch.column("text"):
-                words.update(words_of(text.as_py()))
-                ends += 1
-                if len(words) > 200_000:
-                    yield rows()
-                    words.clear(), pieces.clear()
-        yield rows()
-        yield pa.RecordBatch.from_pydict({"kind": pa.array([WORD, SUBWORD], pa.int32()), "key": [0, subwords.end], "n": [ends, ends]})
+            for at in range(0, batch.num_rows, 1_000):
+                part = batch.slice(at, 1_000)
+                own = [b"".join(map(ids.__getitem__, words_of(text.as_py()))) + end for text in part.column("text")]
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(row, row + len(own))), part.column("doc_id"), pa.array(own, pa.binary())], names=["row", "doc_id", "ids"])
+                row += len(own)
 
-    return texts.select("text").mapInArrow(count, "kind int, key bigint, n bigint").groupBy("kind", "key").agg(F.sum("n").alias("n")).where("n > 0")
+    return texts.mapInArrow(encode, "row bigint, doc_id bigint, ids binary")
 
 
-@dataclass
-class Classes:
-    """The frequent subwords' classes, from 1 on, and what the others weigh within class 0 (natural log)."""
+def _ids(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    return (np.frombuffer(own.as_buffer(), dtype="<u4") for own in batch.column("ids"))
 
-    of: dict[int, int]
-    rare: dict[int, float]
-    unseen: float
-    end: int
 
-    @classmethod
-    def fit(cls, counts: dict[int, int], vocabulary: int, end: int, classes: int) -> Classes:
-        ranked = sorted(counts.keys() - {end}, key=lambda i: (-counts[i], i))
-        frequent, others = [end, *ranked[:classes - 2]], ranked[classes - 2:]
-        total = sum(counts[i] for i in others) + 0.5 * vocabulary
-        return cls({s: i + 1 for i, s in enumerate(frequent)}, {i: float(np.log((counts[i] + 0.5) / total)) for i in others}, float(np.log(0.5 / total)), end)
+def word_keys(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word's ids and their places in the word, as signed numbers."""
+    place = np.arange(len(ids)) - np.repeat(starts, np.diff(starts, append=len(ids)))
+    mixed = (ids.astype(np.uint64) + (place.astype(np.uint64) << np.uint64(32)) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
+    return np.add.reduceat(mixed ^ (mixed >> np.uint64(31)), starts).view(np.int64)
 
-    def encode(self, ids: list[int]) -> tuple[bytes, int, float]:
-        """Classes of a word's subwords, their number, and the weight of the rare ones within their class."""
-        own = [self.of.get(i, 0) for i in ids]
-        return np.array(own, dtype="<u2").tobytes(), len(own), sum(self.rare.get(i, self.unseen) for i, c in zip(ids, own) if not c)
 
+def _counts(encoded: DataFrame, openers: np.ndarray) -> DataFrame:
+    """``kind, key, n``: how often each word, by its key, and each subword occurs, text ends included."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(kind: int, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, dtype=np.int32)), pa.array(keys), pa.array(n)], names=["kind", "key", "n"])
 
-def _sequence(encoded: list[tuple], end: int) -> np.ndarray:
-    """Class ids of a text between two ends."""
-    return np.concatenate([[end], np.frombuffer(b"".join(e[0] for e in encoded), dtype="<u2"), [end]]).astype(np.uint16)
+        pieces, words, held = np.zeros(len(openers), dtype=np.int64), [np.zeros(0, dtype=np.int64)], 0
+        for batch in batches:
+            for ids in _ids(batch):
+                np.add.at(pieces, ids, 1)
+                words.append(word_keys(ids, np.flatnonzero(openers[ids])))
+                held += len(words[-1])
+                if held > HELD_COUNTS:
+                    yield rows(WORD, *np.unique(np.concatenate(words), return_counts=True))
+                    words, held = words[:1], 0
+        yield rows(WORD, *np.unique(np.concatenate(words), return_counts=True))
+        seen = np.flatnonzero(pieces)
+        yield rows(SUBWORD, seen, pieces[seen])
 
+    return encoded.select("ids").mapInArrow(count, "kind int, key bigint, n bigint").groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
-def _followers(texts: DataFrame, content: str, classes: Classes, size: int) -> np.ndarray:
+
+@dataclass
+class Classes:
+    """Each subword's class, and what it weighs within its class (natural log).
+
+    The text's end is class 1, the frequent subwords have classes of their own, and the others share class 0."""
+
+    of: np.ndarray
+    within: np.ndarray
+
+    @classmethod
+    def fit(cls, counts: np.ndarray, classes: int) -> Classes:
+        """``counts`` by id; the last one is the text's end."""
+        end = len(counts) - 1
+        ranked = np.argsort(-counts[:end], kind="stable")
+        frequent, others = np.concatenate([[end], ranked[:classes - 2]]), ranked[classes - 2:]
+        of, within = np.zeros(end + 1, dtype=np.uint16), np.zeros(end + 1)
+        of[frequent] = np.arange(1, len(frequent) + 1)
+        within[others] = np.log((counts[others] + 0.5) / (counts[others] + 0.5).sum())
+        return cls(of, within)
+
+    def sequence(self, ids: np.ndarray) -> np.ndarray:
+        """Classes of a text between two ends."""
+        return np.concatenate([self.of[-1:], self.of[ids]])
+
+
+def _followers(encoded: DataFrame, classes: Classes, size: int) -> np.ndarray:
     """How often each class follows each other one over all texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords, total = Subwords(content), np.zeros(size * size, dtype=np.int64)
-        encoded = RecentValues(lambda w: classes.encode(subwords.of(w)), 300_000)
+        total, pairs, held = np.zeros(size * size, dtype=np.int64), [np.zeros(0, dtype=np.int64)], 0
         for batch in batches:
-            for text in batch.column("text"):
-                own = _sequence(list(map(encoded.__getitem__, words_of(text.as_py()))), 1).astype(np.int64)
-                pairs, n = np.unique(own[:-1] * size + own[1:], return_counts=True)
-                total[pairs] += n
+            for ids in _ids(batch):
+                own = classes.sequence(ids).astype(np.int64)
+                pairs.append(own[:-1] * size + own[1:])
+                held += len(pairs[-1])
+                if held > HELD_COUNTS:
+                    total += np.bincount(np.concatenate(pairs), minlength=size * size)
+                    pairs, held = pairs[:1], 0
+        total += np.bincount(np.concatenate(pairs), minlength=size * size)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["pair", "n"])
 
-    rows = texts.select("text").mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    rows = encoded.select("ids").mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
     out = np.zeros(size * size)
     out[rows["pair"].to_numpy(dtype=np.int64)] = rows["n"].to_numpy(dtype=float)
     return out.reshape(size, size)
 
 
-def _training_windows(texts: DataFrame, content: str, classes: Classes, most: int) -> tuple[np.ndarray, np.ndarray]:
+def _training_windows(encoded: DataFrame, classes: Classes, most: int) -> tuple[np.ndarray, np.ndarray]:
     """One window, chosen by hash, of each of at most ``most`` texts."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords = Subwords(content)
-        encoded = RecentValues(lambda w: classes.encode(subwords.of(w)), 300_000)
         for batch in batches:
             out = []
-            for text in batch.column("text").to_pylist():
-                rows, counts = windows_of(_sequence(list(map(encoded.__getitem__, words_of(text))), 1), WINDOW, OVERLAP)
-                at = xxhash.xxh32_intdigest(text.encode("utf-8", "replace")) % len(rows)
+            for ids in _ids(batch):
+                rows, counts = windows_of(classes.sequence(ids), WINDOW, OVERLAP)
+                at = xxhash.xxh32_intdigest(ids.tobytes()) % len(rows)
                 out.append((rows[at].astype("<u2").tobytes(), counts[at].tobytes()))
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], pa.binary()) for i in (0, 1)], names=["classes", "counts"])
 
-    chosen = texts.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    rows = texts.join(F.broadcast(chosen), "doc_id", "left_semi").select("text").mapInArrow(cut, "classes binary, counts binary").toPandas()
+    chosen = encoded.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    rows = encoded.join(F.broadcast(chosen), "doc_id", "left_semi").select("ids").mapInArrow(cut, "classes binary, counts binary").toPandas()
     return (np.frombuffer(b"".join(map(bytes, rows["classes"])), dtype="<u2").reshape(-1, WINDOW + 1),
             np.frombuffer(b"".join(map(bytes, rows["counts"])), dtype=bool).reshape(-1, WINDOW))
 
@@ -167,49 +200,51 @@ def score_texts(docs: DataFrame, tokenizer_file: str | None = None, classes: int
     counts as empty.  ``common_words`` bounds the word counts sent to every task;
     the counts of all other words are joined."""
     content = tokenizer_json(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], LM_TOKENIZER))
-    texts = id_and_text(docs).withColumn("doc_id", F.col("doc_id").cast("bigint"))
-    training = texts.where(~fold_is(F.col("doc_id"), HELD_OUT_FOLD) & F.col("doc_id").isNotNull())
-    counts = store(_counts(training, content), "word-counts")
+    subwords = Subwords(content)
+    openers = subwords.openers()
+    encoded = store(_encode(id_and_text(docs).withColumn("doc_id", F.col("doc_id").cast("bigint")), content), "subword-ids")
+    training = encoded.where(~fold_is(F.col("doc_id"), HELD_OUT_FOLD) & F.col("doc_id").isNotNull())
+    counts = store(_counts(training, openers), "word-counts")
     words = counts.where(f"kind = {WORD}").select("key", "n")
     n_all, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    subwords = Subwords(content)
-    kinds = Classes.fit(dict(counts.where(f"kind = {SUBWORD}").select("key", "n").toPandas().itertuples(index=False)), subwords.tokenizer.get_vocab_size(), subwords.end, classes)
-    follows = _followers(training, content, kinds, classes)
+    pieces, of_piece = counts.where(f"kind = {SUBWORD}").select("key", "n").toPandas(), np.zeros(len(openers), dtype=np.int64)
+    of_piece[pieces["key"].to_numpy(dtype=np.int64)] = pieces["n"].to_numpy(dtype=np.int64)
+    kinds = Classes.fit(of_piece, classes)
+    follows = _followers(training, kinds, classes)
     alone = (follows.sum(axis=0) + 0.1) / (follows.sum() + 0.1 * classes)
     model = AttentionModel.new(np.log((follows + 5 * alone) / (follows.sum(axis=1, keepdims=True) + 5)), WINDOW)
-    rows, counted = _training_windows(training, content, kinds, train_windows)
+    rows, counted = _training_windows(training, kinds, train_windows)
     if len(rows):
         model.train(rows, counted, least_steps)
-    common = words.orderBy(F.desc("n"), "key").limit(common_words).toPandas()
-    known = dict(zip(common["key"].tolist(), common["n"].tolist()))
+    common = words.orderBy(F.desc("n"), "key").limit(common_words).toPandas().sort_values("key")
+    # a last entry that no word reaches keeps the search inside the array
+    known = np.append(common["key"].to_numpy(dtype=np.int64), np.iinfo(np.int64).max)
+    known_n = np.append(common["n"].to_numpy(dtype=np.int64), 0)
     base_total = n_all + 0.5 * (distinct + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords, row = Subwords(content), TaskContext.get().partitionId() << 33
-
-        def record(word: bytes) -> tuple:
-            key = word_key(word)
-            return *kinds.encode(subwords.of(word)), known.get(key, 0), key
-
-        records = RecentValues(record, 200_000)
-        end = (b"", 1, 0.0, known.get(0, 0), 0)
         for batch in batches:
-            out = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                own = list(map(records.__getitem__, words_of(text.as_py())))
-                windows, counts_once = windows_of(_sequence(own, 1), WINDOW, OVERLAP)
-                logs = np.concatenate([model.log_probabilities(windows[a:a + ROWS])[counts_once[a:a + ROWS]] for a in range(0, len(windows), ROWS)])
-                sizes, within, n, keys = map(np.array, list(zip(*own, end))[1:])
-                of_word = np.exp(np.add.reduceat(logs.astype(float), np.concatenate([[0], np.cumsum(sizes)[:-1]])) + within) * (1 - known_share)
-                is_common = n > 0
-                mixed = np.log10(np.maximum(of_word[is_common] + known_share * n[is_common] / max(1, n_all), 1e-300)).sum()
-                out.append((row, doc_id, len(own) + 1, int(is_common.sum()), float(np.log10((n[is_common] + 0.5) / base_total).sum()), float(mixed),
-                            [{"key": k, "share": s} for k, s in zip(keys[~is_common].tolist(), of_word[~is_common].tolist())]))
-                row += 1
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*out)) or [()] * 7, kinds_out)], names=["row", "doc_id", "n_tokens", "n_common", "base", "mixed", "others"])
-
-    kinds_out = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.struct([("key", pa.int64()), ("share", pa.float64())]))]
-    scored = store(texts.mapInArrow(score, "row bigint, doc_id bigint, n_tokens bigint, n_common bigint, base double, mixed double, others array<struct<key:bigint,share:double>>"), "text-scores")
+            out, keys_left, shares_left = [], [np.zeros(0, dtype=np.int64)], [np.zeros(0)]
+            for ids in _ids(batch):
+                windows, once = windows_of(kinds.sequence(ids), WINDOW, OVERLAP)
+                logs = np.concatenate([model.log_probabilities(windows[a:a + ROWS], once[a:a + ROWS]) for a in range(0, len(windows), ROWS)])
+                starts = np.flatnonzero(openers[ids])
+                share = np.exp(np.add.reduceat(logs + kinds.within[ids], starts)) * (1 - known_share)
+                keys = word_keys(ids, starts)
+                at = np.searchsorted(known, keys)
+                n = np.where(known[at] == keys, known_n[at], 0)
+                common = n > 0
+                mixed = np.log10(np.maximum(share[common] + known_share * n[common] / max(1, n_all), 1e-300)).sum()
+                out.append((len(keys), int(common.sum()), float(np.log10((n[common] + 0.5) / base_total).sum()), float(mixed)))
+                keys_left.append(keys[~common])
+                shares_left.append(share[~common])
+            others = pa.ListArray.from_arrays(
+                pa.array(np.cumsum([len(k) for k in keys_left]), pa.int32()),
+                pa.StructArray.from_arrays([pa.array(np.concatenate(keys_left)), pa.array(np.concatenate(shares_left))], names=["key", "share"]))
+            figures = [pa.array(c, k) for c, k in zip(list(zip(*out)) or [()] * 4, (pa.int64(), pa.int64(), pa.float64(), pa.float64()))]
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), *figures, others], names=["row", "doc_id", "n_tokens", "n_common", "base", "mixed", "others"])
+
+    scored = store(encoded.mapInArrow(score, "row bigint, doc_id bigint, n_tokens bigint, n_common bigint, base double, mixed double, others array<struct<key:bigint,share:double>>"), "text-scores")
     n = F.coalesce("n", F.lit(0))
     others = (scored.select("row", F.explode("others").alias("o")).select("row", "o.key", "o.share").join(words, "key", "left").groupBy("row")
               .agg(F.count("n").alias("known"), F.sum(F.log10((n + 0.5) / base_total)).alias("more_base"),
