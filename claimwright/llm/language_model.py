@@ -31,7 +31,7 @@ from claimwright.llm.subwords import BEYOND_LATIN_1, RecentValues, byte_letters,
 
 HELD_OUT_FOLD = 1
 LM_TOKENIZER = "byte_bpe_50k.json"
-WINDOW, OVERLAP, ROWS = 48, 8, 64
+WINDOW, OVERLAP, ROWS = 48, 8, 24
 WORD, SUBWORD = 0, 1  # kinds of counts
 HELD_COUNTS = 2_000_000  # words or pairs that a task gathers before it counts them
 
