@@ -95,8 +95,8 @@ class AttentionModel:
         g["place"][:x.shape[1]] = d_h.sum(axis=0)
         return g
 
-    def train(self, rows: np.ndarray, counts: np.ndarray, least_steps: int, batch: int = 64, rate: float = 4e-3, seed: int = 0) -> None:
-        """Adam over all windows, again and again until there were enough steps; the step size falls to zero."""
+    def train(self, rows: np.ndarray, counts: np.ndarray, least_steps: int = 1, batch: int = 64, rates: tuple[float, float] = (4e-3, 0.0), seed: int = 0) -> None:
+        """Adam over all windows, again and again until there were enough steps; the step size goes from the first rate to the last."""
         rng = np.random.default_rng(seed)
         passes = -(-least_steps * batch // max(1, len(rows)))
         order = np.concatenate([rng.permutation(len(rows)) for _ in range(max(1, passes))])
@@ -104,8 +104,9 @@ class AttentionModel:
         steps = -(-len(order) // batch)
         for t in range(steps):
             own = order[t * batch:(t + 1) * batch]
+            rate = rates[0] + (rates[1] - rates[0]) * t / steps
             for k, g in self.slopes(rows[own], counts[own]).items():
                 mean[k] += 0.1 * (g - mean[k])
                 square[k] += 0.01 * (g * g - square[k])
-                now = rate * (1 - t / steps) * (mean[k] / (1 - 0.9**(t + 1))) / (np.sqrt(square[k] / (1 - 0.99**(t + 1))) + 1e-8)
+                now = rate * (mean[k] / (1 - 0.9**(t + 1))) / (np.sqrt(square[k] / (1 - 0.99**(t + 1))) + 1e-8)
                 self.p[k] = (self.p[k] - now).astype(np.float32)

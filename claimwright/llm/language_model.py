@@ -2,8 +2,9 @@
 
 Texts are encoded once and kept as subword ids, from which every later step reads
 words too.  Everything counted is counted over all training texts: words, subwords
-and which subword class follows which.  Attention weights are fitted in numpy on a
-bounded number of windows, one of a text at most.  Each text is then read in
+and which subword class follows which.  Attention weights learn from every window of
+every training text: tasks train on their own texts from the same weights, and
+what they changed is averaged before the next round.  Each text is then read in
 overlapping windows that score every subword once.  A word's probability mixes
 what the model gives its subwords with how often the whole word occurs.
 """
@@ -19,13 +20,12 @@ from string import punctuation
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from claimwright.llm.attention import AttentionModel, windows_of
+from claimwright.llm.attention import AttentionModel, Parameters, windows_of
 from claimwright.llm.common import fold_is, id_and_text, store
 from claimwright.llm.subwords import BEYOND_LATIN_1, RecentValues, byte_letters, tokenizer_json
 
@@ -34,6 +34,10 @@ LM_TOKENIZER = "byte_bpe_50k.json"
 WINDOW, OVERLAP, ROWS = 48, 8, 24
 WORD, SUBWORD = 0, 1  # kinds of counts
 HELD_COUNTS = 2_000_000  # words or pairs that a task gathers before it counts them
+ROUNDS, RATE = 4, 4e-3
+TASK_SUBWORDS = 1_000_000  # fewer give a training task too few steps
+HELD_WINDOWS = 65_536  # windows that a task gathers before it learns from them in random order
+BLOCK = 64  # rows of weights that are averaged together
 
 
 def words_of(text: str) -> list[bytes]:
@@ -173,24 +177,68 @@ def _followers(encoded: DataFrame, classes: Classes, size: int) -> np.ndarray:
     return out.reshape(size, size)
 
 
-def _training_windows(encoded: DataFrame, classes: Classes, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """One window, chosen by hash, of each of at most ``most`` texts."""
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for ids in _ids(batch):
-                rows, counts = windows_of(classes.sequence(ids), WINDOW, OVERLAP)
-                at = xxhash.xxh32_intdigest(ids.tobytes()) % len(rows)
-                out.append((rows[at].astype("<u2").tobytes(), counts[at].tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], pa.binary()) for i in (0, 1)], names=["classes", "counts"])
-
-    chosen = encoded.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    rows = encoded.join(F.broadcast(chosen), "doc_id", "left_semi").select("ids").mapInArrow(cut, "classes binary, counts binary").toPandas()
-    return (np.frombuffer(b"".join(map(bytes, rows["classes"])), dtype="<u2").reshape(-1, WINDOW + 1),
-            np.frombuffer(b"".join(map(bytes, rows["counts"])), dtype=bool).reshape(-1, WINDOW))
-
-
-def score_texts(docs: DataFrame, tokenizer_file: str | None = None, classes: int = 256, known_share: float = 0.4, train_windows: int = 16_384,
+def _changes(before: Parameters, after: Parameters, n: int) -> Iterator[tuple[str, int, bytes]]:
+    """Blocks of changed weights times ``n``; each row ends with ``n`` if it changed, else 0."""
+    for name, old in before.items():
+        change = after[name] - old
+        rows = np.column_stack([change, change.any(axis=1)]).astype(np.float32) * np.float32(n)
+        for at in range(0, len(rows), BLOCK):
+            if rows[at:at + BLOCK, -1].any():
+                yield name, at, rows[at:at + BLOCK].tobytes()
+
+
+def _block_rows(blocks: list[tuple[str, int, bytes]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([b[i] for b in blocks], k) for i, k in enumerate((pa.string(), pa.int32(), pa.binary()))], names=["name", "at", "rows"])
+
+
+def _sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total: dict[tuple[str, int], np.ndarray] = {}
+    for batch in batches:
+        for name, at, rows in zip(*(batch.column(i) for i in range(3))):
+            key, own = (name.as_py(), at.as_py()), np.frombuffer(rows.as_buffer(), dtype=np.float32)
+            total[key] = total[key] + own if key in total else own.astype(float)
+    yield _block_rows([(*key, rows.astype(np.float32).tobytes()) for key, rows in total.items()])
+
+
+def _train(encoded: DataFrame, classes: Classes, model: AttentionModel, subwords: int, least_steps: int) -> None:
+    """Fit the attention weights on all windows of all texts.
+
+    Each round takes other texts.  A row of weights becomes the mean over the tasks
+    that changed it, so what few tasks have seen isn't thinned out by the others.
+    Texts that one task can learn from alone need one round."""
+    tasks = max(1, subwords // TASK_SUBWORDS)
+    rounds = ROUNDS if tasks > 1 else 1
+    for turn in range(rounds):
+        rates = RATE * (1 - turn / rounds), RATE * (1 - (turn + 1) / rounds)
+
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own, held, n, seen = AttentionModel(dict(model.p), model.after), [], 0, 0
+
+            def take() -> None:
+                rows, counts = (np.concatenate(x) for x in zip(*held))
+                own.train(rows, counts, least_steps if tasks == 1 else 1, rates=rates)
+
+            for batch in batches:
+                for ids in _ids(batch):
+                    held.append(windows_of(classes.sequence(ids), WINDOW, OVERLAP))
+                    n += len(held[-1][0])
+                    if n >= HELD_WINDOWS:
+                        take()
+                        held, n, seen = [], 0, seen + n
+            if held:
+                take()
+            yield _block_rows(list(_changes(model.p, own.p, seen + n)))
+
+        changes = encoded.where(F.col("row") % rounds == turn).select("ids").coalesce(tasks).mapInArrow(learn, "name string, at int, rows binary")
+        summed = changes.repartition("name", "at").mapInArrow(_sum_blocks, "name string, at int, rows binary").toPandas()
+        new = {k: v.copy() for k, v in model.p.items()}
+        for name, at, rows in summed.itertuples(index=False):
+            own = np.frombuffer(rows, dtype=np.float32).reshape(-1, new[name].shape[1] + 1)
+            new[name][at:at + len(own)] += own[:, :-1] / np.maximum(own[:, -1:], 1)
+        model.p = new
+
+
+def score_texts(docs: DataFrame, tokenizer_file: str | None = None, classes: int = 256, known_share: float = 0.4,
                 least_steps: int = 300, common_words: int = 300_000) -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` for every row.
 
@@ -213,9 +261,7 @@ def score_texts(docs: DataFrame, tokenizer_file: str | None = None, classes: int
     follows = _followers(training, kinds, classes)
     alone = (follows.sum(axis=0) + 0.1) / (follows.sum() + 0.1 * classes)
     model = AttentionModel.new(np.log((follows + 5 * alone) / (follows.sum(axis=1, keepdims=True) + 5)), WINDOW)
-    rows, counted = _training_windows(training, kinds, train_windows)
-    if len(rows):
-        model.train(rows, counted, least_steps)
+    _train(training, kinds, model, int(of_piece.sum()), least_steps)
     common = words.orderBy(F.desc("n"), "key").limit(common_words).toPandas().sort_values("key")
     # a last entry that no word reaches keeps the search inside the array
     known = np.append(common["key"].to_numpy(dtype=np.int64), np.iinfo(np.int64).max)

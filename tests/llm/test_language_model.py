@@ -7,8 +7,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from claimwright.llm import language_model
 from claimwright.llm.attention import AttentionModel, windows_of
-from claimwright.llm.language_model import LM_TOKENIZER, Subwords, score_texts
+from claimwright.llm.language_model import LM_TOKENIZER, Classes, Subwords, score_texts
 from claimwright.llm.subwords import tokenizer_json
 from tests.llm.made_up import documents, words
 
@@ -57,6 +58,22 @@ def test_slopes_equal_differences():
         model.p[name][at] += 1e-4
 
 
+@pytest.mark.parametrize("task_subwords", [1_000_000, 100])
+def test_every_window_of_every_text_is_learned_from(spark, monkeypatch, task_subwords):
+    monkeypatch.setattr(language_model, "TASK_SUBWORDS", task_subwords)
+    # each subword occurs in one text only, and no window holds a whole text
+    texts = np.arange(800, dtype="<u4").reshape(8, 100)
+    encoded = spark.createDataFrame([(i, bytearray(ids.tobytes())) for i, ids in enumerate(texts)], "row bigint, ids binary").repartition(4)
+    kinds = Classes.fit(np.ones(801, dtype=np.int64), 802)
+    model = AttentionModel.new(np.zeros((802, 802)), language_model.WINDOW, width=4)
+    model.p["out"] += 0.1 * np.random.default_rng(0).normal(size=(4, 802)).astype(np.float32)  # with zeros, a first step leaves the others as they are
+    before = model.p["embed"].copy()
+    language_model._train(encoded, kinds, model, texts.size, least_steps=3)
+    # what a text ends with is never followed by anything
+    followed = kinds.of[texts[:, :-1]]
+    assert (model.p["embed"] != before).any(axis=1)[followed].all()
+
+
 def test_counts_equal_plain_ones_and_the_model_learns(spark):
     rng = random.Random(1)
     vocabulary = {lang: [lang + w for w in set(words(rng, 60))] for lang in "xyz"}
