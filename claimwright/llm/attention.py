@@ -1,12 +1,17 @@
 """A small causal self-attention model in numpy.
 
-It predicts the class of the next subword: the most frequent subwords are
-classes of their own, all others share one.  Attention over the window adds to
-what the last class alone says about the next one.
+It predicts the next subword in two steps.  The most frequent subwords are
+classes of their own; the others are parted into groups, each a class, and the
+second step tells the members of a group apart.  Both steps read the context, in
+which every subword has its own embedding.  Attention over the window adds to what
+the last class alone says about the next one.
+
+Subwords are numbered by rank, the most frequent first.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +19,12 @@ import numpy as np
 Parameters = dict[str, np.ndarray]
 
 
+def classes_of(ranks: np.ndarray, groups: int, size: int, classes: int) -> np.ndarray:
+    """Each rank's class: the last ``groups`` of all classes hold ``size`` ranks each, the others one."""
+    single = classes - groups
+    return np.where(ranks < single, ranks, single + (ranks.astype(np.int64) - single) // size)
+
+
 def windows_of(classes: np.ndarray, size: int, overlap: int) -> tuple[np.ndarray, np.ndarray]:
     """Overlapping windows over a sequence and which of their targets count, so that each one counts once.
 
@@ -33,17 +44,37 @@ def windows_of(classes: np.ndarray, size: int, overlap: int) -> tuple[np.ndarray
 
 @dataclass
 class AttentionModel:
-    """Parameters by name, and log probabilities of each class after each other."""
+    """Parameters by name, log probabilities of each class after each other, and of each group's members without context."""
 
     p: Parameters
     after: np.ndarray
+    within: np.ndarray
 
     @classmethod
-    def new(cls, after: np.ndarray, size: int, width: int = 24, seed: int = 1) -> AttentionModel:
+    def new(cls, after: np.ndarray, size: int, width: int = 24, seed: int = 1, within: np.ndarray | None = None) -> AttentionModel:
         rng, n = np.random.default_rng(seed), len(after)
-        scale = {"embed": (n, width), "place": (size, width), "query": (width, width), "key": (width, width), "value": (width, width)}
+        within = np.zeros((0, 1)) if within is None else within
+        scale = {"embed": (n - len(within) + within.size, width), "place": (size, width), "query": (width, width), "key": (width, width), "value": (width, width)}
         p = {k: (rng.normal(size=s) * (0.3 if k in ("embed", "place") else width**-0.5)).astype(np.float32) for k, s in scale.items()}
-        return cls(p | {"out": np.zeros((width, n), np.float32), "mix": np.zeros((width, n), np.float32)}, after.astype(np.float32))
+        p |= {"out": np.zeros((width, n), np.float32), "mix": np.zeros((width, n), np.float32)}
+        if len(within):
+            p["member"] = np.zeros((within.size, 2 * width), np.float32)
+        return cls(p, after.astype(np.float32), within.astype(np.float32))
+
+    def _classes(self, ranks: np.ndarray) -> np.ndarray:
+        return classes_of(ranks, *self.within.shape, len(self.after))
+
+    def _grouped(self, ranks: np.ndarray, context: np.ndarray) -> Iterator[tuple[np.ndarray, slice, np.ndarray, np.ndarray]]:
+        """For each group among the ranks: where they are, its rows of ``member``, their places in it, and log weights of all members."""
+        members = ranks.astype(np.int64) - (len(self.after) - len(self.within))
+        size, found = self.within.shape[1], np.flatnonzero(members >= 0)
+        found = found[np.argsort(members[found], kind="stable")]
+        group = members[found] // size
+        for at in np.split(found, np.flatnonzero(np.diff(group)) + 1) if len(found) else ():
+            g = int(members[at[0]]) // size
+            own = slice(g * size, (g + 1) * size)
+            logits = context[at] @ self.p["member"][own].T + self.within[g]
+            yield at, own, members[at] - own.start, logits - logits.max(axis=1, keepdims=True)
 
     def _hidden(self, x: np.ndarray) -> tuple[np.ndarray, ...]:
         p = self.p
@@ -56,36 +87,53 @@ class AttentionModel:
         return h, q, k, v, weights, weights @ v
 
     def log_probabilities(self, rows: np.ndarray, wanted: np.ndarray | None = None) -> np.ndarray:
-        """Natural log probability of each row's next classes given those before, in one batch.
+        """Natural log probability of each row's next subwords given those before, in one batch.
 
         With ``wanted``, one flat array of those where it is true; the others are only context."""
         x, y = rows[:, :-1], rows[:, 1:]
         h, *_, seen = self._hidden(x)
         own = np.ones(y.shape, dtype=bool) if wanted is None else wanted
-        logits = np.concatenate([h[own], seen[own]], axis=1) @ np.concatenate([self.p["out"], self.p["mix"]])
-        logits += self.after.take(x[own], axis=0)
+        context, following = np.concatenate([h[own], seen[own]], axis=1), y[own]
+        logits = context @ np.concatenate([self.p["out"], self.p["mix"]])
+        logits += self.after.take(self._classes(x[own]), axis=0)
         if logits.size and max(logits.max(), -logits.min()) > 80:  # keeps the sum of exponentials finite
             logits -= logits.max(axis=1, keepdims=True)
-        right = logits[np.arange(len(logits)), y[own]]
+        right = logits[np.arange(len(logits)), self._classes(following)]
         out = right - np.log(np.exp(logits, out=logits) @ np.ones(logits.shape[1], logits.dtype))
+        for at, _, place, weights in self._grouped(following, context):
+            out[at] += weights[np.arange(len(at)), place] - np.log(np.exp(weights).sum(axis=1))
         return out.reshape(y.shape) if wanted is None else out
 
     def slopes(self, rows: np.ndarray, counts: np.ndarray) -> Parameters:
         """Slopes of the mean loss over the targets that count."""
         p, x, y = self.p, rows[:, :-1].astype(np.int64), rows[:, 1:].astype(np.int64)
         h, q, k, v, weights, seen = self._hidden(x)
-        error = h @ p["out"] + seen @ p["mix"] + self.after[x]
-        error = np.exp(error - error.max(axis=2, keepdims=True))
-        error /= error.sum(axis=2, keepdims=True)
-        np.put_along_axis(error, y[..., None], np.take_along_axis(error, y[..., None], axis=2) - 1, axis=2)
-        error *= (counts / max(1, counts.sum())).astype(np.float32)[..., None]
+        width, both = h.shape[2], np.concatenate([p["out"], p["mix"]])
+        context, following = np.concatenate([h[counts], seen[counts]], axis=1), y[counts]
+        share = np.float32(1 / max(1, len(following)))
+
+        def error_of(logits: np.ndarray, right: np.ndarray) -> np.ndarray:
+            error = np.exp(logits, out=logits)
+            error *= share / error.sum(axis=1, keepdims=True)
+            error[np.arange(len(error)), right] -= share
+            return error
+
+        logits = context @ both + self.after[self._classes(x[counts])]
+        error = error_of(logits - logits.max(axis=1, keepdims=True), self._classes(following))
+        d_both, d_context = context.T @ error, error @ both.T
+        g = {"out": d_both[:width], "mix": d_both[width:]}
+        if len(self.within):
+            g["member"] = np.zeros_like(p["member"])
+        for at, own, place, logits in self._grouped(following, context):
+            error = error_of(logits, place)
+            g["member"][own] = error.T @ context[at]
+            d_context[at] += error @ p["member"][own]
         flat = lambda a: a.reshape(-1, a.shape[-1])
-        g = {"out": flat(h).T @ flat(error), "mix": flat(seen).T @ flat(error)}
-        d_seen = error @ p["mix"].T
+        d_h, d_seen = np.zeros_like(h), np.zeros_like(h)
+        d_h[counts], d_seen[counts] = d_context[:, :width], d_context[:, width:]
         d_weights = d_seen @ v.transpose(0, 2, 1)
         d_scores = weights * (d_weights - (d_weights * weights).sum(axis=2, keepdims=True)) / np.float32(h.shape[2]**0.5)
         d = {"query": d_scores @ k, "key": d_scores.transpose(0, 2, 1) @ q, "value": weights.transpose(0, 2, 1) @ d_seen}
-        d_h = error @ p["out"].T
         for name, own in d.items():
             g[name] = flat(h).T @ flat(own)
             d_h += own @ p[name].T

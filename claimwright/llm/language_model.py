@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from claimwright.llm.attention import AttentionModel, Parameters, windows_of
+from claimwright.llm.attention import AttentionModel, Parameters, classes_of, windows_of
 from claimwright.llm.common import fold_is, id_and_text, store
 from claimwright.llm.subwords import BEYOND_LATIN_1, RecentValues, byte_letters, tokenizer_json
 
@@ -33,6 +33,7 @@ HELD_OUT_FOLD = 1
 LM_TOKENIZER = "byte_bpe_50k.json"
 WINDOW, OVERLAP, ROWS = 48, 8, 24
 WORD, SUBWORD = 0, 1  # kinds of counts
+GROUP, NEVER = 512, -1e4  # ranks in a group, and the log weight of a place that no subword has
 HELD_COUNTS = 2_000_000  # words or pairs that a task gathers before it counts them
 ROUNDS, RATE = 4, 4e-3
 TASK_SUBWORDS = 1_000_000  # fewer give a training task too few steps
@@ -131,37 +132,52 @@ def _counts(encoded: DataFrame, openers: np.ndarray) -> DataFrame:
 
 
 @dataclass
-class Classes:
-    """Each subword's class, and what it weighs within its class (natural log).
+class Ranks:
+    """Each subword's rank by frequency, after the text's end, which has rank 0.
 
-    The text's end is class 1, the frequent subwords have classes of their own, and the others share class 0."""
+    Subwords that no training text holds share the last rank.  The model never
+    predicts it; together they weigh as much as the subwords seen once, and
+    ``unseen`` is the natural log of each one's part, ``seen`` that of the rest.
+    ``within`` has the log weights of the ranks of each group."""
 
     of: np.ndarray
     within: np.ndarray
+    classes: int
+    seen: float
+    unseen: float
 
     @classmethod
-    def fit(cls, counts: np.ndarray, classes: int) -> Classes:
-        """``counts`` by id; the last one is the text's end."""
+    def fit(cls, counts: np.ndarray, single: int) -> Ranks:
+        """``counts`` by id; the last one is the text's end.  The first ``single`` ranks are in no group."""
         end = len(counts) - 1
         ranked = np.argsort(-counts[:end], kind="stable")
-        frequent, others = np.concatenate([[end], ranked[:classes - 2]]), ranked[classes - 2:]
-        of, within = np.zeros(end + 1, dtype=np.uint16), np.zeros(end + 1)
-        of[frequent] = np.arange(1, len(frequent) + 1)
-        within[others] = np.log((counts[others] + 0.5) / (counts[others] + 0.5).sum())
-        return cls(of, within)
+        ranked = np.concatenate([[end], ranked[counts[ranked] > 0]])
+        of = np.full(end + 1, len(ranked), dtype=np.uint32)
+        of[ranked] = np.arange(len(ranked))
+        single = min(single, len(ranked))
+        groups = (len(ranked) - single) // GROUP + 1  # with a place for the last rank
+        weights = np.zeros(groups * GROUP)
+        weights[:len(ranked) - single] = counts[ranked[single:]]
+        weights = weights.reshape(groups, GROUP)
+        within = np.where(weights > 0, np.log(np.maximum(weights, 1) / np.maximum(1, weights.sum(axis=1, keepdims=True))), NEVER)
+        missing = len(counts) - len(ranked)
+        share = min(0.5, max(0.5, (counts == 1).sum()) / max(1, counts.sum())) if missing else 0.0
+        return cls(of, within, single + groups, float(np.log1p(-share)), float(np.log(share / missing)) if missing else 0.0)
 
     def sequence(self, ids: np.ndarray) -> np.ndarray:
-        """Classes of a text between two ends."""
+        """Ranks of a text between two ends."""
         return np.concatenate([self.of[-1:], self.of[ids]])
 
 
-def _followers(encoded: DataFrame, classes: Classes, size: int) -> np.ndarray:
+def _followers(encoded: DataFrame, ranks: Ranks) -> np.ndarray:
     """How often each class follows each other one over all texts."""
+    size = ranks.classes
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, pairs, held = np.zeros(size * size, dtype=np.int64), [np.zeros(0, dtype=np.int64)], 0
         for batch in batches:
             for ids in _ids(batch):
-                own = classes.sequence(ids).astype(np.int64)
+                own = classes_of(ranks.sequence(ids), *ranks.within.shape, size).astype(np.int64)
                 pairs.append(own[:-1] * size + own[1:])
                 held += len(pairs[-1])
                 if held > HELD_COUNTS:
@@ -200,7 +216,7 @@ def _sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield _block_rows([(*key, rows.astype(np.float32).tobytes()) for key, rows in total.items()])
 
 
-def _train(encoded: DataFrame, classes: Classes, model: AttentionModel, subwords: int, least_steps: int) -> None:
+def _train(encoded: DataFrame, ranks: Ranks, model: AttentionModel, subwords: int, least_steps: int) -> None:
     """Fit the attention weights on all windows of all texts.
 
     Each round takes other texts.  A row of weights becomes the mean over the tasks
@@ -212,7 +228,7 @@ def _train(encoded: DataFrame, classes: Classes, model: AttentionModel, subwords
         rates = RATE * (1 - turn / rounds), RATE * (1 - (turn + 1) / rounds)
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, held, n, seen = AttentionModel(dict(model.p), model.after), [], 0, 0
+            own, held, n, seen = AttentionModel(dict(model.p), model.after, model.within), [], 0, 0
 
             def take() -> None:
                 rows, counts = (np.concatenate(x) for x in zip(*held))
@@ -220,7 +236,7 @@ def _train(encoded: DataFrame, classes: Classes, model: AttentionModel, subwords
 
             for batch in batches:
                 for ids in _ids(batch):
-                    held.append(windows_of(classes.sequence(ids), WINDOW, OVERLAP))
+                    held.append(windows_of(ranks.sequence(ids), WINDOW, OVERLAP))
                     n += len(held[-1][0])
                     if n >= HELD_WINDOWS:
                         take()
@@ -257,11 +273,13 @@ def score_texts(docs: DataFrame, tokenizer_file: str | None = None, classes: int
     n_all, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     pieces, of_piece = counts.where(f"kind = {SUBWORD}").select("key", "n").toPandas(), np.zeros(len(openers), dtype=np.int64)
     of_piece[pieces["key"].to_numpy(dtype=np.int64)] = pieces["n"].to_numpy(dtype=np.int64)
-    kinds = Classes.fit(of_piece, classes)
-    follows = _followers(training, kinds, classes)
-    alone = (follows.sum(axis=0) + 0.1) / (follows.sum() + 0.1 * classes)
-    model = AttentionModel.new(np.log((follows + 5 * alone) / (follows.sum(axis=1, keepdims=True) + 5)), WINDOW)
-    _train(training, kinds, model, int(of_piece.sum()), least_steps)
+    ranks = Ranks.fit(of_piece, classes - 1)
+    follows = _followers(training, ranks)
+    alone = (follows.sum(axis=0) + 0.1) / (follows.sum() + 0.1 * ranks.classes)
+    model = AttentionModel.new(np.log((follows + 5 * alone) / (follows.sum(axis=1, keepdims=True) + 5)), WINDOW, within=ranks.within)
+    missing = of_piece == 0
+    model.p["embed"][ranks.of[missing]] = 0  # no text teaches anything about them
+    _train(training, ranks, model, int(of_piece.sum()), least_steps)
     common = words.orderBy(F.desc("n"), "key").limit(common_words).toPandas().sort_values("key")
     # a last entry that no word reaches keeps the search inside the array
     known = np.append(common["key"].to_numpy(dtype=np.int64), np.iinfo(np.int64).max)
@@ -272,10 +290,11 @@ def score_texts(docs: DataFrame, tokenizer_file: str | None = None, classes: int
         for batch in batches:
             out, keys_left, shares_left = [], [np.zeros(0, dtype=np.int64)], [np.zeros(0)]
             for ids in _ids(batch):
-                windows, once = windows_of(kinds.sequence(ids), WINDOW, OVERLAP)
+                windows, once = windows_of(ranks.sequence(ids), WINDOW, OVERLAP)
                 logs = np.concatenate([model.log_probabilities(windows[a:a + ROWS], once[a:a + ROWS]) for a in range(0, len(windows), ROWS)])
                 starts = np.flatnonzero(openers[ids])
-                share = np.exp(np.add.reduceat(logs + kinds.within[ids], starts)) * (1 - known_share)
+                logs = np.where(missing[ids], ranks.unseen, logs + ranks.seen)
+                share = np.exp(np.add.reduceat(logs, starts)) * (1 - known_share)
                 keys = word_keys(ids, starts)
                 at = np.searchsorted(known, keys)
                 n = np.where(known[at] == keys, known_n[at], 0)

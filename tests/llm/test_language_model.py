@@ -9,7 +9,7 @@ import pytest
 
 from claimwright.llm import language_model
 from claimwright.llm.attention import AttentionModel, windows_of
-from claimwright.llm.language_model import LM_TOKENIZER, Classes, Subwords, score_texts
+from claimwright.llm.language_model import LM_TOKENIZER, Ranks, Subwords, score_texts
 from claimwright.llm.subwords import tokenizer_json
 from tests.llm.made_up import documents, words
 
@@ -26,16 +26,18 @@ def test_subwords_equal_those_of_the_tokenizer():
         assert subwords.of(word.encode()) == subwords.tokenizer.encode(" " + word, add_special_tokens=False).ids, word
 
 
-def small_model() -> AttentionModel:
+def small_model(groups: int = 0) -> AttentionModel:
+    """Seven subwords: classes of their own, or the last ones in groups of two."""
     rng = np.random.default_rng(0)
-    model = AttentionModel.new(rng.normal(size=(7, 7)), 6, width=4)
-    for k in ("out", "mix"):
+    model = AttentionModel.new(rng.normal(size=(7 - groups, 7 - groups)), 6, width=4, within=rng.normal(size=(groups, 2)) if groups else None)
+    for k in ("out", "mix", "member")[:3 if groups else 2]:
         model.p[k] = rng.normal(size=model.p[k].shape).astype(np.float32)
     return model
 
 
-def test_later_classes_change_nothing_and_probabilities_sum_to_one():
-    model, rows = small_model(), np.array([[1, 2, 3, 4, 5, 6, 0]])
+@pytest.mark.parametrize("groups", [0, 2])
+def test_later_classes_change_nothing_and_probabilities_sum_to_one(groups):
+    model, rows = small_model(groups), np.array([[1, 2, 3, 4, 5, 6, 0]])
     other = rows.copy()
     other[0, 4:] = 2
     assert np.allclose(model.log_probabilities(rows)[0, :3], model.log_probabilities(other)[0, :3], atol=1e-5)
@@ -44,8 +46,17 @@ def test_later_classes_change_nothing_and_probabilities_sum_to_one():
     assert np.isclose(np.exp(model.log_probabilities(last)[:, -1]).sum(), 1, atol=1e-4)
 
 
-def test_slopes_equal_differences():
-    model, rng = small_model(), np.random.default_rng(3)
+def test_every_subword_counts_as_context_and_as_target():
+    model = small_model(2)
+    rows = np.array([[1, last, target] for last in (3, 4, 5, 6) for target in (3, 4, 5, 6)])
+    logs = model.log_probabilities(rows)[:, 1].reshape(4, 4)
+    # how two members of a group compare depends on the context, and no two contexts are the same
+    assert len(set(np.round(logs[:, 0] - logs[:, 1], 4))) == 4 and len(set(np.round(logs[:, 2] - logs[:, 3], 4))) == 4
+
+
+@pytest.mark.parametrize("groups", [0, 2])
+def test_slopes_equal_differences(groups):
+    model, rng = small_model(groups), np.random.default_rng(3)
     model.p = {k: v.astype(float) for k, v in model.p.items()}
     rows, counts = rng.integers(0, 7, (5, 7)), rng.random((5, 6)) < 0.8
     loss = lambda: -(model.log_probabilities(rows) * counts).sum() / counts.sum()
@@ -64,13 +75,13 @@ def test_every_window_of_every_text_is_learned_from(spark, monkeypatch, task_sub
     # each subword occurs in one text only, and no window holds a whole text
     texts = np.arange(800, dtype="<u4").reshape(8, 100)
     encoded = spark.createDataFrame([(i, bytearray(ids.tobytes())) for i, ids in enumerate(texts)], "row bigint, ids binary").repartition(4)
-    kinds = Classes.fit(np.ones(801, dtype=np.int64), 802)
-    model = AttentionModel.new(np.zeros((802, 802)), language_model.WINDOW, width=4)
+    ranks = Ranks.fit(np.ones(801, dtype=np.int64), 801)
+    model = AttentionModel.new(np.zeros((802, 802)), language_model.WINDOW, width=4, within=ranks.within)
     model.p["out"] += 0.1 * np.random.default_rng(0).normal(size=(4, 802)).astype(np.float32)  # with zeros, a first step leaves the others as they are
     before = model.p["embed"].copy()
-    language_model._train(encoded, kinds, model, texts.size, least_steps=3)
+    language_model._train(encoded, ranks, model, texts.size, least_steps=3)
     # what a text ends with is never followed by anything
-    followed = kinds.of[texts[:, :-1]]
+    followed = ranks.of[texts[:, :-1]]
     assert (model.p["embed"] != before).any(axis=1)[followed].all()
 
 
