@@ -67,42 +67,49 @@ def document_frequencies(tokens: DataFrame) -> np.ndarray:
 
 
 class Bm25Shard:
-    """An inverted index over the documents of one shard, searched by a document's own strongest terms."""
+    """An inverted index over the documents of one shard, searched by all terms of a document.
 
-    def __init__(self, docs: list[np.ndarray], idf: np.ndarray, query_terms: int):
+    Terms that at least an eighth of the documents hold have a weight for every
+    document, which is faster to add up than a list and takes a bounded multiple of its room."""
+
+    def __init__(self, docs: list[np.ndarray], idf: np.ndarray):
         counts = [np.unique(x, return_counts=True) for x in docs]
         terms = np.concatenate([t for t, _ in counts])
         owners = np.repeat(np.arange(len(docs), dtype=np.int32), [len(t) for t, _ in counts])
         tf = np.concatenate([c for _, c in counts]).astype(np.float32)
         sizes = np.array([len(x) for x in docs], dtype=np.float32)
         weight = idf[terms] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * sizes[owners] / sizes.mean()))
-        starts = np.concatenate([[0], np.cumsum([len(t) for t, _ in counts])])
-        self.queries = []
-        for a, b in zip(starts[:-1], starts[1:]):
-            strongest = np.argpartition(-weight[a:b], query_terms)[:query_terms] if b - a > query_terms else np.arange(b - a)
-            self.queries.append(terms[a:b][strongest])
+        self.queries = [t for t, _ in counts]
         by_term = np.argsort(terms, kind="stable")
         self.owners, self.weight = owners[by_term], weight[by_term]
         self.first = np.searchsorted(terms[by_term], np.arange(len(idf) + 1))
         self.n = len(docs)
+        self.common = {}
+        for term in np.flatnonzero(8 * np.diff(self.first) >= self.n).tolist():
+            own = slice(self.first[term], self.first[term + 1])
+            self.common[term] = np.zeros(self.n, dtype=np.float32)
+            self.common[term][self.owners[own]] = self.weight[own]
 
     def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
-        """Unused documents that share a query term with the seed, best score first, ties by position."""
+        """Unused documents that share a term with the seed, best score first, ties by position."""
         scores = np.zeros(self.n, dtype=np.float32)
-        for term in self.queries[seed]:
+        for term in self.queries[seed].tolist():
+            if term in self.common:
+                scores += self.common[term]
+                continue
             own = slice(self.first[term], self.first[term + 1])
             scores[self.owners[own]] += self.weight[own]
         found = np.flatnonzero((scores > 0) & unused)
         return found[np.argsort(-scores[found], kind="stable")]
 
 
-def pack_shard(docs: list[np.ndarray], idf: np.ndarray, window: int, query_terms: int) -> list[list[tuple[int, int, int]]]:
+def pack_shard(docs: list[np.ndarray], idf: np.ndarray, window: int) -> list[list[tuple[int, int, int]]]:
     """Sequences as lists of (document, start, length); every token lies in exactly one piece."""
     sizes = np.array([len(x) for x in docs])
     sequences = [[(d, at, window)] for d, size in enumerate(sizes) for at in range(0, size - window + 1, window)]
     start = sizes // window * window
     unused = start < sizes
-    index = Bm25Shard(docs, idf, query_terms)
+    index = Bm25Shard(docs, idf)
     last: list[tuple[int, int, int]] = []
     for seed in np.argsort(start - sizes, kind="stable"):
         if not unused[seed]:
@@ -145,7 +152,7 @@ def pack_shard(docs: list[np.ndarray], idf: np.ndarray, window: int, query_terms
 
 
 def pack(docs: DataFrame, window: int = 2048, tokenizer_file: str | None = None, end_id: int = 1,
-         shard_tokens: int = 4_000_000, query_terms: int = 12) -> DataFrame:
+         shard_tokens: int = 4_000_000) -> DataFrame:
     """One row for each piece of a document: where its tokens lie in the document and in its sequence.
 
     A null or empty text is a document with only the end id; rows with the same
@@ -161,7 +168,7 @@ def pack(docs: DataFrame, window: int = 2048, tokenizer_file: str | None = None,
         def packed(ids: list, arrays: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
             nonlocal sequence
             rows = []
-            for pieces in pack_shard(arrays, idf, window, query_terms):
+            for pieces in pack_shard(arrays, idf, window):
                 offset = 0
                 for d, at, length in pieces:
                     rows.append((ids[d], at, length, len(arrays[d]), sequence, offset, arrays[d][at:at + length].tobytes()))

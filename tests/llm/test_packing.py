@@ -33,14 +33,22 @@ def test_every_token_lies_in_one_piece_and_windows_are_full(spark):
 
 def test_neighbours_are_ranked_by_shared_rare_terms():
     docs = [np.array(x, dtype="<u4") for x in ([1, 2, 3, 4], [5, 6, 7, 8], [1, 2, 3, 9], [1, 5, 6, 9])]
-    shard = Bm25Shard(docs, np.ones(10, dtype=np.float32), query_terms=4)
+    shard = Bm25Shard(docs, np.ones(10, dtype=np.float32))
     assert list(shard.neighbours(0, np.array([False, True, True, True]))) == [2, 3]
     assert list(shard.neighbours(0, np.array([False, True, False, True]))) == [3]
 
 
+def test_all_terms_of_a_seed_count():
+    # the first document shares 45 terms with the third, and its 15 most frequent ones with the second
+    docs = [np.array(x, dtype="<u4") for x in ([*range(15)] * 2 + [*range(15, 60)], [*range(15)] + [*range(100, 145)], [*range(15, 60)] + [*range(200, 215)])]
+    docs += [np.arange(300 + 60 * i, 360 + 60 * i, dtype="<u4") for i in range(20)]
+    shard = Bm25Shard(docs, np.ones(2_000, dtype=np.float32))
+    assert list(shard.neighbours(0, np.ones(len(docs), dtype=bool))) == [0, 2, 1]
+
+
 def test_a_seed_is_packed_with_its_neighbour():
     docs = [np.array(x * 2, dtype="<u4") for x in ([1, 2, 3], [7, 8, 9], [1, 2, 3], [7, 8, 9])]
-    together = {frozenset(d for d, _, _ in s) for s in pack_shard(docs, np.ones(10, dtype=np.float32), 12, 3)}
+    together = {frozenset(d for d, _, _ in s) for s in pack_shard(docs, np.ones(10, dtype=np.float32), 12)}
     assert together == {frozenset({0, 2}), frozenset({1, 3})}
 
 
