@@ -13,6 +13,8 @@ ordinary; among the strings set aside, only a small share would be real keys.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +32,8 @@ KINDS = [p[0] for p in PATTERNS] + [RANDOM]
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}"
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LENGTH_CLASSES = (24, 32, 48, 64)
-BINS = 400
+BINS_PER_E, LEAST_LOG = 20, -600.0  # p-values are counted by their natural logarithm, down to e^-600
+NO_BIN = -1_000_000
 SPAN = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -56,13 +59,17 @@ def pattern_spans(text: Column, kind: int, pattern: str, group: int, least: int)
     return F.when(text.rlike(pattern), walked).otherwise(none)  # most texts hold no match and need no walk
 
 
-def _normal_tail(z: Column) -> Column:
-    """Upper tail of the normal distribution (logistic approximation, error below 0.0002)."""
-    return 1 / (1 + F.exp(F.least(F.lit(700.0), 1.5976 * z + 0.07056 * z * z * z)))
+def _log_normal_tail(z: Column) -> Column:
+    """Natural log of the upper tail of the normal distribution.
+
+    A logistic approximation (error below 0.0002) up to 3, and the first terms of the asymptotic series beyond."""
+    far = F.greatest(z, F.lit(3.0))
+    return F.when(z > 3, -far * far / 2 - F.log(far * 2.5066282746) + F.log(1 - 1 / (far * far) + 3 / F.pow(far, F.lit(4.0)) - 15 / F.pow(far, F.lit(6.0)) + 105 / F.pow(far, F.lit(8.0)))).otherwise(
+        -F.log1p(F.exp(F.least(F.lit(700.0), 1.5976 * z + 0.07056 * z * z * z))))
 
 
-def random_p_value(token: Column) -> Column:
-    """Smallest p-value of the three tests, corrected for their number; null if the encoding has no test.
+def log_random_p_value(token: Column) -> Column:
+    """Natural log of the smallest p-value of the three tests, corrected for their number; null if the encoding has no test.
 
     The alphabet is hexadecimal, one letter case with digits, or both cases with digits."""
     bare = F.regexp_replace(token, "[^A-Za-z0-9]", "")
@@ -86,7 +93,7 @@ def random_p_value(token: Column) -> Column:
         mean = (symbols - 1) / 2
         products = F.aggregate(F.zip_with(x, F.slice(x, 2, F.size(x)), lambda a, b: (a - mean) * (b - mean)), F.lit(0.0), lambda acc, v: acc + F.coalesce(v, F.lit(0.0)))
         serial_z = F.abs(products) / F.sqrt(size - 1) / ((symbols * symbols - 1) / 12)
-        return F.least(F.lit(1.0), 3 * F.least(_normal_tail(chi_z), 2 * _normal_tail(runs_z), 2 * _normal_tail(serial_z)))
+        return F.least(F.lit(0.0), math.log(3) + F.least(_log_normal_tail(chi_z), math.log(2) + _log_normal_tail(runs_z), math.log(2) + _log_normal_tail(serial_z)))
 
     # one struct, so that the places are computed once
     return F.transform(F.array(F.struct(places.alias("x"), n.alias("n"), k.alias("k"))), test)[0]
@@ -99,12 +106,13 @@ def _length_class(length: Column) -> Column:
     return out
 
 
-def _candidates(text: Column) -> Column:
-    """Spans of the strings to test, with p-value bin (0: certainly ordinary) and length class."""
-    spans = pattern_spans(text, len(PATTERNS), CANDIDATE, 0, 0)
+def _candidates(text: Column, base: Column) -> Column:
+    """Spans of the strings to test that no pattern covers, with p-value bin (the higher, the more random) and length class."""
+    spans = F.filter(pattern_spans(text, len(PATTERNS), CANDIDATE, 0, 0),
+                     lambda c: ~F.exists(base, lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
     return F.transform(spans, lambda s: F.struct(
         s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"), _length_class(s["end"] - s["start"]).alias("length_class"),
-        F.floor(BINS * random_p_value(F.substring(text, s["start"] + 1, s["end"] - s["start"]))).cast("int").alias("bin")))
+        F.ceil(BINS_PER_E * F.greatest(F.lit(LEAST_LOG), log_random_p_value(F.substring(text, s["start"] + 1, s["end"] - s["start"])))).cast("int").alias("bin")))
 
 
 def _ordinary_bins(found: DataFrame, rate: float) -> DataFrame:
@@ -112,20 +120,20 @@ def _ordinary_bins(found: DataFrame, rate: float) -> DataFrame:
     counts = found.select(F.explode("candidates").alias("c")).groupBy("c.length_class", "c.bin").agg(F.count("*").alias("n"))
     by_class = Window.partitionBy("length_class")
     ranked = counts.select("length_class", "bin", F.sum("n").over(by_class.orderBy("bin")).alias("rank"), F.sum("n").over(by_class).alias("total"))
-    return (ranked.where((F.col("bin") + 1) / BINS <= rate * F.col("rank") / F.col("total"))
+    # a bin's highest p-value stands for all of it
+    return (ranked.where(F.exp(F.col("bin") / BINS_PER_E) <= rate * F.col("rank") / F.col("total"))
             .groupBy("length_class").agg(F.max("bin").alias("bin")))
 
 
 def _with_spans(texts: DataFrame, rate: float) -> DataFrame:
     """Adds ``spans`` to rows whose ``text`` is never null."""
     text = F.col("text")
-    found = texts.withColumn("candidates", _candidates(text))
+    found = (texts.withColumn("base", F.concat(*(pattern_spans(text, i, *rest) for i, (_, *rest) in enumerate(PATTERNS))))
+             .withColumn("candidates", _candidates(text, F.col("base"))))
     limits = _ordinary_bins(found, rate).agg(F.map_from_entries(F.collect_list(F.struct("length_class", "bin"))).alias("limits"))
-    spans = (found.withColumn("limits", limits.scalar())
-             .withColumn("base", F.concat(*(pattern_spans(text, i, *rest) for i, (_, *rest) in enumerate(PATTERNS)))))
+    spans = found.withColumn("limits", limits.scalar())
     random = F.transform(
-        F.filter("candidates", lambda c: (c["bin"] > F.coalesce(F.element_at("limits", c["length_class"]), F.lit(-1)))
-                 & ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))),
+        F.filter("candidates", lambda c: c["bin"] > F.coalesce(F.element_at("limits", c["length_class"]), F.lit(NO_BIN))),
         lambda c: F.struct(c["start"].alias("start"), c["kind"].alias("kind"), c["end"].alias("end")))
     return spans.select(*texts.columns, F.array_sort(F.concat("base", random)).alias("spans"))
 
