@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimwright.llm import decontaminate, language_model, neighbours, packing, quality, secret_scan, simhash, token_files, toxicity
+from claimwright.llm import decontaminate, filter_audit, language_model, neighbours, packing, quality, secret_scan, shuffled_shards, simhash, token_files, toxicity
 from claimwright.llm.common import read
 from claimwright.session import shared_dir
 
@@ -71,3 +71,16 @@ def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["kind"] < len(secret_scan.PATTERNS))
     counts = [F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("bigint").alias(f"n_{name}") for i, (name, *_) in enumerate(secret_scan.PATTERNS)]
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def document_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all documents in a random order into 40 shards and tell from the files where each one lies."""
+    path = shared_dir(spark, "shards")
+    shuffled_shards.write_shards(read(spark, tables, "documents"), path, shards=40)
+    return shuffled_shards.read_shards(spark, path).select(
+        "doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What each of five text filters removes, by language, at every place in every order of them."""
+    return filter_audit.audit_filters(read(spark, tables, "documents"), read(spark, tables, "labels"))
