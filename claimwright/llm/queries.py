@@ -68,8 +68,11 @@ def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", kinds[s["kind"]], s["start"], s["end"])), ",")
 
+    def of_kind(kind: int):
+        return F.filter("spans", lambda s: s["kind"] == kind)
+
     base = F.filter("spans", lambda s: s["kind"] < len(secret_scan.PATTERNS))
-    counts = [F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("bigint").alias(f"n_{name}") for i, (name, *_) in enumerate(secret_scan.PATTERNS)]
+    counts = [F.size(of_kind(i)).cast("bigint").alias(f"n_{name}") for i, (name, *_) in enumerate(secret_scan.PATTERNS)]
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 

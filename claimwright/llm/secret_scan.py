@@ -5,7 +5,8 @@ hexadecimal strings.  A battery of randomness tests adds strings that no
 pattern names: each candidate's encoding is inferred from its characters, and
 a chi-squared test of a uniform alphabet, a runs test and a lag-one serial
 correlation ask whether it could be a random key.  Ordinary strings fail at
-least one test.  Longer strings can be told apart better, so p-values are
+least one test, or the letter pairs of the corpus's own words explain them, as they
+do paths and joined words, which are too short for the tests alone.  Longer strings can be told apart better, so p-values are
 ranked within length classes over the whole corpus and the false-discovery
 procedure sets, for each class, the value below which a string counts as
 ordinary; among the strings set aside, only a small share would be real keys.
@@ -28,12 +29,14 @@ PATTERNS = (
 )
 RANDOM = "random"
 KINDS = [p[0] for p in PATTERNS] + [RANDOM]
-# strings long enough to test that hold both a letter and a digit
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}"
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"  # strings long enough to test
+LEAST_BARE = 16  # letters and digits that a candidate needs
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LENGTH_CLASSES = (24, 32, 48, 64)
 BINS_PER_E, LEAST_LOG = 20, -600.0  # p-values are counted by their natural logarithm, down to e^-600
 NO_BIN = -1_000_000
+SYMBOLS = "0" + LOWER  # of words: any digit, and letters in either case
+UNSEEN = 0.001  # a pair that no word holds counts as this part of what chance gives it
 SPAN = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -71,9 +74,10 @@ def _log_normal_tail(z: Column) -> Column:
 def log_random_p_value(token: Column) -> Column:
     """Natural log of the smallest p-value of the three tests, corrected for their number; null if the encoding has no test.
 
-    The alphabet is hexadecimal, one letter case with digits, or both cases with digits."""
+    The alphabet is hexadecimal, or one letter case or both, with digits if the string has any."""
     bare = F.regexp_replace(token, "[^A-Za-z0-9]", "")
     alphabet = (F.when(bare.rlike("^[0-9a-f]+$"), DIGITS + LOWER[:6]).when(bare.rlike("^[0-9A-F]+$"), DIGITS + UPPER[:6])
+                .when(bare.rlike("^[a-z]+$"), LOWER).when(bare.rlike("^[A-Z]+$"), UPPER).when(bare.rlike("^[A-Za-z]+$"), UPPER + LOWER)
                 .when(bare.rlike("^[0-9a-z]+$"), DIGITS + LOWER).when(bare.rlike("^[0-9A-Z]+$"), DIGITS + UPPER)
                 .otherwise(DIGITS + UPPER + LOWER))
     n, k = F.char_length(bare).cast("double"), F.char_length(alphabet).cast("double")
@@ -106,13 +110,50 @@ def _length_class(length: Column) -> Column:
     return out
 
 
-def _candidates(text: Column, base: Column) -> Column:
-    """Spans of the strings to test that no pattern covers, with p-value bin (the higher, the more random) and length class."""
+def _word_symbols(text: Column) -> Column:
+    return F.translate(F.lower(text), DIGITS, "0" * 10)
+
+
+def pair_scores(texts: DataFrame) -> DataFrame:
+    """One row with ``scores``: for every pair of symbols, the natural log of how much likelier the second follows the first in words than by chance.
+
+    Words are runs of fewer than 20 ASCII letters and digits in all texts; a first symbol that none holds scores zero."""
+    words = (texts.select(F.explode(F.split(_word_symbols(F.col("text")), "[^0a-z]+")).alias("word"))
+             .where(F.length("word").between(2, 19)).groupBy("word").agg(F.count("*").alias("n")))
+    pairs = (words.select("n", F.explode(F.transform(F.sequence(F.lit(1), F.length("word") - 1), lambda i: F.substring(F.col("word"), i, F.lit(2)))).alias("pair"))
+             .groupBy("pair").agg(F.sum("n").alias("n")))
+    after = pairs.withColumn("all", F.sum("n").over(Window.partitionBy(F.substring("pair", 1, 1))))
+    first, second = (F.instr(F.lit(SYMBOLS), F.substring("pair", i, 1)) for i in (1, 2))
+    by_chance = F.when(second == 1, 10 / 36).otherwise(1 / 36)
+    seen = after.select(((first - 1) * len(SYMBOLS) + second - 1).alias("place"), F.greatest(F.col("n") / F.col("all") / by_chance, F.lit(UNSEEN)).alias("ratio"), first.alias("first"))
+    by_place = seen.agg(F.map_from_entries(F.collect_list(F.struct("place", "ratio"))).alias("ratios"), F.collect_set("first").alias("known"))
+    places = F.sequence(F.lit(0), F.lit(len(SYMBOLS) ** 2 - 1))
+    return by_place.select(F.transform(places, lambda i: F.when(
+        F.array_contains("known", (i / len(SYMBOLS)).cast("int") + 1), F.log(F.coalesce(F.element_at("ratios", i), F.lit(UNSEEN)))).otherwise(0.0)).alias("scores"))
+
+
+def _like_words(token: Column, scores: Column) -> Column:
+    """Whether letter pairs of words explain a string better than chance; pairs parted by other characters don't count."""
+    places = F.transform(F.split(_word_symbols(token), ""), lambda c: F.instr(F.lit(SYMBOLS), c) - 1)
+
+    def total(x: Column) -> Column:
+        own = F.zip_with(x, F.slice(x, 2, F.size(x)), lambda a, b: F.when((a >= 0) & (b >= 0), F.get(scores, a * len(SYMBOLS) + b)).otherwise(0.0))
+        return F.aggregate(own, F.lit(0.0), lambda acc, v: acc + F.coalesce(v, F.lit(0.0)))
+
+    return F.transform(F.array(places), total)[0] > 0
+
+
+def _candidates(text: Column, base: Column, scores: Column) -> Column:
+    """Spans of the strings to test that no pattern covers and that don't look like words, with p-value bin (the higher, the more random) and length class."""
+    def token(s: Column) -> Column:
+        return F.substring(text, s["start"] + 1, s["end"] - s["start"])
+
     spans = F.filter(pattern_spans(text, len(PATTERNS), CANDIDATE, 0, 0),
-                     lambda c: ~F.exists(base, lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
+                     lambda c: ~F.exists(base, lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))
+                     & (F.char_length(F.regexp_replace(token(c), "[^A-Za-z0-9]", "")) >= LEAST_BARE) & ~_like_words(token(c), scores))
     return F.transform(spans, lambda s: F.struct(
         s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"), _length_class(s["end"] - s["start"]).alias("length_class"),
-        F.ceil(BINS_PER_E * F.greatest(F.lit(LEAST_LOG), log_random_p_value(F.substring(text, s["start"] + 1, s["end"] - s["start"])))).cast("int").alias("bin")))
+        F.ceil(BINS_PER_E * F.greatest(F.lit(LEAST_LOG), log_random_p_value(token(s)))).cast("int").alias("bin")))
 
 
 def _ordinary_bins(found: DataFrame, rate: float) -> DataFrame:
@@ -129,7 +170,7 @@ def _with_spans(texts: DataFrame, rate: float) -> DataFrame:
     """Adds ``spans`` to rows whose ``text`` is never null."""
     text = F.col("text")
     found = (texts.withColumn("base", F.concat(*(pattern_spans(text, i, *rest) for i, (_, *rest) in enumerate(PATTERNS))))
-             .withColumn("candidates", _candidates(text, F.col("base"))))
+             .withColumn("scores", pair_scores(texts).scalar()).withColumn("candidates", _candidates(text, F.col("base"), F.col("scores"))))
     limits = _ordinary_bins(found, rate).agg(F.map_from_entries(F.collect_list(F.struct("length_class", "bin"))).alias("limits"))
     spans = found.withColumn("limits", limits.scalar())
     random = F.transform(
@@ -151,7 +192,7 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]", rate: float = 0.05) ->
     """``docs`` with each secret in ``text`` replaced by the mask; secrets that overlap get one.
 
     ``n_chars``, where there is such a column, becomes the new length; other
-    rows and columns stay as they are."""
+    rows and columns stay as they are, and a null text stays null."""
     found = _with_spans(docs.select(F.struct(*docs.columns).alias("row"), F.coalesce("text", F.lit("")).alias("text")), rate)
     text = F.col("text")
 
