@@ -7,12 +7,15 @@ Named queries take ``(spark, tables_dir)``; jobs (``run_*``) also take
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from claimwright.functions.text import file_date
 from claimwright.operators import alerts as A
-from claimwright.plans.common import BUSINESS_DATE, Tables, out_path, write_version
+from claimwright.plans.common import BUSINESS_DATE, Tables, out_path, table_exists, write_version
 from claimwright.session import shared_dir
 from claimwright.sources import inbox
 from claimwright.sources.sinks import restore, snapshot, write_report_csv
@@ -25,6 +28,7 @@ OWNER_CHANGES = [
     ("277-A7:0", "Intake West", "Recovery Desk", "A7:97 - patient eligibility not found", "277-A7:97"),
 ]
 RELOAD_DAY = dt.date(2022, 1, 20)
+CATCH_UP_COUNTS = ("inserted", "rebilled", "listed", "open_alerts")
 # Layout of the alerts table after the schema change, new columns last
 EVOLVED_ALERT_COLUMNS = [
     ("pm_sk", "bigint"), ("src_sk", "bigint"), ("cust_id", "int"), ("pat_acct", "string"),
@@ -199,3 +203,63 @@ def run_alert_resolution(spark: SparkSession, input_dir: str, output_dir: str, a
     counts = written.agg(F.count_if("__rebilled").alias("rebilled"), F.count_if("__listed").alias("listed")).first()
     write_version(written.select(*ALERT_COLUMNS), table_path(output_dir, "alerts"))
     return {"closed_rebilled": counts["rebilled"], "closed_listed": counts["listed"]}
+
+
+# --------------------------------------------------------------- catch-up
+
+def catch_up_day(alerts: DataFrame, feed: DataFrame, listed: DataFrame, billing: DataFrame, day: dt.date) -> DataFrame:
+    """The alerts table after one day's intake, rebilled and listed closings, as that day would have seen them.
+
+    ``feed`` holds parsed feed rows with their ``feed_date``, ``listed`` the claims of resolved lists by ``day``.
+    Only bills recorded until the day's end count.  The columns ``__inserted``, ``__rebilled`` and
+    ``__listed`` mark the rows that each step changed."""
+    known = billing.where(F.col("created_at") < F.lit(day + dt.timedelta(days=1)).cast("timestamp_ntz"))
+    inserted = A.new_feed_alerts(alerts, feed.where(F.col("feed_date") == F.lit(day)), known, day).withColumn("__inserted", F.lit(True))
+    table = alerts.select(*ALERT_COLUMNS, F.lit(False).alias("__inserted")).unionByName(inserted)
+    return A.close_listed(A.close_rebilled(table, known, flag="__rebilled"), listed.where(F.col("day") == F.lit(day)), closed_at=day, flag="__listed")
+
+
+def _catch_up_inputs(t: Tables, output_dir: str, days: Sequence[dt.date]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What all days read, prepared once: feed rows, listed claims, and the bills of claims that have or get an alert."""
+    folder = out_path(output_dir, f"inputs-{uuid.uuid4().hex[:8]}")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        return t.spark.read.parquet(write_version(df, out_path(folder, name), mode="error"))
+
+    lines = t.inbox_lines.where(file_date("file_name").isin(list(days)))
+    feed = stored(inbox.parse_alert_feed(lines), "feed")
+    listed = stored(inbox.read_resolved_ids(lines, by_day=True), "listed")
+    claims = t.alerts.select("pm_sk").union(feed.select("pm_sk")).distinct()
+    bills = t.billing.select("pm_sk", *A.BILL_FIELDS, "created_at", "bill_sent_at", "src_sk").join(claims, "pm_sk", "left_semi")
+    return feed, listed, stored(bills, "bills")
+
+
+def run_alert_catch_up(spark: SparkSession, input_dir: str, output_dir: str, days: Sequence[dt.date]) -> DataFrame:
+    """Run the alert cycle for several days in order, each on the version that the day before wrote.
+
+    Every day's whole alerts table goes to a folder of its own.  ``finished_days`` records the folder
+    and the day's counts once it is complete, and a later run goes on with the first day
+    that isn't recorded; what a stopped run left of that day is never read.  The counts are
+    observed while the table is written.  Returns ``day, inserted, rebilled, listed, open_alerts`` for these days."""
+    t = Tables(spark, input_dir)
+    record = out_path(output_dir, "finished_days")
+    finished = {r.day: r.version for r in spark.read.parquet(record).select("day", "version").collect()} if table_exists(spark, record) else {}
+    alerts, missing = t.alerts, sorted(set(days) - set(finished))
+    inputs = _catch_up_inputs(t, output_dir, missing) if missing else ()
+    for day in sorted(days):
+        if day not in finished:
+            seen, version = Observation(), f"{day}-{uuid.uuid4().hex[:8]}"
+            counts = [F.count_if(c).alias(c.strip("_")) for c in ("__inserted", "__rebilled", "__listed")]
+            after = catch_up_day(alerts, *inputs, day).observe(seen, *counts, F.count_if(~F.col("processed")).alias("open_alerts"))
+            after.select(*ALERT_COLUMNS).write.parquet(out_path(output_dir, f"alerts/{version}"))
+            row = spark.createDataFrame([(day, version, *(seen.get[c] for c in CATCH_UP_COUNTS))], f"day date, version string, {', '.join(f'{c} bigint' for c in CATCH_UP_COUNTS)}")
+            row.coalesce(1).write.mode("append").parquet(record)
+            finished[day] = version
+        alerts = conform(spark.read.parquet(out_path(output_dir, f"alerts/{finished[day]}")), SCHEMAS["alerts"])
+    return spark.read.parquet(record).where(F.col("day").isin(list(days))).select("day", *CATCH_UP_COUNTS)
+
+
+def alert_catch_up(spark: SparkSession, base: str) -> DataFrame:
+    """The ten days up to the business date, caught up in a fresh folder."""
+    days = [BUSINESS_DATE - dt.timedelta(days=n) for n in range(10)]
+    return run_alert_catch_up(spark, base, shared_dir(spark, "alert-catch-up"), days)

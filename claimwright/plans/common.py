@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from claimwright.sources.tables import read_table
@@ -41,3 +42,17 @@ def write_version(df: DataFrame, path: str, mode: str = "overwrite", partition_b
 
 def out_path(output_dir: str, name: str) -> str:
     return os.path.join(output_dir, name)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table has been written at ``path``.
+
+    Only a missing or empty folder counts as none.  Any other error is raised, so that a
+    job never mistakes a file system that fails for a moment for a first run."""
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise

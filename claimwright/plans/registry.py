@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from claimwright.plans import alert_jobs, claim_jobs, export_jobs, pending_jobs, prep_jobs, routing_jobs, stream_jobs
+from claimwright.plans import alert_jobs, claim_jobs, export_jobs, pending_jobs, prep_jobs, review_jobs, routing_jobs, stream_jobs
 
 NAMED_QUERIES = {
     "parse_alert_feed": alert_jobs.parse_alert_feed,
@@ -77,5 +77,10 @@ NAMED_QUERIES = {
     "claim_lines_stream": stream_jobs.claim_lines_stream,
     "alert_feed_stream": stream_jobs.alert_feed_stream,
     "rebilled_alerts_stream": stream_jobs.rebilled_alerts_stream,
+    "alert_catch_up": alert_jobs.alert_catch_up,
+    "delivery_outcomes": review_jobs.delivery_outcomes,
+    "payload_profile": review_jobs.payload_profile,
+    "similar_carriers": review_jobs.similar_carriers,
+    "suggest_addresses": review_jobs.suggest_addresses,
     "daily_claim_prep": prep_jobs.daily_claim_prep,
 }

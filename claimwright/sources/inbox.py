@@ -160,11 +160,12 @@ def parse_address_corrections(lines: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------- resolved
 
-def read_resolved_ids(lines: DataFrame) -> DataFrame:
+def read_resolved_ids(lines: DataFrame, by_day: bool = False) -> DataFrame:
     """Distinct claim ids from ``resolved_*`` lists: leading digits followed by a
-    non-word character or the end of the line."""
+    non-word character or the end of the line.  With ``by_day``, per ``day`` of the file name."""
     lst = files_of(lines, "resolved_").filter(F.col("line").rlike(RESOLVED_ID))
-    return lst.select(F.regexp_extract("line", RESOLVED_ID, 1).try_cast("bigint").alias("pm_sk")).filter(
+    day = [file_date("file_name").alias("day")] if by_day else []
+    return lst.select(F.regexp_extract("line", RESOLVED_ID, 1).try_cast("bigint").alias("pm_sk"), *day).filter(
         F.col("pm_sk").isNotNull()).distinct()
 
 

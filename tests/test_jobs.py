@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimwright.plans import alert_jobs, claim_jobs, export_jobs, pending_jobs, prep_jobs, routing_jobs
-from claimwright.plans.common import Tables
+from claimwright.plans.common import Tables, table_exists
 from claimwright.sources.tables import SCHEMAS, conform
 
 AS_OF = dt.date(2022, 1, 21)
@@ -157,3 +157,34 @@ def test_zip_changes_are_logged(spark, sf001):
     from claimwright.operators.cleaning import zip4_matches
     want = zip4_matches(cleaned.withColumn("content", F.col("__parsed")), t.address_ref, "pm_sk").select("pm_sk", "prefix", "new_zip").distinct().count()
     assert spark.read.parquet(f"{out}/change_log").filter("source = 'zip4'").count() == want > 0
+
+
+def test_alert_catch_up_goes_on_after_a_stop(spark, sf001):
+    days = [dt.date(2022, 1, d) for d in (19, 20, 21)]
+    whole, stopped = fresh_dir(), fresh_dir()
+    want = sorted(alert_jobs.run_alert_catch_up(spark, sf001, whole, days).collect())
+    assert [r.day for r in want] == days and sum(r.inserted for r in want) > 0
+    alert_jobs.run_alert_catch_up(spark, sf001, stopped, days[:1])
+    # a table that was written before the stop but never recorded
+    Tables(spark, sf001).alerts.limit(3).write.parquet(f"{stopped}/alerts/2022-01-20-unrecorded")
+    first = sorted(os.listdir(f"{stopped}/alerts"))
+    assert sorted(alert_jobs.run_alert_catch_up(spark, sf001, stopped, days).collect()) == want
+    assert set(first) < set(os.listdir(f"{stopped}/alerts"))
+
+    def last_version(out):
+        name = spark.read.parquet(f"{out}/finished_days").where(F.col("day") == F.lit(days[-1])).first().version
+        return sorted(map(repr, spark.read.parquet(f"{out}/alerts/{name}").collect()))
+
+    assert last_version(stopped) == last_version(whole)
+    before = sorted(os.listdir(f"{stopped}/alerts"))
+    assert sorted(alert_jobs.run_alert_catch_up(spark, sf001, stopped, days).collect()) == want
+    assert sorted(os.listdir(f"{stopped}/alerts")) == before
+
+
+def test_only_a_missing_table_counts_as_none(spark, sf001):
+    out = fresh_dir()
+    assert table_exists(spark, f"{sf001}/alerts.parquet") and not table_exists(spark, f"{out}/none")
+    with open(f"{out}/broken.parquet", "w") as f:
+        f.write("not a table")
+    with pytest.raises(Exception):
+        table_exists(spark, f"{out}/broken.parquet")
