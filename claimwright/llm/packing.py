@@ -16,6 +16,7 @@ whole corpus.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ from claimwright.llm.subwords import encoder, tokenizer_json
 PIECE_COLUMNS = ("doc_id bigint, start bigint, length bigint, doc_tokens bigint, "
                  "sequence_id bigint, offset bigint, token_ids binary")
 K1, B = 1.2, 0.75
+SEEDS = 64  # scored together
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str | None = None, end_id: int = 1) -> DataFrame:
@@ -69,8 +71,8 @@ def document_frequencies(tokens: DataFrame) -> np.ndarray:
 class Bm25Shard:
     """An inverted index over the documents of one shard, searched by all terms of a document.
 
-    Terms that at least an eighth of the documents hold have a weight for every
-    document, which is faster to add up than a list and takes a bounded multiple of its room."""
+    Terms that at least a sixteenth of the documents hold have a weight for every
+    document instead of a list, so that one matrix product adds them up for many seeds."""
 
     def __init__(self, docs: list[np.ndarray], idf: np.ndarray):
         counts = [np.unique(x, return_counts=True) for x in docs]
@@ -81,26 +83,39 @@ class Bm25Shard:
         weight = idf[terms] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * sizes[owners] / sizes.mean()))
         self.queries = [t for t, _ in counts]
         by_term = np.argsort(terms, kind="stable")
-        self.owners, self.weight = owners[by_term], weight[by_term]
-        self.first = np.searchsorted(terms[by_term], np.arange(len(idf) + 1))
+        terms, self.owners, self.weight = terms[by_term], owners[by_term], weight[by_term]
+        self.first = np.searchsorted(terms, np.arange(len(idf) + 1))
         self.n = len(docs)
-        self.common = {}
-        for term in np.flatnonzero(8 * np.diff(self.first) >= self.n).tolist():
-            own = slice(self.first[term], self.first[term + 1])
-            self.common[term] = np.zeros(self.n, dtype=np.float32)
-            self.common[term][self.owners[own]] = self.weight[own]
-
-    def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
-        """Unused documents that share a term with the seed, best score first, ties by position."""
-        scores = np.zeros(self.n, dtype=np.float32)
-        for term in self.queries[seed].tolist():
-            if term in self.common:
-                scores += self.common[term]
-                continue
-            own = slice(self.first[term], self.first[term + 1])
-            scores[self.owners[own]] += self.weight[own]
-        found = np.flatnonzero((scores > 0) & unused)
-        return found[np.argsort(-scores[found], kind="stable")]
+        common = np.flatnonzero(16 * np.diff(self.first) >= self.n)
+        self.column = np.full(len(idf), -1)
+        self.column[common] = np.arange(len(common))
+        self.common = np.zeros((len(common), self.n), dtype=np.float32)
+        dense = self.column[terms] >= 0
+        self.common[self.column[terms[dense]], self.owners[dense]] = self.weight[dense]
+
+    def scores(self, seeds: np.ndarray) -> np.ndarray:
+        """The BM25 score of every document for all terms of each seed, one row for each."""
+        terms = np.concatenate([self.queries[s] for s in seeds])
+        rows = np.repeat(np.arange(len(seeds)), [len(self.queries[s]) for s in seeds])
+        column = self.column[terms]
+        dense = column >= 0
+        asked = np.zeros((len(seeds), len(self.common)), dtype=np.float32)
+        asked[rows[dense], column[dense]] = 1
+        terms, rows = terms[~dense], rows[~dense]
+        first, size = self.first[terms], self.first[terms + 1] - self.first[terms]
+        listed = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+        rest = np.bincount(np.repeat(rows * self.n, size) + self.owners[listed], self.weight[listed], minlength=len(seeds) * self.n)
+        return asked @ self.common + rest.reshape(len(seeds), self.n).astype(np.float32)
+
+
+def best_first(scores: np.ndarray, unused: np.ndarray, at_once: int = 64) -> Iterator[int]:
+    """Unused documents that share a term with the seed, best score first, ties by position.
+
+    A window seldom needs more than the first few, so the others are only sorted when it does."""
+    scores = np.where(unused, scores, 0)
+    least = np.partition(scores, -at_once)[-at_once] if len(scores) > at_once else 0
+    for found in (np.flatnonzero((scores > 0) & (scores >= least)), np.flatnonzero((scores > 0) & (scores < least))):
+        yield from found[np.argsort(-scores[found], kind="stable")].tolist()
 
 
 def pack_shard(docs: list[np.ndarray], idf: np.ndarray, window: int) -> list[list[tuple[int, int, int]]]:
@@ -111,27 +126,27 @@ def pack_shard(docs: list[np.ndarray], idf: np.ndarray, window: int) -> list[lis
     unused = start < sizes
     index = Bm25Shard(docs, idf)
     last: list[tuple[int, int, int]] = []
-    for seed in np.argsort(start - sizes, kind="stable"):
+    order, scores = np.argsort(start - sizes, kind="stable"), {}
+
+    def others() -> Iterator[int]:  # any document will do when no neighbour is left
+        yield from np.flatnonzero(unused).tolist()
+
+    for place, seed in enumerate(order.tolist()):
         if not unused[seed]:
             continue
-        pieces, space = [(int(seed), int(start[seed]), int(sizes[seed] - start[seed]))], window - int(sizes[seed] - start[seed])
+        if seed not in scores:  # score the next seeds together
+            ahead = order[place:][unused[order[place:]]][:SEEDS]
+            scores = dict(zip(ahead.tolist(), index.scores(ahead)))
+        pieces, space = [(seed, int(start[seed]), int(sizes[seed] - start[seed]))], window - int(sizes[seed] - start[seed])
         unused[seed] = False
-        similar = index.neighbours(int(seed), unused) if space else ()
-        rest = None
-        at = 0
-        while space:
-            if at == len(similar):  # no neighbour is left: go on with any unused document
-                if rest is not None:
-                    break
-                similar = rest = np.flatnonzero(unused)
-                at = 0
-                continue
-            d, at = int(similar[at]), at + 1
+        for d in chain(best_first(scores[seed], unused), others()) if space else ():
             took = min(space, int(sizes[d] - start[d]))
             pieces.append((d, int(start[d]), took))
             start[d] += took
             space -= took
             unused[d] = start[d] < sizes[d]
+            if not space:
+                break
         if space:
             last = pieces
         else:

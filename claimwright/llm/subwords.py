@@ -56,7 +56,7 @@ class SubwordEncoder:
     also ignores case and parts words from punctuation, Latin-1 texts are lowered
     as a whole and a new word goes to the tokenizer's model directly."""
 
-    def __init__(self, content: str, cached_chunks: int = 300_000):
+    def __init__(self, content: str, cached_chunks: int = 800_000):
         self.tokenizer = Tokenizer.from_str(content)
         self.model, self.letters = self.tokenizer.model, byte_letters()
         self.chunk_ids = RecentValues(self._chunk, cached_chunks)

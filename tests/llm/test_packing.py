@@ -2,7 +2,7 @@ from collections import defaultdict
 
 import numpy as np
 
-from claimwright.llm.packing import Bm25Shard, pack, pack_shard
+from claimwright.llm.packing import Bm25Shard, best_first, pack, pack_shard
 from claimwright.llm.subwords import encoder, tokenizer_json
 from tests.llm.made_up import documents, prose
 
@@ -33,17 +33,36 @@ def test_every_token_lies_in_one_piece_and_windows_are_full(spark):
 
 def test_neighbours_are_ranked_by_shared_rare_terms():
     docs = [np.array(x, dtype="<u4") for x in ([1, 2, 3, 4], [5, 6, 7, 8], [1, 2, 3, 9], [1, 5, 6, 9])]
-    shard = Bm25Shard(docs, np.ones(10, dtype=np.float32))
-    assert list(shard.neighbours(0, np.array([False, True, True, True]))) == [2, 3]
-    assert list(shard.neighbours(0, np.array([False, True, False, True]))) == [3]
+    scores = Bm25Shard(docs, np.ones(10, dtype=np.float32)).scores(np.array([0]))[0]
+    assert list(best_first(scores, np.array([False, True, True, True]))) == [2, 3]
+    assert list(best_first(scores, np.array([False, True, False, True]))) == [3]
+
+
+def test_scores_and_order_equal_plain_bm25():
+    rng = np.random.default_rng(4)
+    docs = [rng.zipf(1.4, size=rng.integers(3, 300)).clip(0, 999).astype("<u4") for _ in range(300)] + [np.array([998], dtype="<u4")] * 3
+    frequency = np.array([sum(t in own for own in map(set, docs)) for t in range(1_000)])
+    idf = np.log1p((len(docs) - frequency + 0.5) / (frequency + 0.5)).astype(np.float32)
+    mean = np.mean([len(d) for d in docs])
+    seeds = np.array([7, 0, 301, 150])
+    got = Bm25Shard(docs, idf).scores(seeds)
+    for row, seed in zip(got, seeds):
+        want = np.zeros(len(docs))
+        for term in set(docs[seed].tolist()):
+            tf = np.array([np.sum(d == term) for d in docs])
+            want += idf[term] * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * np.array([len(d) for d in docs]) / mean))
+        assert np.allclose(row, want, rtol=1e-4)
+        unused = rng.random(len(docs)) < 0.7
+        ranked = [d for d in np.argsort(-row, kind="stable").tolist() if unused[d] and row[d] > 0]
+        assert list(best_first(row, unused, at_once=10)) == ranked
 
 
 def test_all_terms_of_a_seed_count():
     # the first document shares 45 terms with the third, and its 15 most frequent ones with the second
     docs = [np.array(x, dtype="<u4") for x in ([*range(15)] * 2 + [*range(15, 60)], [*range(15)] + [*range(100, 145)], [*range(15, 60)] + [*range(200, 215)])]
     docs += [np.arange(300 + 60 * i, 360 + 60 * i, dtype="<u4") for i in range(20)]
-    shard = Bm25Shard(docs, np.ones(2_000, dtype=np.float32))
-    assert list(shard.neighbours(0, np.ones(len(docs), dtype=bool))) == [0, 2, 1]
+    scores = Bm25Shard(docs, np.ones(2_000, dtype=np.float32)).scores(np.array([0]))[0]
+    assert list(best_first(scores, np.ones(len(docs), dtype=bool))) == [0, 2, 1]
 
 
 def test_a_seed_is_packed_with_its_neighbour():
