@@ -86,10 +86,11 @@ class AttentionModel:
         weights /= (weights.reshape(-1, x.shape[1]) @ np.ones(x.shape[1], scores.dtype)).reshape(*x.shape, 1)
         return h, q, k, v, weights, weights @ v
 
-    def log_probabilities(self, rows: np.ndarray, wanted: np.ndarray | None = None) -> np.ndarray:
+    def log_probabilities(self, rows: np.ndarray, wanted: np.ndarray | None = None, marked: np.ndarray | None = None) -> np.ndarray | tuple[np.ndarray, np.ndarray]:
         """Natural log probability of each row's next subwords given those before, in one batch.
 
-        With ``wanted``, one flat array of those where it is true; the others are only context."""
+        With ``wanted``, one flat array of those where it is true; the others are only context.
+        With ``marked``, a number for each class, also the chance that a marked class follows there."""
         x, y = rows[:, :-1], rows[:, 1:]
         h, *_, seen = self._hidden(x)
         own = np.ones(y.shape, dtype=bool) if wanted is None else wanted
@@ -99,13 +100,15 @@ class AttentionModel:
         if logits.size and max(logits.max(), -logits.min()) > 80:  # keeps the sum of exponentials finite
             logits -= logits.max(axis=1, keepdims=True)
         right = logits[np.arange(len(logits)), self._classes(following)]
-        out = right - np.log(np.exp(logits, out=logits) @ np.ones(logits.shape[1], logits.dtype))
+        sums = np.exp(logits, out=logits) @ np.column_stack([np.ones(logits.shape[1]), np.zeros(logits.shape[1]) if marked is None else marked]).astype(logits.dtype)
+        out = right - np.log(sums[:, 0])
         for at, _, place, weights in self._grouped(following, context):
             out[at] += weights[np.arange(len(at)), place] - np.log(np.exp(weights).sum(axis=1))
-        return out.reshape(y.shape) if wanted is None else out
+        out = out.reshape(y.shape) if wanted is None else out
+        return out if marked is None else (out, sums[:, 1] / sums[:, 0])
 
-    def slopes(self, rows: np.ndarray, counts: np.ndarray) -> Parameters:
-        """Slopes of the mean loss over the targets that count."""
+    def slopes(self, rows: np.ndarray, counts: np.ndarray) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+        """By name, the rows of weights that these windows use and the slopes there of the mean loss over the targets that count."""
         p, x, y = self.p, rows[:, :-1].astype(np.int64), rows[:, 1:].astype(np.int64)
         h, q, k, v, weights, seen = self._hidden(x)
         width, both = h.shape[2], np.concatenate([p["out"], p["mix"]])
@@ -122,11 +125,10 @@ class AttentionModel:
         error = error_of(logits - logits.max(axis=1, keepdims=True), self._classes(following))
         d_both, d_context = context.T @ error, error @ both.T
         g = {"out": d_both[:width], "mix": d_both[width:]}
-        if len(self.within):
-            g["member"] = np.zeros_like(p["member"])
+        members = []
         for at, own, place, logits in self._grouped(following, context):
             error = error_of(logits, place)
-            g["member"][own] = error.T @ context[at]
+            members.append((np.arange(own.start, own.stop), error.T @ context[at]))
             d_context[at] += error @ p["member"][own]
         flat = lambda a: a.reshape(-1, a.shape[-1])
         d_h, d_seen = np.zeros_like(h), np.zeros_like(h)
@@ -137,11 +139,15 @@ class AttentionModel:
         for name, own in d.items():
             g[name] = flat(h).T @ flat(own)
             d_h += own @ p[name].T
-        g["embed"] = np.zeros_like(p["embed"])
-        np.add.at(g["embed"], x.ravel(), flat(d_h))
         g["place"] = np.zeros_like(p["place"])
         g["place"][:x.shape[1]] = d_h.sum(axis=0)
-        return g
+        out = {name: (np.arange(len(own)), own) for name, own in g.items()}
+        order = np.argsort(x.ravel(), kind="stable")
+        used, first = np.unique(x.ravel()[order], return_index=True)
+        out["embed"] = used, np.add.reduceat(flat(d_h)[order], first)
+        if members:
+            out["member"] = tuple(np.concatenate(part) for part in zip(*members))
+        return out
 
     def train(self, rows: np.ndarray, counts: np.ndarray, least_steps: int = 1, batch: int = 64, rates: tuple[float, float] = (4e-3, 0.0), seed: int = 0) -> None:
         """Adam over all windows, again and again until there were enough steps; the step size goes from the first rate to the last."""
@@ -153,8 +159,9 @@ class AttentionModel:
         for t in range(steps):
             own = order[t * batch:(t + 1) * batch]
             rate = rates[0] + (rates[1] - rates[0]) * t / steps
-            for k, g in self.slopes(rows[own], counts[own]).items():
-                mean[k] += 0.1 * (g - mean[k])
-                square[k] += 0.01 * (g * g - square[k])
-                now = rate * (mean[k] / (1 - 0.9**(t + 1))) / (np.sqrt(square[k] / (1 - 0.99**(t + 1))) + 1e-8)
-                self.p[k] = (self.p[k] - now).astype(np.float32)
+            # rows that no window of the batch uses stay as they are
+            for k, (used, g) in self.slopes(rows[own], counts[own]).items():
+                mean[k][used] += 0.1 * (g - mean[k][used])
+                square[k][used] += 0.01 * (g * g - square[k][used])
+                now = rate * (mean[k][used] / (1 - 0.9**(t + 1))) / (np.sqrt(square[k][used] / (1 - 0.99**(t + 1))) + 1e-8)
+                self.p[k][used] -= now.astype(np.float32)

@@ -38,6 +38,7 @@ HELD_COUNTS = 2_000_000  # words or pairs that a task gathers before it counts t
 ROUNDS, RATE = 4, 4e-3
 TASK_SUBWORDS = 1_000_000  # fewer give a training task too few steps
 HELD_WINDOWS = 65_536  # windows that a task gathers before it learns from them in random order
+BATCH = 64  # windows that a step learns from, where there are few
 BLOCK = 64  # rows of weights that are averaged together
 
 
@@ -138,37 +139,53 @@ class Ranks:
     Subwords that no training text holds share the last rank.  The model never
     predicts it; together they weigh as much as the subwords seen once, and
     ``unseen`` is the natural log of each one's part, ``seen`` that of the rest.
-    ``within`` has the log weights of the ranks of each group."""
+    ``within`` has the log weights of the ranks of each group.  A group holds either
+    subwords that begin a word or others, and ``opening`` tells which classes begin one."""
 
     of: np.ndarray
     within: np.ndarray
     classes: int
     seen: float
     unseen: float
+    opening: np.ndarray
 
     @classmethod
-    def fit(cls, counts: np.ndarray, single: int) -> Ranks:
+    def fit(cls, counts: np.ndarray, single: int, openers: np.ndarray) -> Ranks:
         """``counts`` by id; the last one is the text's end.  The first ``single`` ranks are in no group."""
         end = len(counts) - 1
         ranked = np.argsort(-counts[:end], kind="stable")
         ranked = np.concatenate([[end], ranked[counts[ranked] > 0]])
-        of = np.full(end + 1, len(ranked), dtype=np.uint32)
-        of[ranked] = np.arange(len(ranked))
-        single = min(single, len(ranked))
-        groups = (len(ranked) - single) // GROUP + 1  # with a place for the last rank
+        alone, others = ranked[:single], ranked[single:]
+        begin, go_on = others[openers[others]], others[~openers[others]]
+        opening_groups = -(-len(begin) // GROUP)
+        rest = len(alone) + opening_groups * GROUP
+        of = np.full(end + 1, rest + len(go_on), dtype=np.uint32)  # the last rank, for subwords without one
+        for first, own in ((0, alone), (len(alone), begin), (rest, go_on)):
+            of[own] = np.arange(first, first + len(own))
+        groups = opening_groups + len(go_on) // GROUP + 1
         weights = np.zeros(groups * GROUP)
-        weights[:len(ranked) - single] = counts[ranked[single:]]
+        weights[of[others] - len(alone)] = counts[others]
         weights = weights.reshape(groups, GROUP)
         within = np.where(weights > 0, np.log(np.maximum(weights, 1) / np.maximum(1, weights.sum(axis=1, keepdims=True))), NEVER)
         missing = len(counts) - len(ranked)
         share = min(0.5, max(0.5, (counts == 1).sum()) / max(1, counts.sum())) if missing else 0.0
-        return cls(of, within, single + groups, float(np.log1p(-share)), float(np.log(share / missing)) if missing else 0.0)
+        opening = np.concatenate([openers[alone], np.arange(groups) < opening_groups])
+        return cls(of, within, len(alone) + groups, float(np.log1p(-share)), float(np.log(share / missing)) if missing else 0.0, opening)
 
     def sequence(self, ids: np.ndarray) -> np.ndarray:
         """Ranks of a text between two ends."""
         return np.concatenate([self.of[-1:], self.of[ids]])
 
 
+def word_chances(logs: np.ndarray, opens: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The model's probability of each word of a text, given that a word begins there.
+
+    That is the chance of its subwords and of another word after them, divided by that
+    of any word.  So the words that can stand in one place share a probability of one,
+    and ``the`` doesn't get what belongs to ``there``.  Nothing follows the text's end."""
+    return np.exp(np.add.reduceat(logs, starts)) * np.append(opens[starts[1:]], 1) / opens[starts]
+
+
 def _followers(encoded: DataFrame, ranks: Ranks) -> np.ndarray:
     """How often each class follows each other one over all texts."""
     size = ranks.classes
@@ -228,11 +245,11 @@ def _train(encoded: DataFrame, ranks: Ranks, model: AttentionModel, subwords: in
         rates = RATE * (1 - turn / rounds), RATE * (1 - (turn + 1) / rounds)
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, held, n, seen = AttentionModel(dict(model.p), model.after, model.within), [], 0, 0
+            own, held, n, seen = AttentionModel({k: v.copy() for k, v in model.p.items()}, model.after, model.within), [], 0, 0
 
             def take() -> None:
                 rows, counts = (np.concatenate(x) for x in zip(*held))
-                own.train(rows, counts, least_steps if tasks == 1 else 1, rates=rates)
+                own.train(rows, counts, least_steps if tasks == 1 else 1, BATCH if tasks == 1 else 4 * BATCH, rates)
 
             for batch in batches:
                 for ids in _ids(batch):
@@ -273,11 +290,13 @@ def score_texts(docs: DataFrame, tokenizer_file: str | None = None, classes: int
     n_all, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     pieces, of_piece = counts.where(f"kind = {SUBWORD}").select("key", "n").toPandas(), np.zeros(len(openers), dtype=np.int64)
     of_piece[pieces["key"].to_numpy(dtype=np.int64)] = pieces["n"].to_numpy(dtype=np.int64)
-    ranks = Ranks.fit(of_piece, classes - 1)
+    ranks = Ranks.fit(of_piece, classes - 1, openers)
     follows = _followers(training, ranks)
     alone = (follows.sum(axis=0) + 0.1) / (follows.sum() + 0.1 * ranks.classes)
     model = AttentionModel.new(np.log((follows + 5 * alone) / (follows.sum(axis=1, keepdims=True) + 5)), WINDOW, within=ranks.within)
     missing = of_piece == 0
+    # the chance that a word begins, beside what the model says: subwords without a rank begin one too
+    unseen_opens = np.exp(ranks.unseen) * (missing & openers).sum() if missing.any() else 0.0
     model.p["embed"][ranks.of[missing]] = 0  # no text teaches anything about them
     _train(training, ranks, model, int(of_piece.sum()), least_steps)
     common = words.orderBy(F.desc("n"), "key").limit(common_words).toPandas().sort_values("key")
@@ -291,10 +310,10 @@ def score_texts(docs: DataFrame, tokenizer_file: str | None = None, classes: int
             out, keys_left, shares_left = [], [np.zeros(0, dtype=np.int64)], [np.zeros(0)]
             for ids in _ids(batch):
                 windows, once = windows_of(ranks.sequence(ids), WINDOW, OVERLAP)
-                logs = np.concatenate([model.log_probabilities(windows[a:a + ROWS], once[a:a + ROWS]) for a in range(0, len(windows), ROWS)])
+                logs, opens = map(np.concatenate, zip(*(model.log_probabilities(windows[a:a + ROWS], once[a:a + ROWS], ranks.opening) for a in range(0, len(windows), ROWS))))
                 starts = np.flatnonzero(openers[ids])
                 logs = np.where(missing[ids], ranks.unseen, logs + ranks.seen)
-                share = np.exp(np.add.reduceat(logs, starts)) * (1 - known_share)
+                share = word_chances(logs, opens * np.exp(ranks.seen) + unseen_opens, starts) * (1 - known_share)
                 keys = word_keys(ids, starts)
                 at = np.searchsorted(known, keys)
                 n = np.where(known[at] == keys, known_n[at], 0)

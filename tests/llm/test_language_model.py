@@ -3,13 +3,14 @@ import os
 import random
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
 
 from claimwright.llm import language_model
-from claimwright.llm.attention import AttentionModel, windows_of
-from claimwright.llm.language_model import LM_TOKENIZER, Ranks, Subwords, score_texts
+from claimwright.llm.attention import AttentionModel, classes_of, windows_of
+from claimwright.llm.language_model import LM_TOKENIZER, Ranks, Subwords, score_texts, word_chances
 from claimwright.llm.subwords import tokenizer_json
 from tests.llm.made_up import documents, words
 
@@ -54,18 +55,44 @@ def test_every_subword_counts_as_context_and_as_target():
     assert len(set(np.round(logs[:, 0] - logs[:, 1], 4))) == 4 and len(set(np.round(logs[:, 2] - logs[:, 3], 4))) == 4
 
 
+def test_words_in_one_place_share_a_probability_of_one():
+    model, opening = small_model(2), np.array([1, 1, 0, 0, 1])  # the groups hold 3, 4 and 5, 6
+    begin, go_on, longest, chances, unfinished = (0, 1, 5, 6), (2, 3, 4), 4, 0.0, 0.0
+    for n in range(1, longest + 1):
+        for word in product(begin, *[go_on] * (n - 1)):
+            logs, opens = model.log_probabilities(np.array([[1, 2, *word, 0]]), marked=opening)
+            logs, opens = logs[0, 1:], opens[1:]
+            chances += word_chances(logs, opens, np.array([0, n]))[0]
+            if n == longest:
+                unfinished += np.exp(logs[:n].sum()) * (1 - opens[n]) / opens[0]
+    assert np.isclose(chances + unfinished, 1, atol=1e-4) and unfinished < 0.5
+
+
+def test_groups_hold_subwords_of_one_kind():
+    rng = np.random.default_rng(5)
+    counts, openers = rng.integers(0, 9, 3_000), rng.random(3_000) < 0.3
+    counts[-1], openers[-1] = 5, True
+    ranks = Ranks.fit(counts, 20, openers)
+    seen = counts > 0
+    assert len(set(ranks.of[seen])) == seen.sum() and ranks.of[-1] == 0 and len(set(ranks.of[~seen]) - set(ranks.of[seen])) == 1
+    classes = classes_of(ranks.of, *ranks.within.shape, ranks.classes)
+    assert (ranks.opening[classes[seen]] == openers[seen]).all() and len(ranks.opening) == ranks.classes
+    assert np.allclose(np.exp(ranks.within).sum(axis=1), 1, atol=1e-6)
+
+
 @pytest.mark.parametrize("groups", [0, 2])
 def test_slopes_equal_differences(groups):
     model, rng = small_model(groups), np.random.default_rng(3)
     model.p = {k: v.astype(float) for k, v in model.p.items()}
     rows, counts = rng.integers(0, 7, (5, 7)), rng.random((5, 6)) < 0.8
     loss = lambda: -(model.log_probabilities(rows) * counts).sum() / counts.sum()
-    for name, slope in model.slopes(rows, counts).items():
-        at = np.unravel_index(np.argmax(np.abs(slope)), slope.shape)
+    for name, (used, slope) in model.slopes(rows, counts).items():
+        most = np.unravel_index(np.argmax(np.abs(slope)), slope.shape)
+        at, own = (used[most[0]], most[1]), slope[most]
         model.p[name][at] += 1e-4
         high = loss()
         model.p[name][at] -= 2e-4
-        assert abs((high - loss()) / 2e-4 - slope[at]) < 1e-3 * (1 + abs(slope[at]))
+        assert abs((high - loss()) / 2e-4 - own) < 1e-3 * (1 + abs(own))
         model.p[name][at] += 1e-4
 
 
@@ -75,7 +102,7 @@ def test_every_window_of_every_text_is_learned_from(spark, monkeypatch, task_sub
     # each subword occurs in one text only, and no window holds a whole text
     texts = np.arange(800, dtype="<u4").reshape(8, 100)
     encoded = spark.createDataFrame([(i, bytearray(ids.tobytes())) for i, ids in enumerate(texts)], "row bigint, ids binary").repartition(4)
-    ranks = Ranks.fit(np.ones(801, dtype=np.int64), 801)
+    ranks = Ranks.fit(np.ones(801, dtype=np.int64), 801, np.ones(801, dtype=bool))
     model = AttentionModel.new(np.zeros((802, 802)), language_model.WINDOW, width=4, within=ranks.within)
     model.p["out"] += 0.1 * np.random.default_rng(0).normal(size=(4, 802)).astype(np.float32)  # with zeros, a first step leaves the others as they are
     before = model.p["embed"].copy()
