@@ -76,9 +76,10 @@ def enrollment_rows(rosters: DataFrame) -> DataFrame:
 
 
 def refresh_customer_names(enrollment: DataFrame, customers: DataFrame) -> DataFrame:
-    """Set ``cust_name`` on every enrollment row from the customer table."""
-    names = customers.select("cust_id", F.col("cust_name").alias("__name"))
-    return enrollment.join(names, "cust_id", "left").withColumn(
-        "cust_name", F.coalesce("__name", "cust_name")).select(*enrollment.columns)
-
+    """Set ``cust_name`` on every enrollment row as the customer table has it.
 
+    Of several entries for a customer the one with the highest ``entry_no`` counts.
+    Rows of customers without an entry keep their name."""
+    names = customers.groupBy("cust_id").agg(F.max_by(F.struct("cust_name"), "entry_no").alias("__entry"))
+    named = F.when(F.col("__entry").isNotNull(), F.col("__entry.cust_name")).otherwise(F.col("cust_name"))
+    return enrollment.join(names, "cust_id", "left").withColumn("cust_name", named).select(*enrollment.columns)

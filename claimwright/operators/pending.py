@@ -110,8 +110,8 @@ def facility_xref(wl: DataFrame) -> DataFrame:
 
 
 def learn_facility_names(xref: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Fill blank canonical names from resolved names by ``(facility_npi, incoming_name)``."""
-    r = resolved.groupBy(F.col("facility_npi").alias("__npi"), F.col("incoming").alias("__in")).agg(
+    """Fill blank canonical names from resolved names by ``(facility_npi, incoming_name)``, the name as the bill has it."""
+    r = resolved.groupBy(F.col("facility_npi").alias("__npi"), F.col("facility").alias("__in")).agg(
         F.min("new_facility").alias("__name"))
     j = xref.join(r, (xref["facility_npi"] == r["__npi"]) & (xref["incoming_name"] == r["__in"]), "left")
     name = F.when((F.col("canonical_name") == "") & F.col("__name").isNotNull(), F.col("__name")).otherwise(F.col("canonical_name"))
@@ -179,7 +179,7 @@ def facility_name_repairs(bills: DataFrame, registry: DataFrame) -> DataFrame:
     strictly more words with the incoming name; the longest stop phrase
     found in the incoming name is appended."""
     trig = bills.filter(_hold_text().contains("facility name")).select(
-        "id", P.get("content", "facility_npi").alias("facility_npi"),
+        "id", P.get("content", "facility_npi").alias("facility_npi"), P.get("content", "facility").alias("facility"),
         incoming_facility(P.get("content", "facility")).alias("incoming"),
         hold_flag(_hold_text()).alias("holding_flag"))
     cand = facility_candidates(registry)
@@ -189,7 +189,7 @@ def facility_name_repairs(bills: DataFrame, registry: DataFrame) -> DataFrame:
     base = F.when((F.col("__other") != "") & (other_score > legal_score), F.col("__other")).otherwise(F.col("__legal"))
     suffix = longest_stop_phrase(F.col("incoming"))
     new = F.trim(F.concat(base, F.lit(" "), F.coalesce(suffix, F.lit(""))))
-    return j.select("id", "facility_npi", "incoming", new.alias("new_facility"), "holding_flag")
+    return j.select("id", "facility_npi", "facility", "incoming", new.alias("new_facility"), "holding_flag")
 
 
 def repair_patches(wl: DataFrame, address_ref: DataFrame, registry: DataFrame) -> DataFrame:

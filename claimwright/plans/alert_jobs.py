@@ -124,6 +124,18 @@ def bill_history(spark: SparkSession, base: str) -> DataFrame:
     return A.bill_history(t.billing, t.pre_billing, A.open_source_ids(t.alerts))
 
 
+# ----------------------------------------------------------- next versions
+
+def run_alert_load_removal(spark: SparkSession, input_dir: str, output_dir: str, day: dt.date) -> str:
+    """Write the next alerts version without one day's load, so that the day can be ingested again."""
+    return write_version(A.delete_loaded_on(Tables(spark, input_dir).alerts, day), table_path(output_dir, "alerts"))
+
+
+def run_alert_feed_replay(spark: SparkSession, input_dir: str, output_dir: str) -> str:
+    """Write the alerts version that all stored feeds give."""
+    return write_version(alert_feed_replay(spark, input_dir), table_path(output_dir, "alerts"))
+
+
 # ----------------------------------------------------------------- intake
 
 def alert_intake_plan(alerts: DataFrame, lines: DataFrame, billing: DataFrame, pre_billing: DataFrame,

@@ -14,7 +14,7 @@ from claimwright.functions import payload as P
 from claimwright.operators import cleaning as C
 from claimwright.operators.relational import change_set
 from claimwright.sources.tables import table_path
-from claimwright.plans.common import BUSINESS_DATE, Tables, out_path
+from claimwright.plans.common import BUSINESS_DATE, Tables, out_path, write_version
 from claimwright.sources import inbox
 
 CHANGE_LOG_SCHEMA = "change_date date, pm_sk bigint, field string, value string, source string"
@@ -237,3 +237,10 @@ def run_diagnosis_fill(spark: SparkSession, input_dir: str, output_dir: str, as_
     C.unknown_diagnoses(described).write.mode("overwrite").parquet(out_path(output_dir, "unknown_diagnoses"))
     row = described.agg(F.count_if("matched").alias("m"), F.count_if(~F.col("matched")).alias("u")).first()
     return {"described": row["m"], "unknown": row["u"]}
+
+
+def run_loss_date_copy(spark: SparkSession, input_dir: str, output_dir: str) -> str:
+    """Write the next pre_billing version in which the listed claims have their first service date as loss date."""
+    claims = Tables(spark, input_dir).pre_billing
+    patches = C.loss_date_copies(claims).select("pm_sk", P.build({"vx_date_of_loss": P.get("content", "vx_date_of_loss")}).alias("patch"))
+    return write_version(C.apply_patches(claims, patches), table_path(output_dir, "pre_billing"))

@@ -79,6 +79,8 @@ NAMED_QUERIES = {
     "rebilled_alerts_stream": stream_jobs.rebilled_alerts_stream,
     "alert_catch_up": alert_jobs.alert_catch_up,
     "delivery_outcomes": review_jobs.delivery_outcomes,
+    "paid_contact_report": review_jobs.paid_contact_report,
+    "refresh_customer_names": export_jobs.refresh_customer_names,
     "payload_profile": review_jobs.payload_profile,
     "similar_carriers": review_jobs.similar_carriers,
     "suggest_addresses": review_jobs.suggest_addresses,

@@ -26,3 +26,8 @@ def similar_carriers(spark: SparkSession, base: str) -> DataFrame:
 def suggest_addresses(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return similar.suggest_addresses(t.pre_billing, t.address_ref)
+
+
+def paid_contact_report(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return outcomes.paid_contact_report(t.billing, t.payments, t.invoices, t.pre_billing)

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["pre_billing", "billing", "pending", "rejected", "accepted", "payments", "invoices", "resend_rules", "alerts", "export_ledger",
-          "inbox_lines", "carriers", "icd_codes", "address_ref", "registry"]
+          "inbox_lines", "carriers", "icd_codes", "address_ref", "registry", "lookups"]
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:

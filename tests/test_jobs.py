@@ -188,3 +188,50 @@ def test_only_a_missing_table_counts_as_none(spark, sf001):
         f.write("not a table")
     with pytest.raises(Exception):
         table_exists(spark, f"{out}/broken.parquet")
+
+
+def test_next_versions_hold_each_change_once(spark, sf001):
+    first, second = fresh_dir(), fresh_dir()
+    alerts = Tables(spark, sf001).alerts
+    day = alerts.agg(F.to_date(F.max("created_at"))).first()[0]
+    alert_jobs.run_alert_load_removal(spark, sf001, first, day)
+    left = Tables(spark, first).alerts
+    assert left.count() == alerts.count() - alerts.where(F.to_date("created_at") == F.lit(day)).count() < alerts.count()
+    alert_jobs.run_alert_load_removal(spark, first, second, day)
+    assert Tables(spark, second).alerts.count() == left.count()
+
+    listed = {r.pm_sk: r.content for r in claim_jobs.copy_loss_date_key(spark, sf001).collect()}
+    claim_jobs.run_loss_date_copy(spark, sf001, first)
+    before, after = ({r.pm_sk: r for r in Tables(spark, d).pre_billing.collect()} for d in (sf001, first))
+    assert listed and set(after) == set(before)
+    assert all(after[i].content == listed.get(i, r.content) and after[i][:-1] == r[:-1] for i, r in before.items())
+    claim_jobs.run_loss_date_copy(spark, first, second)
+    assert {r.pm_sk: r.content for r in Tables(spark, second).pre_billing.collect()} == {i: r.content for i, r in after.items()}
+
+
+def test_replayed_alerts_are_a_version(spark, sf001):
+    out = fresh_dir()
+    alert_jobs.run_alert_feed_replay(spark, sf001, out)
+    assert Tables(spark, out).alerts.exceptAll(alert_jobs.alert_feed_replay(spark, sf001)).isEmpty()
+
+
+def test_customer_names_are_refreshed_once(spark, sf001):
+    first, second = fresh_dir(), fresh_dir()
+    export_jobs.run_enrollment_load(spark, sf001, first, AS_OF)
+    for out in (first, second):
+        os.symlink(f"{sf001}/lookups.parquet", f"{out}/lookups.parquet")
+    export_jobs.run_customer_name_refresh(spark, first, second)
+    named = Tables(spark, second).enrollment
+    assert named.count() == spark.read.parquet(f"{first}/enrollment.parquet").count() and named.where("cust_name is not null").count() > 0
+    third = fresh_dir()
+    export_jobs.run_customer_name_refresh(spark, second, third)
+    assert Tables(spark, third).enrollment.exceptAll(named).isEmpty()
+
+
+def test_every_resolved_facility_name_is_learned(spark, sf001):
+    out = fresh_dir()
+    pending_jobs.run_pending_repair(spark, sf001, out, AS_OF)
+    wl = spark.read.parquet(f"{out}/worklist")
+    resolved = {(r.facility_npi, r.facility) for r in pending_jobs.H.facility_name_repairs(wl, Tables(spark, sf001).registry).collect() if r.facility and r.new_facility}
+    learned = spark.read.parquet(f"{out}/facility_xref").collect()
+    assert all((r.canonical_name != "") == ((r.facility_npi, r.incoming_name) in resolved) for r in learned) and any(r.canonical_name for r in learned)
