@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -23,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimwright.llm.common import id_and_text
+from claimwright.llm.common import id_and_text, store
 
 WORD = re.compile(r"\w+")
 BLOCKS, BLOCK_BITS = 4, 16
@@ -112,7 +113,9 @@ class ItemIndex:
         return sorted(i for i in found if (int(self.prints[i]) ^ fingerprint).bit_count() <= self.radius)
 
     def matches(self, text: str, least: float) -> list[tuple[int, int, int, float]]:
-        """For each item found, its best window: item id, start and end in code points, similarity."""
+        """Every passage of an item: item id, start and end in code points, similarity.
+
+        Of windows that overlap, the most similar one counts for an item."""
         lower = text.lower()
         hashes = shingle_hashes(WORD.findall(lower), self.k)
         if not len(hashes) or not len(self.shingles):
@@ -123,33 +126,55 @@ class ItemIndex:
             return []
         n_words = len(hashes) + self.k - 1
         windows = {(max(0, min(p - i, n_words - size)), size) for p in hits.tolist() for i, size in self.places[int(hashes[p])]}
-        best: dict[int, tuple[float, int, int]] = {}
+        found: dict[int, list[tuple[float, int, int]]] = {}
         for start, size in windows:
             own = Counter(hashes[start:start + size - self.k + 1].tolist())
             for i in self.near(simhash(own)):
                 alike = similarity(own, self.weights[i])
                 if alike >= least:
-                    best[i] = max(best.get(i, (0.0, 0, 0)), (alike, -start, -size))
-        if not best:
+                    found.setdefault(i, []).append((-alike, start, start + size))
+        if not found:
             return []
         # places refer to the text as given; lower-casing may change its length
         spans = [m.span() for m in WORD.finditer(text if len(lower) == len(text) else lower)]
-        return [(self.ids[i], spans[-start][0], spans[min(-start - size, len(spans)) - 1][1], alike) for i, (alike, start, size) in sorted(best.items())]
+        out = []
+        for i, own in sorted(found.items()):
+            taken: list[tuple[int, int]] = []
+            for alike, start, end in sorted(own):
+                if all(end <= a or start >= b for a, b in taken):
+                    taken.append((start, end))
+                    out.append((self.ids[i], spans[start][0], spans[min(end, len(spans)) - 1][1], -alike))
+        return out
+
+
+def _parts(rows: Iterator, part_bytes: int) -> Iterator[list[tuple[int, str]]]:
+    """Items in lists whose texts take about ``part_bytes`` at most."""
+    part, held = [], 0
+    for row in rows:
+        part.append((row[0], row[1]))
+        held += len(row[1])
+        if held >= part_bytes:
+            yield sorted(part)
+            part, held = [], 0
+    if part:
+        yield sorted(part)
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, least: float = 0.8,
-                            radius: int = 23, most_items: int = 200_000) -> DataFrame:
-    """``doc_id, item_id, start, end, similarity``: the best window of each item in each document that holds it.
+                            radius: int = 23, part_bytes: int = 32 << 20) -> DataFrame:
+    """``doc_id, item_id, start, end, similarity``: every passage of a document that holds a copy or light edit of an item.
 
     Words count in lower case, without punctuation.  Items with fewer words than
     a shingle can't be told from chance and match nothing, as do null texts.
-    Items that are equal are all reported.  The items are sent to every task;
-    a set of more than ``most_items`` is an error, to be searched in parts."""
-    rows = benchmark.select(F.col("item_id").cast("bigint"), "text").where("text is not null").limit(most_items + 1).collect()
-    if len(rows) > most_items:
-        raise ValueError(f"more than {most_items} benchmark items: search them in parts")
-    items = sorted((r[0], r[1]) for r in rows if r[0] is not None)
+    Items that are equal are all reported.  Each task holds items of about ``part_bytes``;
+    a larger benchmark is searched in parts, each in a pass of its own over the documents."""
+    rows = benchmark.select(F.col("item_id").cast("bigint"), "text").where("text is not null and item_id is not null").toLocalIterator()
+    texts = id_and_text(docs).withColumn("doc_id", F.col("doc_id").cast("bigint"))
+    parts = [texts.mapInArrow(_search(items, shingle_words, least, radius), MATCH_COLUMNS) for items in _parts(rows, part_bytes)]
+    return reduce(DataFrame.union, parts) if parts else texts.select("doc_id").where("false").selectExpr("doc_id", "doc_id as item_id", "0 as start", "0 as end", "0d as similarity")
+
 
+def _search(items: list[tuple[int, str]], shingle_words: int, least: float, radius: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = ItemIndex(items, shingle_words, radius)
         for batch in batches:
@@ -158,10 +183,11 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, shingle_words
             kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.float64())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["doc_id", "item_id", "start", "end", "similarity"])
 
-    return id_and_text(docs).withColumn("doc_id", F.col("doc_id").cast("bigint")).mapInArrow(search, MATCH_COLUMNS)
+    return search
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage; rows without an id are kept."""
-    found = find_benchmark_passages(docs, benchmark).select("doc_id").distinct()
+    """``docs`` without the documents that hold a benchmark passage; null texts and rows without an id are kept."""
+    # stored, so that Spark knows how few rows go and needn't shuffle whole texts for them
+    found = store(find_benchmark_passages(docs, benchmark).select("doc_id").distinct(), "contaminated")
     return docs.join(found, "doc_id", "left_anti")

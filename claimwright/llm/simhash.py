@@ -49,14 +49,16 @@ def fingerprint(text: str, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id, fingerprint`` (the 64 bits as a signed long) for every row; a null text counts as empty."""
+    """``doc_id, mark, fingerprint`` (the 64 bits as a signed long) for every row; a null text counts as empty.
+
+    ``mark`` is a hash of the text, which tells texts with the same id apart."""
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = np.array([fingerprint(str(text), shingle_words) for text in batch.column("text")], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(own.view(np.int64))], names=["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("mark"), pa.array(own.view(np.int64))], names=["doc_id", "mark", "fingerprint"])
 
-    texts = id_and_text(docs).withColumn("doc_id", F.col("doc_id").cast("bigint"))
-    return texts.mapInArrow(compute, "doc_id bigint, fingerprint bigint")
+    texts = id_and_text(docs).select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.xxhash64("text").alias("mark"))
+    return texts.mapInArrow(compute, "doc_id bigint, mark bigint, fingerprint bigint")
 
 
 class BKTree:
@@ -147,7 +149,7 @@ def near_links(distinct: DataFrame, radius: int, blocks: int = 8) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` for every row of ``docs``.
+    """``doc_id, mark, fingerprint, component_id`` for every row of ``docs``.
 
     ``component_id`` is the smallest id reachable over fingerprints that differ
     in at most ``radius`` bits, the own one included; ids that are null are
@@ -159,13 +161,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) ->
     rooted = (distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
               .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")))
     lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return own.join(rooted.join(lowest, "root").select("fingerprint", "component_id"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return own.join(rooted.join(lowest, "root").select("fingerprint", "component_id"), "fingerprint").select("doc_id", "mark", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest id.
 
     Equal rows with the same id count as one document; rows without an id are
-    kept unless another such row has the same text."""
-    others = near_duplicates(docs, shingle_words, radius).where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    kept unless another such row has the same text.  Where different texts share an
+    id, only those go that have a near duplicate with a smaller one."""
+    # stored, so that Spark knows how few rows go and needn't shuffle whole texts for them
+    others = store(near_duplicates(docs, shingle_words, radius).where("component_id < doc_id").select("doc_id", "mark").distinct(), "near-duplicates")
+    gone = (docs["doc_id"] == others["doc_id"]) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == others["mark"])
+    return docs.join(others, gone, "left_anti").dropDuplicates(["doc_id", "text"])

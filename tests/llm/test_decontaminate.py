@@ -1,7 +1,7 @@
 import random
 from collections import Counter
 
-from claimwright.llm.decontaminate import ItemIndex, drop_contaminated, find_benchmark_passages, similarity, simhash
+from claimwright.llm.decontaminate import ItemIndex, drop_contaminated, find_benchmark_passages, shingle_hashes, similarity, simhash
 from tests.llm.made_up import documents, prose, words
 
 ITEMS = [(i, " ".join(words(random.Random(100 + i), 12 + i))) for i in range(30)] + [(30, "too short"), (31, None), (32, "")]
@@ -22,7 +22,10 @@ def test_copies_and_light_edits_are_found_and_clean_documents_are_not(spark):
         9: f"{item[5]} {item[6]} {item[5]}",
     }
     docs = documents(spark, texts, item_id="clash")
-    found = {(r.doc_id, r.item_id): r for r in find_benchmark_passages(docs, bench(spark)).collect()}
+    rows = find_benchmark_passages(docs, bench(spark)).collect()
+    assert sorted(rows) == sorted(find_benchmark_passages(docs, bench(spark), part_bytes=300).collect())
+    assert sorted(texts[9][r.start:r.end] for r in rows if r.doc_id == 9) == sorted([item[5], item[6], item[5]])
+    found = {(r.doc_id, r.item_id): r for r in rows}
     assert set(found) == {(1, 3), (2, 0), (3, 29), (9, 5), (9, 6)}
     at = found[1, 3]
     assert texts[1][at.start:at.end] == item[3].upper() and at.similarity == 1.0
@@ -30,6 +33,25 @@ def test_copies_and_light_edits_are_found_and_clean_documents_are_not(spark):
     assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == [4, 5, 6, 7, 8]
 
 
+def test_passages_are_those_of_all_windows():
+    """Every window of a text is compared with every item."""
+    rng = random.Random(11)
+    items = [(i, " ".join(words(rng, 14))) for i in range(6)]
+    index = ItemIndex(items, 5, radius=23)
+    for _ in range(12):
+        text = []
+        for _ in range(5):
+            own = dict(items)[rng.randrange(6)].split()
+            own[rng.choice([0, 1, 7, 13])] = "changed"
+            text += words(rng, rng.randrange(9)) + own
+        own, found = shingle_hashes(text, 5), set()
+        for i, item in items:
+            weights = Counter(shingle_hashes(item.split(), 5).tolist())
+            if any(similarity(Counter(own[a:a + 10].tolist()), weights) >= 0.8 for a in range(len(text) - 13)):
+                found.add(i)
+        assert {m[0] for m in index.matches(" ".join(text), 0.8)} == found
+
+
 def test_index_finds_all_fingerprints_within_radius():
     index = ItemIndex([(i, t) for i, t in ITEMS if t], 5, radius=11)
     rng = random.Random(2)

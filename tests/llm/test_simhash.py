@@ -72,10 +72,10 @@ def test_tree_finds_all_within_radius():
 
 def test_one_document_of_each_group_stays(spark):
     same = prose(1, 200)
-    docs = documents(spark, [(7, same), (3, same), (3, same), (5, prose(2, 200)), (None, prose(3, 200)), (None, prose(4, 200)), (6, None)], component_id="clash")
+    docs = documents(spark, [(7, same), (3, same), (3, same), (5, prose(2, 200)), (None, prose(3, 200)), (None, prose(4, 200)), (6, None), (7, prose(5, 200))], component_id="clash")
     left = drop_near_duplicates(docs)
     assert left.columns == docs.columns
-    assert sorted((r.doc_id or -1) for r in left.collect()) == [-1, -1, 3, 5, 6]
+    assert sorted((r.doc_id or -1) for r in left.collect()) == [-1, -1, 3, 5, 6, 7]
 
 
 def test_no_documents(spark):
