@@ -41,6 +41,11 @@ def digits_only(c: Column | str) -> Column:
     return F.regexp_replace(col_(c), r"\D", "")
 
 
+def account_of(pat_acct: Column | str) -> Column:
+    """The account of an account text, without the visit after its first ``/``."""
+    return F.substring_index(col_(pat_acct), "/", 1)
+
+
 def concat_text(*parts: Column | str) -> Column:
     """Concatenate, treating NULL parts as empty text (separators are kept).
 

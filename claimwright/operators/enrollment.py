@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.functions import payload as P
-from claimwright.functions.text import concat_text
+from claimwright.functions.money import to_money
+from claimwright.functions.text import concat_text, digits_only, strip_ws
 from claimwright.operators.relational import distinct_string_agg
 
 ENROLL_COLUMNS = ["cust_id", "billing_provider_taxid", "billing_provider", "billing_provider_npi",
@@ -83,3 +84,24 @@ def refresh_customer_names(enrollment: DataFrame, customers: DataFrame) -> DataF
     names = customers.groupBy("cust_id").agg(F.max_by(F.struct("cust_name"), "entry_no").alias("__entry"))
     named = F.when(F.col("__entry").isNotNull(), F.col("__entry.cust_name")).otherwise(F.col("cust_name"))
     return enrollment.join(names, "cust_id", "left").withColumn("cust_name", named).select(*enrollment.columns)
+
+
+def tax_id_digits(taxid: Column | str) -> Column:
+    """A tax id by its digits, with the leading zeros that were lost; NULL without digits."""
+    digits = digits_only(taxid)
+    return F.when(digits != "", F.when(F.length(digits) < 9, F.lpad(digits, 9, "0")).otherwise(digits))
+
+
+def enrollment_gaps(pre_billing: DataFrame, rosters: DataFrame, customers: DataFrame) -> DataFrame:
+    """Providers that bill for a client without standing on its rosters, with their claims and charges.
+
+    Claims are summed per client and tax id before they meet the rosters.  ``enrolled_elsewhere``
+    tells whether another client's roster has the tax id."""
+    enrolled = rosters.select("cust_id", tax_id_digits("billing_provider_taxid").alias("taxid")).where("taxid is not null").distinct()
+    billed = pre_billing.select("cust_id", tax_id_digits(P.get("content", "billing_provider_taxid")).alias("taxid"), to_money(P.get("content", "total_charges")).alias("charges"), "created_at")
+    billed = billed.where("taxid is not null").groupBy("cust_id", "taxid").agg(
+        F.count("*").alias("claims"), F.coalesce(F.sum("charges"), F.lit(0)).cast("decimal(28,2)").alias("charges"), F.to_date(F.max("created_at")).alias("last_claim"))
+    names = customers.groupBy("cust_id").agg(strip_ws(F.max_by("cust_name", "entry_no")).alias("cust_name"))
+    elsewhere = enrolled.select("taxid").distinct().withColumn("elsewhere", F.lit(True))
+    return (billed.join(enrolled, ["cust_id", "taxid"], "left_anti").join(elsewhere, "taxid", "left").join(names, "cust_id", "left")
+            .select("cust_id", "taxid", "cust_name", "claims", "charges", "last_claim", F.col("elsewhere").isNotNull().alias("enrolled_elsewhere")))

@@ -12,6 +12,7 @@ from pyspark.sql.utils import AnalysisException
 
 from claimwright.functions import payload as P
 from claimwright.operators import cleaning as C
+from claimwright.operators import history
 from claimwright.operators.relational import change_set
 from claimwright.sources.tables import table_path
 from claimwright.plans.common import BUSINESS_DATE, Tables, out_path, write_version
@@ -244,3 +245,19 @@ def run_loss_date_copy(spark: SparkSession, input_dir: str, output_dir: str) ->
     claims = Tables(spark, input_dir).pre_billing
     patches = C.loss_date_copies(claims).select("pm_sk", P.build({"vx_date_of_loss": P.get("content", "vx_date_of_loss")}).alias("patch"))
     return write_version(C.apply_patches(claims, patches), table_path(output_dir, "pre_billing"))
+
+
+def claim_versions(spark: SparkSession, base: str) -> DataFrame:
+    """Every state of every claim's payload under all stored correction logs."""
+    t = Tables(spark, base)
+    return history.claim_versions(t.pre_billing, t.inbox_lines)
+
+
+def run_claim_versions(spark: SparkSession, input_dir: str, output_dir: str) -> str:
+    """Write the claim versions as a table, from which ``claims_on_day`` rebuilds any day."""
+    return write_version(claim_versions(spark, input_dir), table_path(output_dir, "claim_versions"))
+
+
+def claims_on_day(spark: SparkSession, input_dir: str, versions_dir: str, day: dt.date) -> DataFrame:
+    """The claims table as it stood at the end of ``day``, from the written versions."""
+    return history.claims_on(Tables(spark, input_dir).pre_billing, spark.read.parquet(table_path(versions_dir, "claim_versions")), day)

@@ -8,6 +8,7 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from claimwright.session import shared_dir
 from claimwright.sources.tables import read_table
 
 # Business date of the stored tables; jobs take it as ``as_of`` instead of
@@ -40,6 +41,11 @@ def write_version(df: DataFrame, path: str, mode: str = "overwrite", partition_b
     return path
 
 
+def keep(df: DataFrame) -> DataFrame:
+    """Write a step that is read more than once to the shared folder and read it back, which cuts its lineage."""
+    return df.sparkSession.read.schema(df.schema).parquet(write_version(df, shared_dir(df.sparkSession, "step"), "error"))
+
+
 def out_path(output_dir: str, name: str) -> str:
     return os.path.join(output_dir, name)
 

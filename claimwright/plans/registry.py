@@ -84,5 +84,11 @@ NAMED_QUERIES = {
     "payload_profile": review_jobs.payload_profile,
     "similar_carriers": review_jobs.similar_carriers,
     "suggest_addresses": review_jobs.suggest_addresses,
+    "receivables_aging": review_jobs.receivables_aging,
+    "double_billed_services": review_jobs.double_billed_services,
+    "backlog_by_day": review_jobs.backlog_by_day,
+    "patient_index": review_jobs.patient_index,
+    "enrollment_gaps": export_jobs.enrollment_gaps,
+    "claim_versions": claim_jobs.claim_versions,
     "daily_claim_prep": prep_jobs.daily_claim_prep,
 }

@@ -1,11 +1,15 @@
-"""Named queries for people who review carriers, payloads and addresses."""
+"""Named queries for people who review carriers, payloads, patients and open work."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from claimwright.operators import outcomes, profile, similar
-from claimwright.plans.common import Tables
+from claimwright.operators import backlog, outcomes, patients, profile, receivables, similar
+from claimwright.plans.common import BUSINESS_DATE, Tables, keep
+
+FIRST_DAY = dt.date(2019, 1, 1)
 
 
 def delivery_outcomes(spark: SparkSession, base: str) -> DataFrame:
@@ -31,3 +35,22 @@ def suggest_addresses(spark: SparkSession, base: str) -> DataFrame:
 def paid_contact_report(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return outcomes.paid_contact_report(t.billing, t.payments, t.invoices, t.pre_billing)
+
+
+def receivables_aging(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return receivables.receivables_aging(t.billing, t.payments, BUSINESS_DATE)
+
+
+def double_billed_services(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return receivables.double_billed_services(t.pre_billing, t.billing)
+
+
+def backlog_by_day(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return backlog.backlog_by_day({"pending": t.pending, "rejected": t.rejected, "alerts": t.alerts}, FIRST_DAY, BUSINESS_DATE)
+
+
+def patient_index(spark: SparkSession, base: str) -> DataFrame:
+    return patients.patient_index(Tables(spark, base).pre_billing, keep)

@@ -120,19 +120,23 @@ def _last_per_id(df: DataFrame) -> DataFrame:
         F.col("id").try_cast("bigint").alias("pm_sk"), "id", *[F.col(f"__v.{c}").alias(c) for c in vals])
 
 
-def parse_name_corrections(lines: DataFrame) -> DataFrame:
-    """Insured last-name fixes: ``ID | OLD (changed to NEW)``; last line per ID wins.
+def name_fixes(lines: DataFrame) -> DataFrame:
+    """Every insured last-name fix ``ID | OLD (changed to NEW)`` of the correction logs.
 
     NEW runs from the first ``changed to `` to the last ``)``; a NEW holding
     ``[`` (such as ``[check]``) is a note to a person, not a name, and is skipped.
     """
     log = files_of(lines, "corrections_")
     new = strip_ws(F.regexp_extract("line", r"changed to (.*)\)", 1))
-    parsed = log.filter(F.col("line").rlike(NAME_LINE) & F.col("line").rlike(r"changed to .*\)")).select(
+    return log.filter(F.col("line").rlike(NAME_LINE) & F.col("line").rlike(r"changed to .*\)")).select(
         F.regexp_extract("line", NAME_LINE, 1).alias("id"),
         new.alias("last_name"), "loaded_at", "file_name", "line_no",
     ).filter(~F.col("last_name").contains("["))
-    return _last_per_id(parsed)
+
+
+def parse_name_corrections(lines: DataFrame) -> DataFrame:
+    """The last insured last-name fix per claim id."""
+    return _last_per_id(name_fixes(lines))
 
 
 def _address_value(marker: str) -> F.Column:
@@ -140,22 +144,26 @@ def _address_value(marker: str) -> F.Column:
     return empty_to_null(F.regexp_replace(v, r"^to ", ""))
 
 
-def parse_address_corrections(lines: DataFrame) -> DataFrame:
-    """Insured address fixes ``I<ID>|... (to add zip Z, to change addr1 A, ...)``.
+def address_fixes(lines: DataFrame) -> DataFrame:
+    """Every insured address fix ``I<ID>|... (to add zip Z, to change addr1 A, ...)`` of the correction logs.
 
     Each value ends before the next ``,`` or ``)``; one leading ``to `` is
-    dropped.  Lines without a zip give nothing; the last line per ID wins.
+    dropped and an empty value is NULL.  Lines that add no zip give nothing.
     """
-    log = files_of(lines, "corrections_").filter(F.col("line").rlike(ADDRESS_LINE))
-    parsed = log.select(
+    log = files_of(lines, "corrections_").filter(F.col("line").rlike(ADDRESS_LINE) & F.col("line").contains("to add zip "))
+    return log.select(
         F.regexp_extract("line", ADDRESS_LINE, 1).alias("id"),
         _address_value("to add zip ").alias("zip"),
         _address_value("to change addr1 ").alias("addr1"),
         _address_value("to change city ").alias("city"),
         _address_value("to change state ").alias("state"),
         "loaded_at", "file_name", "line_no",
-    ).filter(F.col("zip").isNotNull())
-    return _last_per_id(parsed)
+    )
+
+
+def parse_address_corrections(lines: DataFrame) -> DataFrame:
+    """The last insured address fix with a zip per claim id."""
+    return _last_per_id(address_fixes(lines).filter(F.col("zip").isNotNull()))
 
 
 # --------------------------------------------------------------- resolved
