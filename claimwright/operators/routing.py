@@ -52,11 +52,6 @@ def as_rules(df: DataFrame) -> DataFrame:
                       for f in RULE_SCHEMA.fields])
 
 
-def carrier_key(name: str) -> Column:
-    """A carrier name without regard to case and spacing."""
-    return F.upper(F.regexp_replace(strip_ws(name), r"\s+", " "))
-
-
 def _ts(s: str) -> Column:
     return F.lit(s).cast("timestamp_ntz")
 
@@ -79,51 +74,35 @@ def carrier_fax_rules(carriers: DataFrame, skip: str = SKIPPED_CARRIERS) -> Data
     return as_rules(same).unionByName(as_rules(fp)).unionByName(as_rules(tp))
 
 
-def fax_bills(billing: DataFrame) -> DataFrame:
-    """Bills sent by fax (any spelling of the method) with a usable fax number."""
-    m = F.lower(strip_ws("sending_method"))
-    return billing.filter((m == "fax") & (F.coalesce(F.col("fax"), F.lit("")) != ""))
-
+def name_part(carrier: str) -> Column:
+    """Pattern that finds a carrier's name as plain text inside a longer one."""
+    return F.concat(F.lit("\\Q"), F.col(carrier), F.lit("\\E"))
 
-def state_fax_history(billing: DataFrame, pattern: str | None = None) -> DataFrame:
-    """Per carrier and accident state, the fax of the latest fax bill:
-    ``(carrier, state, fax, created_at)``.  A carrier's state fax table."""
-    b = fax_bills(billing).filter(F.coalesce(F.col("accident_state"), F.lit("")) != "")
-    if pattern:
-        b = b.filter(F.col("insurance_name").rlike("(?i)" + pattern))
-    return b.groupBy(F.col("insurance_name").alias("carrier"), F.col("accident_state").alias("state")).agg(
-        F.max_by(F.struct("fax", "created_at"), F.struct("created_at", "fax")).alias("__f")
-    ).select("carrier", "state", F.col("__f.fax").alias("fax"), F.col("__f.created_at").alias("created_at"))
 
+def state_fax_rules(entries: DataFrame, national: str) -> DataFrame:
+    """Rules from faxes per carrier and insured state ``(carrier, state, fax)``.
 
-def state_fax_rules(state_fax: DataFrame) -> DataFrame:
-    """Tier 3 (current state key; recent claims without electronic payer)
-    and tier 4 (legacy state key) rules from a carrier/state fax table."""
-    base = state_fax.select(
-        F.col("carrier"), F.col("carrier").alias("pattern"), F.lit("exact").alias("match_mode"),
-        F.array(*[F.lit(s) for s in FAX_STATUSES]).alias("statuses"), F.col("state").alias("rule_value"),
-        F.col("fax").alias("target"), F.concat_ws("\u0000", "carrier", "state").alias("rank_key"))
-    cur = base.select("*", F.lit(3).alias("tier"), F.lit(CURRENT_STATE_KEY).alias("rule_key"),
-                      _ts("2019-01-01 00:00:00").alias("created_after"), F.lit(True).alias("require_no_edi"))
-    leg = base.select("*", F.lit(4).alias("tier"), F.lit(LEGACY_STATE_KEY).alias("rule_key"))
-    return as_rules(cur).unionByName(as_rules(leg))
+    The national carrier comes first: by the current state key where a recent claim has no
+    electronic payer (tier 3), then by the legacy key (tier 4).  The other carriers follow
+    by name, each with its current key before its legacy key (tier 5)."""
+    keyed = entries.select("carrier", name_part("carrier").alias("pattern"), F.col("state").alias("rule_value"), F.col("fax").alias("target"),
+                           F.explode(F.array(F.lit(CURRENT_STATE_KEY), F.lit(LEGACY_STATE_KEY))).alias("rule_key"))
+    first, current = F.upper("carrier") == national.upper(), F.col("rule_key") == CURRENT_STATE_KEY
+    recent = first & current
+    return as_rules(keyed.withColumns({
+        "tier": F.when(recent, 3).when(first, 4).otherwise(5), "match_mode": F.lit("regex"),
+        "statuses": F.array(*map(F.lit, FAX_STATUSES)), "created_after": F.when(recent, _ts("2019-01-01 00:00:00")), "require_no_edi": recent,
+        "rank_key": F.concat_ws("\u0000", "carrier", F.when(current, "1").otherwise("2"), "rule_value")}))
 
 
-def prefix_fax_history(billing: DataFrame, prefix_len: int = 3) -> DataFrame:
-    """Per carrier and claim-number prefix, the fax of the latest fax bill."""
-    b = fax_bills(billing).filter(F.length("claim_num") >= prefix_len)
-    return b.groupBy(F.col("insurance_name").alias("carrier"),
-                     F.substring("claim_num", 1, prefix_len).alias("claim_prefix")).agg(
-        F.max_by("fax", F.struct("created_at", "fax")).alias("fax"))
+def prefix_fax_rules(entries: DataFrame, tier: int = 11) -> DataFrame:
+    """Rules for claims pending billing from faxes per carrier and claim-number prefix ``(carrier, prefix, fax)``.
 
-
-def prefix_fax_rules(prefix_fax: DataFrame, tier: int = 11) -> DataFrame:
-    """Claim-number prefix rules for claims pending billing."""
-    r = prefix_fax.select(
-        F.lit(tier).alias("tier"), "carrier", F.col("carrier").alias("pattern"),
-        F.lit("exact").alias("match_mode"), F.array(F.lit("PB")).alias("statuses"), "claim_prefix",
-        F.col("fax").alias("target"), F.concat_ws("\u0000", "carrier", "claim_prefix").alias("rank_key"))
-    return as_rules(r)
+    An entry without a prefix would fit every claim number, so it gives no rule."""
+    return as_rules(entries.where("prefix is not null").select(
+        F.lit(tier).alias("tier"), "carrier", name_part("carrier").alias("pattern"), F.lit("regex").alias("match_mode"),
+        F.array(F.lit("PB")).alias("statuses"), F.col("prefix").alias("claim_prefix"), F.col("fax").alias("target"),
+        F.concat_ws("\u0000", "carrier", "prefix").alias("rank_key")))
 
 
 def fax_candidates(pre_billing: DataFrame) -> DataFrame:
@@ -148,9 +127,7 @@ def rule_matches(claims: DataFrame, rules: DataFrame) -> DataFrame:
     # a pattern occurs once for each length of claim-number prefix among its rules
     pats = rules.select(F.col("pattern").alias("__pat"), F.col("match_mode").alias("__mode"), F.length("claim_prefix").alias("__length")).distinct()
     # exact names are an equi-join; only regex patterns need the nested loop
-    spelled = names.select("insurance_name", F.explode(F.create_map(
-        F.lit("exact"), F.col("insurance_name"), F.lit("name"), carrier_key("insurance_name"))).alias("__mode", "__pat"))
-    exact = spelled.join(pats, ["__mode", "__pat"]).select("insurance_name", "__pat", "__mode", "__length")
+    exact = names.join(pats.filter(F.col("__mode") == "exact"), F.col("insurance_name") == F.col("__pat"))
     regex = pats.filter(F.col("__mode") == "regex")
     fuzzy = names.join(regex, F.regexp_like(F.col("insurance_name"), F.concat(F.lit("(?i)"), F.col("__pat"))), "inner")
     pairs = exact.unionByName(fuzzy)
@@ -227,25 +204,14 @@ def is_workers_comp() -> Column:
                       F.lit(False))
 
 
-def payer_history(pre_billing: DataFrame) -> DataFrame:
-    """Per carrier name, the electronic payer id on its latest professional WC
-    claim that carries one: ``(carrier, payer_id, last_seen)``."""
-    has = pre_billing.filter(
-        (P.get("content", "claim_type") == "837P") & is_workers_comp()
-        & (F.coalesce(P.get("content", "edi_payer_id"), F.lit("")) != "") & F.col("insurance_name").isNotNull())
-    return has.groupBy(F.col("insurance_name").alias("carrier")).agg(
-        F.max_by(P.get("content", "edi_payer_id"), F.struct("created_at", "pm_sk")).alias("payer_id"),
-        F.max("created_at").alias("last_seen"))
-
-
-def payer_rules(history: DataFrame) -> DataFrame:
-    """One rule per spelling of a carrier, ordered by when its payer id was last seen.
+def payer_rules(entries: DataFrame) -> DataFrame:
+    """Rules from payer ids per carrier ``(entry_no, carrier, whole_name, edi_payer_id)``, in the order of their numbers.
 
-    A rule fits every spelling of the carrier that differs only in case or
-    spacing, so several can fit one claim and the latest decides."""
-    return as_rules(history.select(
-        F.lit(1).alias("tier"), F.date_format("last_seen", "yyyyMMddHHmmssSSSSSS").alias("rank_key"), "carrier",
-        carrier_key("carrier").alias("pattern"), F.lit("name").alias("match_mode"), F.col("payer_id").alias("target")))
+    An entry fits carriers with exactly its name, or, unless it is a whole name, any name that holds it in any case."""
+    return as_rules(entries.select(
+        F.lit(1).alias("tier"), F.lpad(F.col("entry_no").cast("string"), 20, "0").alias("rank_key"), "carrier",
+        F.when(F.col("whole_name"), F.col("carrier")).otherwise(name_part("carrier")).alias("pattern"),
+        F.when(F.col("whole_name"), "exact").otherwise("regex").alias("match_mode"), F.col("edi_payer_id").alias("target")))
 
 
 def assign_edi_payer(pre_billing: DataFrame, rules: DataFrame) -> DataFrame:

@@ -1,8 +1,6 @@
 """Routing jobs and queries: fax tiers, electronic payer rules, fax reports.
 
-Where a job needs rule data that the stored tables do not hold as such
-(a carrier's per-state fax table, claim-number prefix faxes, payer ids per
-carrier), it derives it from billing and claim history with Spark.
+Rules come from the carrier table and from the lists of the ``lookups`` table.
 """
 
 from __future__ import annotations
@@ -15,12 +13,17 @@ from pyspark.sql import functions as F
 from claimwright.functions import payload as P
 from claimwright.operators import routing as R
 from claimwright.operators.cleaning import repair_tax_id
-from claimwright.operators.relational import change_set, upsert
+from claimwright.operators.relational import change_set, reduce_latest, upsert
 from claimwright.plans.common import BUSINESS_DATE, Tables, out_path
 from claimwright.sources.tables import SCHEMAS, table_path
 
 REPORT_CARRIER = "GRANITE"
-STATE_TABLE_CUTOFF = dt.datetime(2021, 7, 1)
+# has a fax for nearly every state, and its rules come before those of other carriers
+NATIONAL_CARRIER = "GRANITE"
+
+
+def _entries(t: Tables, kind: str) -> DataFrame:
+    return t.lookups.where(F.col("kind") == kind)
 
 
 def _tiers_1_2(t: Tables) -> DataFrame:
@@ -28,11 +31,11 @@ def _tiers_1_2(t: Tables) -> DataFrame:
 
 
 def _state_rules(t: Tables) -> DataFrame:
-    return R.state_fax_rules(R.state_fax_history(t.billing))
+    return R.state_fax_rules(_entries(t, "state_fax"), NATIONAL_CARRIER)
 
 
 def _prefix_rules(t: Tables) -> DataFrame:
-    return R.prefix_fax_rules(R.prefix_fax_history(t.billing))
+    return R.prefix_fax_rules(_entries(t, "prefix_fax"))
 
 
 # ------------------------------------------------------------ named queries
@@ -52,8 +55,7 @@ def fax_by_party(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fax_by_state(spark: SparkSession, base: str) -> DataFrame:
-    """Per-state faxes learned from each carrier's fax bills, current state
-    key before the legacy key."""
+    """Faxes by carrier and insured state, current state key before the legacy key."""
     t = Tables(spark, base)
     w = R.first_match(R.fax_candidates(t.pre_billing), _state_rules(t))
     return w.select("pm_sk", "carrier", F.col("rule_key").alias("state_key"), F.col("rule_value").alias("state"),
@@ -61,14 +63,14 @@ def fax_by_state(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fax_by_claim_prefix(spark: SparkSession, base: str) -> DataFrame:
-    """Faxes by carrier and claim-number prefix, learned from fax bills."""
+    """Faxes by carrier and claim-number prefix."""
     t = Tables(spark, base)
     w = R.first_match(R.fax_candidates(t.pre_billing), _prefix_rules(t))
     return w.select("pm_sk", "carrier", "claim_prefix", F.col("target").alias("send_fax_number"))
 
 
 def fax_rules(t: Tables) -> DataFrame:
-    """All eleven tiers: carrier (1), party (2), state (3-4), prefix (11)."""
+    """All tiers: carrier (1), party (2), state (3-5), claim-number prefix (11)."""
     return _tiers_1_2(t).unionByName(_state_rules(t)).unionByName(_prefix_rules(t))
 
 
@@ -86,9 +88,9 @@ def fax_fill(spark: SparkSession, base: str) -> DataFrame:
 
 
 def assign_edi_payer(spark: SparkSession, base: str) -> DataFrame:
-    """Payer ids on professional WC claims from per-carrier payer history."""
+    """Payer ids on professional WC claims; the last entry that fits the carrier wins."""
     t = Tables(spark, base)
-    return R.assign_edi_payer(t.pre_billing, R.payer_rules(R.payer_history(t.pre_billing)))
+    return R.assign_edi_payer(t.pre_billing, R.payer_rules(_entries(t, "edi_payer")))
 
 
 def reroute_to_fax(spark: SparkSession, base: str) -> DataFrame:
@@ -120,21 +122,11 @@ def party_comparison(spark: SparkSession, base: str) -> DataFrame:
 
 
 def state_fax_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """One carrier's per-state fax table as known before a cutoff, with the
-    faxes learned from later bills inserted or overwritten by state."""
+    """One carrier's fax per state after newer numbers were entered; of several for a state the last entry counts."""
     t = Tables(spark, base)
-    bills = t.billing.filter(F.col("insurance_name").rlike("(?i)" + REPORT_CARRIER))
-    cutoff = F.lit(STATE_TABLE_CUTOFF).cast("timestamp_ntz")
-
-    def table(b: DataFrame) -> DataFrame:
-        h = R.fax_bills(b).filter(F.coalesce(F.col("accident_state"), F.lit("")) != "")
-        return h.groupBy(F.col("accident_state").alias("state")).agg(
-            F.max_by(F.struct("created_at", "fax"), F.struct("created_at", "fax")).alias("__f")).select(
-            F.col("__f.created_at").alias("created_at"), "state", F.col("__f.fax").alias("fax"))
-    before = table(bills.filter(F.col("created_at") < cutoff))
-    after = table(bills.filter(F.col("created_at") >= cutoff))
     cols = [f.name for f in SCHEMAS["state_fax"].fields]
-    return upsert(before.select(*cols), after.select(*cols), ["state"])
+    stored, newer = (_entries(t, kind).where(F.col("carrier") == NATIONAL_CARRIER).select("entry_no", *cols) for kind in ("state_fax", "state_fax_change"))
+    return upsert(stored.select(*cols), reduce_latest(newer, ["state"], ["entry_no"]).select(*cols), ["state"])
 
 
 def run_fax_fill(spark: SparkSession, input_dir: str, output_dir: str, as_of: dt.date = BUSINESS_DATE,

@@ -1,16 +1,11 @@
--- Payer ids for professional WC claims: the latest seen among all spellings of the carrier.
+-- Payer ids for professional WC claims: the last entry that fits the carrier's name.
 WITH wc AS (
-  SELECT *, content['edi_payer_id'] AS payer FROM pre_billing
+  SELECT * FROM pre_billing
   WHERE content['claim_type'] = '837P'
     AND coalesce(upper(regexp_replace(content['vx_carrier_lob'], '^\s+|\s+$', '', 'g')) = 'WC'
                  OR starts_with(upper(regexp_replace(content['vx_carrier_lob'], '^\s+|\s+$', '', 'g')), 'WORKERS COMP')
                  OR content['work_comp_flag'] = 'Y', FALSE)
-), history AS (
-  SELECT insurance_name AS carrier, payer, last_seen FROM (
-    SELECT *, max(created_at) OVER (PARTITION BY insurance_name) AS last_seen, row_number() OVER (PARTITION BY insurance_name ORDER BY created_at DESC NULLS LAST, pm_sk DESC) AS rn
-    FROM wc WHERE coalesce(payer, '') <> '' AND insurance_name IS NOT NULL) WHERE rn = 1
 )
-SELECT pm_sk, carrier, payer AS edi_payer_id FROM (
-  SELECT w.pm_sk, h.carrier, h.payer, row_number() OVER (PARTITION BY w.pm_sk ORDER BY h.last_seen DESC, h.payer DESC) AS rn
-  FROM wc w JOIN history h ON upper(regexp_replace(trim(h.carrier), '\s+', ' ', 'g')) = upper(regexp_replace(trim(w.insurance_name), '\s+', ' ', 'g')))
-WHERE rn = 1
+SELECT pm_sk, carrier, edi_payer_id
+FROM wc JOIN lookups l ON l.kind = 'edi_payer' AND CASE WHEN whole_name THEN insurance_name = carrier ELSE contains(upper(insurance_name), upper(carrier)) END
+QUALIFY row_number() OVER (PARTITION BY pm_sk ORDER BY l.entry_no DESC) = 1

@@ -1,15 +1,5 @@
--- Claims pending billing routed by carrier and 3-character claim-number prefix from the latest fax bill.
-WITH bills AS (
-  SELECT * FROM billing
-  WHERE lower(regexp_replace(sending_method, '^\s+|\s+$', '', 'g')) = 'fax' AND coalesce(fax, '') <> ''
-    AND length(claim_num) >= 3
-), prefixes AS (
-  SELECT carrier, claim_prefix, fax FROM (
-    SELECT insurance_name AS carrier, substr(claim_num, 1, 3) AS claim_prefix, fax,
-           row_number() OVER (PARTITION BY insurance_name, substr(claim_num, 1, 3)
-                              ORDER BY created_at DESC NULLS LAST, fax DESC) AS rn
-    FROM bills) WHERE rn = 1
-)
-SELECT p.pm_sk, x.carrier, x.claim_prefix, x.fax AS send_fax_number
-FROM pre_billing p JOIN prefixes x ON x.carrier = p.insurance_name AND starts_with(p.claim_num, x.claim_prefix)
+-- Claims pending billing routed by carrier and claim-number prefix.
+SELECT pm_sk, carrier, prefix AS claim_prefix, fax AS send_fax_number
+FROM pre_billing p JOIN lookups l ON l.kind = 'prefix_fax' AND contains(upper(p.insurance_name), upper(l.carrier)) AND starts_with(p.claim_num, l.prefix)
 WHERE p.data_modified = FALSE AND p.status = 'PB'
+QUALIFY row_number() OVER (PARTITION BY pm_sk ORDER BY carrier, prefix) = 1

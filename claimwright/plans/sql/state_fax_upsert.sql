@@ -1,18 +1,3 @@
--- GRANITE's per-state fax table as known before 2021-07-01, upserted by state with faxes of later fax bills.
-WITH bills AS (
-  SELECT * FROM billing
-  WHERE regexp_matches(insurance_name, 'GRANITE', 'i')
-    AND lower(regexp_replace(sending_method, '^\s+|\s+$', '', 'g')) = 'fax'
-    AND coalesce(fax, '') <> '' AND coalesce(accident_state, '') <> ''
-), before AS (
-  SELECT created_at, accident_state AS state, fax FROM (
-    SELECT *, row_number() OVER (PARTITION BY accident_state ORDER BY created_at DESC NULLS LAST, fax DESC) AS rn
-    FROM bills WHERE created_at < TIMESTAMP '2021-07-01 00:00:00') WHERE rn = 1
-), after AS (
-  SELECT created_at, accident_state AS state, fax FROM (
-    SELECT *, row_number() OVER (PARTITION BY accident_state ORDER BY created_at DESC NULLS LAST, fax DESC) AS rn
-    FROM bills WHERE created_at >= TIMESTAMP '2021-07-01 00:00:00') WHERE rn = 1
-)
-SELECT * FROM before WHERE state NOT IN (SELECT state FROM after)
-UNION ALL
-SELECT * FROM after
+-- GRANITE's fax per state: the last newer number where there is one, else the stored one.
+SELECT created_at, state, fax FROM lookups WHERE kind IN ('state_fax', 'state_fax_change') AND carrier = 'GRANITE'
+QUALIFY row_number() OVER (PARTITION BY state ORDER BY kind = 'state_fax_change' DESC, entry_no DESC) = 1

@@ -46,11 +46,19 @@ def claims(spark, rows: list[tuple]):
                      F.lit("2022-01-01").cast("timestamp_ntz").alias("created_at"))
 
 
-def test_later_payer_rule_wins_over_spellings(spark):
-    history = spark.createDataFrame([("Acme  Mutual", "OLD", dt.datetime(2021, 1, 1)), ("ACME MUTUAL ", "NEW", dt.datetime(2021, 6, 1)), ("Other", "X", dt.datetime(2021, 7, 1))],
-                                    "carrier string, payer_id string, last_seen timestamp_ntz")
-    got = R.assign_edi_payer(claims(spark, [(1, "acme mutual", "FP", "TX"), (2, "Acme  Mutual", "FP", "TX"), (3, "none", "FP", "TX")]), R.payer_rules(history))
-    assert {r.pm_sk: r.edi_payer_id for r in got.collect()} == {1: "NEW", 2: "NEW"}
+def test_last_payer_entry_that_fits_wins(spark):
+    entries = spark.createDataFrame([(9, "acme", False, "PART"), (10, "ACME MUTUAL", True, "WHOLE"), (11, "(A.B", False, "PLAIN"), (12, "Acme", True, "CASE")],
+                                    "entry_no bigint, carrier string, whole_name boolean, edi_payer_id string")
+    names = ["ACME MUTUAL", "Acme Mutual", "Acme (a.b)", "Acme xaxb", "Acme", "none", None]
+    got = R.assign_edi_payer(claims(spark, [(i, n, "FP", "TX") for i, n in enumerate(names)]), R.payer_rules(entries))
+    assert {r.pm_sk: r.edi_payer_id for r in got.collect()} == {0: "WHOLE", 1: "PART", 2: "PLAIN", 3: "PART", 4: "CASE"}
+
+
+def test_state_faxes_of_the_national_carrier_come_first(spark):
+    entries = spark.createDataFrame([("Zeta", "TX", "z"), ("Acme", "TX", "a"), ("Acme", "NY", "n")], "carrier string, state string, fax string")
+    rows = claims(spark, [(1, "ACME ZETA", "FP", "TX"), (2, "acme", "FP", "NY"), (3, "zeta", "FP", "NY"), (4, "x", "FP", "TX")])
+    got = {r.pm_sk: (r.tier, r.target) for r in R.first_match(rows, R.state_fax_rules(entries, "ZETA")).collect()}
+    assert got == {1: (3, "z"), 2: (5, "n")}
 
 
 def test_last_resend_rule(spark):

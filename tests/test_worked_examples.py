@@ -105,8 +105,8 @@ def test_close_accepted_window_and_hour(spark):
 
 def test_first_and_last_rule_match(spark):
     carriers = spark.createDataFrame([("ACME MUTUAL", "111", "111")], "insurance_name string, fp_fax string, tp_fax string")
-    state_fax = spark.createDataFrame([("ACME MUTUAL", "NY", "222")], "carrier string, state string, fax string")
-    rules = R.carrier_fax_rules(carriers).unionByName(R.state_fax_rules(state_fax))
+    state_fax = spark.createDataFrame([("ACME", "NY", "222")], "carrier string, state string, fax string")
+    rules = R.carrier_fax_rules(carriers).unionByName(R.state_fax_rules(state_fax, "ACME"))
     c = frame(spark, "pre_billing", [claim(1, {"vx_carrier_insured_state": "NY"}, insurance_name="ACME MUTUAL",
                                            status="W", created_at=ts("2021-01-01 00:00:00"))])
     first = R.first_match(c, rules).collect()
