@@ -49,7 +49,7 @@ def patient_index(pre_billing: DataFrame, keep: Callable[[DataFrame], DataFrame]
     Claims that share an account, a social security number or a name with day of birth are one
     person's, also through other claims.  Each is linked to the smallest claim with the same
     value, never to all of them, so a value that many claims share costs one link per claim."""
-    told = pre_billing.select("pm_sk", F.explode(identities()).alias("told"))
+    told = keep(pre_billing.select("pm_sk", F.explode_outer(identities()).alias("told")).where("told is not null"))
     shared = told.groupBy("told").agg(F.min("pm_sk").alias("root"), F.max("pm_sk").alias("last")).where("root < last").select("told", "root")
     persons = linked_groups(told.join(shared, "told").where("root < pm_sk").select(F.col("pm_sk").alias("node"), "root"), keep)
     claims = pre_billing.select("pm_sk", "cust_id").join(persons.withColumnRenamed("node", "pm_sk"), "pm_sk", "left").select(

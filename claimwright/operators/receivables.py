@@ -45,11 +45,12 @@ def double_billed_services(pre_billing: DataFrame, billing: DataFrame) -> DataFr
     def value(key, field: str):
         return F.try_element_at("content", F.replace(key, F.lit("service_date"), F.lit(field)))
 
-    dated = F.filter(F.map_keys("content"), lambda k: k.rlike(r"^LX\d{2,3}_service_date$"))
+    dated = F.filter(F.map_keys("content"), lambda k: k.startswith("LX") & k.rlike(r"^LX\d{2,3}_service_date$"))
     lines = F.transform(dated, lambda k: F.struct(value(k, "service_date").alias("day"), value(k, "procedure_code").alias("code"), value(k, "charge").alias("charge")))
     claims = (pre_billing.where("pat_acct is not null").select("pm_sk", "cust_id", account_of("pat_acct").alias("account"), lines.alias("lines"))
               .join(billing.select("pm_sk", F.lit(1).alias("billed")).distinct(), "pm_sk", "left"))
-    services = claims.select("pm_sk", "cust_id", "account", "billed", F.explode("lines").alias("l")).select(
+    # an outer explode, because a plain one makes Spark take out the lines once more to drop claims without any
+    services = claims.select("pm_sk", "cust_id", "account", "billed", F.explode_outer("lines").alias("l")).select(
         "pm_sk", "cust_id", "account", "billed", yyyymmdd("l.day").alias("service_date"), F.upper(strip_ws("l.code")).alias("procedure_code"),
         F.coalesce(to_money("l.charge"), F.lit(0)).alias("charge")).where("service_date is not null and procedure_code <> ''")
     service = ["cust_id", "account", "service_date", "procedure_code"]

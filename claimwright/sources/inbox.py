@@ -186,7 +186,9 @@ def parse_payload(text: F.Column) -> F.Column:
     text, JSON null as NULL; with a repeated key the last value wins.
     """
     quoted = F.regexp_replace(text, NUMBER_VALUE, '$1"$2"')  # or numbers would be rewritten, 1.50 as 1.5
-    return F.when(text.rlike(FLAT_OBJECT), P.last_value_wins(F.from_json(quoted, "map<string,string>", JSON_OPTIONS)))
+    # as the element of an array, the parsed map has a name and isn't parsed again wherever it is used
+    parsed = F.transform(F.array(F.from_json(quoted, "map<string,string>", JSON_OPTIONS)), P.last_value_wins)
+    return F.when(text.rlike(FLAT_OBJECT), F.get(parsed, 0))
 
 
 def read_claim_lines(lines: DataFrame, strip_quotes: bool = False) -> DataFrame:
@@ -198,7 +200,8 @@ def read_claim_lines(lines: DataFrame, strip_quotes: bool = False) -> DataFrame:
     """
     cand = files_of(lines, "claims_").filter(F.col("line").rlike(CLAIM_LINE))
     text = F.replace(F.col("line"), F.lit("'"), F.lit("")) if strip_quotes else F.col("line")
-    parsed = cand.withColumn("content", parse_payload(text))
+    # exploding one element keeps later filters on the payload from parsing every line a second time
+    parsed = cand.select("*", F.explode(F.array(parse_payload(text))).alias("content"))
     vx = P.get("content", "vx_pm_sk")
     pm = F.when(vx.rlike(r"^[+-]?\d+$"), vx.try_cast("bigint"))
     return parsed.select(
