@@ -192,6 +192,9 @@ def facility_name_repairs(bills: DataFrame, registry: DataFrame) -> DataFrame:
     return j.select("id", "facility_npi", "facility", "incoming", new.alias("new_facility"), "holding_flag")
 
 
+REPAIRS = ("facility", "city_state", "charges", "zip")
+
+
 def repair_patches(wl: DataFrame, address_ref: DataFrame, registry: DataFrame) -> DataFrame:
     """One merged patch per bill from all four repairs, in the fixed order
     facility, city/state, charges, zip (later keys win)."""
@@ -206,7 +209,7 @@ def repair_patches(wl: DataFrame, address_ref: DataFrame, registry: DataFrame) -
     j = ids.join(fac, "id", "left").join(city, "id", "left").join(chg, "id", "left").join(zp, "id", "left")
     j = j.filter(F.coalesce(F.col("p1"), F.col("p2"), F.col("p3"), F.col("p4")).isNotNull())
     flags = F.array_compact(F.array(*[F.when(F.col(c).isNotNull(), F.lit(n)) for c, n in
-                                      (("p1", "facility"), ("p2", "city_state"), ("p3", "charges"), ("p4", "zip"))]))
+                                      zip(("p1", "p2", "p3", "p4"), REPAIRS, strict=True)]))
     j = j.withColumns({"patch": P.empty_map(), "repairs": flags})
     for c in ("p1", "p2", "p3", "p4"):
         j = j.withColumn("patch", P.merge("patch", F.col(c)))

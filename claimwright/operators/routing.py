@@ -40,6 +40,7 @@ RULE_SCHEMA = T.StructType([
 ])
 RULE_COLUMNS = [f.name for f in RULE_SCHEMA.fields]
 FAX_STATUSES = ("W", "PB", "E")
+FAX_TIERS = (1, 2, 3, 4, 5, 11)
 # Carriers left to other routing (case-sensitive pattern on the carrier name)
 SKIPPED_CARRIERS = "ATLAS|BEACON"
 CURRENT_STATE_KEY = "vx_carrier_insured_state"
@@ -105,9 +106,13 @@ def prefix_fax_rules(entries: DataFrame, tier: int = 11) -> DataFrame:
         F.concat_ws("\u0000", "carrier", "prefix").alias("rank_key")))
 
 
+def open_for_fax() -> Column:
+    return F.coalesce(F.col("data_modified") == F.lit(False), F.lit(False))
+
+
 def fax_candidates(pre_billing: DataFrame) -> DataFrame:
     """Claims still open for fax routing (``data_modified = false``)."""
-    return pre_billing.filter(F.coalesce(F.col("data_modified") == F.lit(False), F.lit(False)))
+    return pre_billing.filter(open_for_fax())
 
 
 def rule_matches(claims: DataFrame, rules: DataFrame) -> DataFrame:
@@ -185,15 +190,17 @@ def last_resend_rule(claims: DataFrame, rules: DataFrame) -> DataFrame:
     return both.groupBy("pm_sk").agg(F.max("__r").alias("__r")).select("pm_sk", "__r.*")
 
 
-def apply_fax(pre_billing: DataFrame, winners: DataFrame) -> DataFrame:
-    """Next version: ``send_fax_number`` set and ``data_modified = true`` for routed claims."""
-    w = winners.select("pm_sk", F.col("target").alias("__fax"))
+def apply_fax(pre_billing: DataFrame, winners: DataFrame, with_tier: bool = False) -> DataFrame:
+    """Next version: ``send_fax_number`` set and ``data_modified = true`` for routed claims.
+
+    ``with_tier`` adds the ``tier`` of the rule that routed the claim."""
+    w = winners.select("pm_sk", F.col("target").alias("__fax"), F.when(F.col("target").isNotNull(), F.col("tier")).alias("tier"))
     j = pre_billing.join(w, "pm_sk", "left")
     hit = F.col("__fax").isNotNull()
     return j.withColumns({
         "content": F.when(hit, P.set_keys("content", {"send_fax_number": F.col("__fax")})).otherwise(F.col("content")),
         "data_modified": F.when(hit, F.lit(True)).otherwise(F.col("data_modified")),
-    }).select(*pre_billing.columns)
+    }).select(*pre_billing.columns, *(["tier"] if with_tier else []))
 
 
 # ------------------------------------------------------- electronic payer

@@ -16,6 +16,7 @@ from claimwright.operators import history
 from claimwright.operators.relational import change_set
 from claimwright.sources.tables import table_path
 from claimwright.plans.common import BUSINESS_DATE, Tables, out_path, write_version
+from claimwright.plans.metrics import write_counted
 from claimwright.sources import inbox
 
 CHANGE_LOG_SCHEMA = "change_date date, pm_sk bigint, field string, value string, source string"
@@ -170,7 +171,9 @@ def run_claim_cleaning(spark: SparkSession, input_dir: str, output_dir: str, as_
     lines = inbox.read_text_drop(spark, lines_path) if lines_path else t.inbox_lines
     cleaned = claim_cleaning_plan(lines, t.address_ref)
     staged_path = out_path(output_dir, f"_cleaned_{as_of:%Y%m%d}")
-    cleaned.write.mode("overwrite").parquet(staged_path)
+    outcome = F.col("outcome")
+    rules = {"reject": (F.lit(True), outcome == "reject")} | {o: (outcome != "reject", outcome == o) for o in ("clamp", "error", "pass")}
+    counts = write_counted(cleaned, staged_path, rules)
     cleaned = spark.read.parquet(staged_path)
     passing = cleaned.filter(F.col("outcome") == "pass").withColumns({
         "cust_id": P.get("content", "cust_id"), "day": F.lit(as_of.isoformat())})
@@ -181,8 +184,7 @@ def run_claim_cleaning(spark: SparkSession, input_dir: str, output_dir: str, as_
     rejects = cleaned.filter(F.col("outcome") == "reject").select("file_name", "line_no", "line", reason.alias("reason"))
     rejects.write.mode("overwrite").parquet(out_path(output_dir, f"quarantine/claims_{as_of:%Y%m%d}"))
     n_changes = append_changes(spark, cleaning_changes(cleaned, t.address_ref, as_of), out_path(output_dir, "change_log"), as_of)
-    counts = cleaned.groupBy("outcome").count().collect()
-    return {"outcomes": {r["outcome"]: r["count"] for r in counts}, "changes_appended": n_changes}
+    return {"outcomes": {o: n["changed"] for o, n in counts.items() if n["changed"]}, "changes_appended": n_changes, "rules": counts}
 
 
 # ------------------------------------------------------ claim corrections

@@ -12,6 +12,7 @@ from claimwright.operators import accounts
 from claimwright.operators import pending as H
 from claimwright.sources.tables import table_path
 from claimwright.plans.common import BUSINESS_DATE, Tables, out_path
+from claimwright.plans.metrics import write_counted
 
 
 def _open(df: DataFrame) -> DataFrame:
@@ -119,12 +120,14 @@ def run_pending_repair(spark: SparkSession, input_dir: str, output_dir: str, as_
     resolved = H.facility_name_repairs(wl, t.registry)
     H.learn_facility_names(xref, resolved).write.mode("overwrite").parquet(out_path(output_dir, "facility_xref"))
     repaired = pending_repair_plan(wl, t.address_ref, t.registry)
-    repaired.write.mode("overwrite").parquet(out_path(output_dir, "worklist_repaired"))
+    done = F.split("repairs", ",")
+    rules = {"any repair": (F.lit(True), F.col("repairs") != "")} | {r: (F.lit(True), F.array_contains(done, r)) for r in H.REPAIRS}
+    counts = write_counted(repaired, out_path(output_dir, "worklist_repaired"), rules)
     fixed = spark.read.parquet(out_path(output_dir, "worklist_repaired"))
     summary = H.hold_summary(fixed)
     summary.write.mode("overwrite").parquet(out_path(output_dir, "hold_summary"))
-    counts = fixed.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("repairs") != "").alias("changed")).first()
-    return {"worklist": counts["rows"], "changed": counts["changed"], "remaining": counts["rows"] - counts["changed"]}
+    bills = counts["any repair"]
+    return {"worklist": bills["seen"], "changed": bills["changed"], "remaining": bills["remaining"], "rules": counts}
 
 
 def run_flag_sync(spark: SparkSession, input_dir: str, output_dir: str, as_of: dt.date = BUSINESS_DATE,

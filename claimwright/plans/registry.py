@@ -90,5 +90,6 @@ NAMED_QUERIES = {
     "patient_index": review_jobs.patient_index,
     "enrollment_gaps": export_jobs.enrollment_gaps,
     "claim_versions": claim_jobs.claim_versions,
+    "run_metrics": review_jobs.run_metrics,
     "daily_claim_prep": prep_jobs.daily_claim_prep,
 }

@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from claimwright.operators import backlog, outcomes, patients, profile, receivables, similar
+from claimwright.plans import claim_jobs, pending_jobs, routing_jobs
 from claimwright.plans.common import BUSINESS_DATE, Tables, keep
+from claimwright.session import shared_dir
 
 FIRST_DAY = dt.date(2019, 1, 1)
 
@@ -54,3 +56,11 @@ def backlog_by_day(spark: SparkSession, base: str) -> DataFrame:
 
 def patient_index(spark: SparkSession, base: str) -> DataFrame:
     return patients.patient_index(Tables(spark, base).pre_billing, keep)
+
+
+def run_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """One row per job and rule: ``job, rule, seen, changed, remaining``, from a run of each job into a fresh folder."""
+    jobs = {"claim_cleaning": claim_jobs.run_claim_cleaning, "pending_repair": pending_jobs.run_pending_repair, "fax_fill": routing_jobs.run_fax_fill}
+    out = shared_dir(spark, "run-metrics")
+    rows = [(job, rule, n["seen"], n["changed"], n["remaining"]) for job, run in jobs.items() for rule, n in run(spark, base, f"{out}/{job}")["rules"].items()]
+    return spark.createDataFrame(rows, "job string, rule string, seen bigint, changed bigint, remaining bigint")

@@ -15,6 +15,7 @@ from claimwright.operators import routing as R
 from claimwright.operators.cleaning import repair_tax_id
 from claimwright.operators.relational import change_set, reduce_latest, upsert
 from claimwright.plans.common import BUSINESS_DATE, Tables, out_path
+from claimwright.plans.metrics import write_counted
 from claimwright.sources.tables import SCHEMAS, table_path
 
 REPORT_CARRIER = "GRANITE"
@@ -74,10 +75,10 @@ def fax_rules(t: Tables) -> DataFrame:
     return _tiers_1_2(t).unionByName(_state_rules(t)).unionByName(_prefix_rules(t))
 
 
-def fax_fill_plan(t: Tables) -> DataFrame:
+def fax_fill_plan(t: Tables, with_tier: bool = False) -> DataFrame:
     """Next pre_billing version after the fax tiers and the tax-id repair."""
     winners = R.first_match(R.fax_candidates(t.pre_billing), fax_rules(t))
-    return repair_tax_id(R.apply_fax(t.pre_billing, winners))
+    return repair_tax_id(R.apply_fax(t.pre_billing, winners, with_tier))
 
 
 def fax_fill(spark: SparkSession, base: str) -> DataFrame:
@@ -132,11 +133,13 @@ def state_fax_upsert(spark: SparkSession, base: str) -> DataFrame:
 def run_fax_fill(spark: SparkSession, input_dir: str, output_dir: str, as_of: dt.date = BUSINESS_DATE,
                  dry_run: bool = False) -> dict:
     """Route claims through the fax tiers and repair tax ids; in dry-run mode
-    write only the list of field changes."""
+    write only the list of field changes.  A tier sees the open claims that no earlier one routed."""
     t = Tables(spark, input_dir)
-    nxt = fax_fill_plan(t)
     if dry_run:
-        change_set(t.pre_billing, nxt, "pm_sk").write.mode("overwrite").parquet(out_path(output_dir, "fax_changes"))
+        change_set(t.pre_billing, fax_fill_plan(t), "pm_sk").write.mode("overwrite").parquet(out_path(output_dir, "fax_changes"))
         return {"changes": spark.read.parquet(out_path(output_dir, "fax_changes")).count()}
-    nxt.write.mode("overwrite").parquet(table_path(output_dir, "pre_billing"))
-    return {"routed": spark.read.parquet(table_path(output_dir, "pre_billing")).filter("data_modified").count()}
+    tier = F.col("tier")
+    waiting = tier.isNotNull() | R.open_for_fax()
+    rules = {f"tier {n}": (waiting & F.coalesce(tier >= n, F.lit(True)), F.coalesce(tier == n, F.lit(False))) for n in R.FAX_TIERS}
+    counts = write_counted(fax_fill_plan(t, with_tier=True), table_path(output_dir, "pre_billing"), rules, drop=("tier",))
+    return {"routed": sum(n["changed"] for n in counts.values()), "rules": counts}
