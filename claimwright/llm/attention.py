@@ -17,6 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 
 Parameters = dict[str, np.ndarray]
+BLOCK, PART = 1_024, 48  # places whose classes are weighed at once, and windows whose slopes are found at once
 
 
 def classes_of(ranks: np.ndarray, groups: int, size: int, classes: int) -> np.ndarray:
@@ -42,6 +43,11 @@ def windows_of(classes: np.ndarray, size: int, overlap: int) -> tuple[np.ndarray
     return out, counts
 
 
+def _beside(h: np.ndarray, seen: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """What stands at these places of all windows in the one array and in the other."""
+    return np.concatenate([a.reshape(-1, a.shape[-1]).take(places, axis=0) for a in (h, seen)], axis=1)
+
+
 @dataclass
 class AttentionModel:
     """Parameters by name, log probabilities of each class after each other, and of each group's members without context."""
@@ -73,18 +79,45 @@ class AttentionModel:
         for at in np.split(found, np.flatnonzero(np.diff(group)) + 1) if len(found) else ():
             g = int(members[at[0]]) // size
             own = slice(g * size, (g + 1) * size)
-            logits = context[at] @ self.p["member"][own].T + self.within[g]
-            yield at, own, members[at] - own.start, logits - logits.max(axis=1, keepdims=True)
+            logits = context[at] @ self.p["member"][own].T
+            logits += self.within[g]
+            logits -= logits.max(axis=1, keepdims=True)
+            yield at, own, members[at] - own.start, logits
 
     def _hidden(self, x: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Embeddings, queries (scaled), keys, values, weights of the places before each one, their sums, and what attention sees.
+
+        Weights aren't divided by their sums: it is less work to divide what they weigh."""
         p = self.p
-        h = p["embed"][x] + p["place"][:x.shape[1]]
-        q, k, v = (h @ p[name] for name in ("query", "key", "value"))
-        scores = q @ k.transpose(0, 2, 1) / np.float32(h.shape[2]**0.5)
+        h = p["embed"].take(x, axis=0)
+        h += p["place"][:x.shape[1]]
+        width = h.shape[2]
+        projected = h.reshape(-1, width) @ np.concatenate([p["query"] * h.dtype.type(width**-0.5), p["key"], p["value"]], axis=1)
+        q, k, v = (projected[:, at:at + width].reshape(h.shape) for at in range(0, 3 * width, width))
+        weights = q @ k.transpose(0, 2, 1)
         # no place sees a later one; the bounds keep the exponentials finite
-        weights = np.exp(np.clip(scores, -80, 80, out=scores), out=scores) * np.tri(x.shape[1], dtype=scores.dtype)
-        weights /= (weights.reshape(-1, x.shape[1]) @ np.ones(x.shape[1], scores.dtype)).reshape(*x.shape, 1)
-        return h, q, k, v, weights, weights @ v
+        if weights.size and max(weights.max(), -weights.min()) > 80:
+            np.clip(weights, -80, 80, out=weights)
+        np.exp(weights, out=weights)
+        weights *= np.tri(x.shape[1], dtype=weights.dtype)
+        sums = (weights.reshape(-1, x.shape[1]) @ np.ones(x.shape[1], weights.dtype)).reshape(*x.shape, 1)
+        seen = weights @ v
+        seen /= sums
+        return h, q, k, v, weights, sums, seen
+
+    def _chances(self, context: np.ndarray, both: np.ndarray, last: np.ndarray, following: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """In blocks that fit a processor's cache: weights of all classes, in proportion to their chances, and logs of those that follow.
+
+        The next block takes the place of the one before."""
+        held, known = (np.empty((min(BLOCK, len(context)), both.shape[1]), kind) for kind in (context.dtype, self.after.dtype))
+        for at in range(0, len(context), BLOCK):
+            own = slice(at, min(at + BLOCK, len(context)))
+            logits = np.matmul(context[own], both, out=held[:own.stop - at])
+            logits += self.after.take(last[own], axis=0, out=known[:own.stop - at], mode="clip")
+            if max(logits.max(), -logits.min()) > 80:  # keeps the sum of exponentials finite
+                logits -= logits.max(axis=1, keepdims=True)
+            right = logits[np.arange(len(logits)), following[own]]
+            yield own, np.exp(logits, out=logits), right
 
     def log_probabilities(self, rows: np.ndarray, wanted: np.ndarray | None = None, marked: np.ndarray | None = None) -> np.ndarray | tuple[np.ndarray, np.ndarray]:
         """Natural log probability of each row's next subwords given those before, in one batch.
@@ -93,62 +126,79 @@ class AttentionModel:
         With ``marked``, a number for each class, also the chance that a marked class follows there."""
         x, y = rows[:, :-1], rows[:, 1:]
         h, *_, seen = self._hidden(x)
-        own = np.ones(y.shape, dtype=bool) if wanted is None else wanted
-        context, following = np.concatenate([h[own], seen[own]], axis=1), y[own]
-        logits = context @ np.concatenate([self.p["out"], self.p["mix"]])
-        logits += self.after.take(self._classes(x[own]), axis=0)
-        if logits.size and max(logits.max(), -logits.min()) > 80:  # keeps the sum of exponentials finite
-            logits -= logits.max(axis=1, keepdims=True)
-        right = logits[np.arange(len(logits)), self._classes(following)]
-        sums = np.exp(logits, out=logits) @ np.column_stack([np.ones(logits.shape[1]), np.zeros(logits.shape[1]) if marked is None else marked]).astype(logits.dtype)
-        out = right - np.log(sums[:, 0])
+        own = np.arange(y.size) if wanted is None else np.flatnonzero(wanted)
+        context, following = _beside(h, seen, own), y.ravel()[own]
+        both = np.concatenate([self.p["out"], self.p["mix"]])
+        added = np.column_stack([np.ones(both.shape[1]), np.zeros(both.shape[1]) if marked is None else marked]).astype(both.dtype)
+        out, opens = np.empty(len(context), context.dtype), np.empty(len(context), context.dtype)
+        for at, weights, right in self._chances(context, both, self._classes(x.ravel()[own]), self._classes(following)):
+            sums = weights @ added
+            out[at], opens[at] = right - np.log(sums[:, 0]), sums[:, 1] / sums[:, 0]
         for at, _, place, weights in self._grouped(following, context):
-            out[at] += weights[np.arange(len(at)), place] - np.log(np.exp(weights).sum(axis=1))
+            out[at] += weights[np.arange(len(at)), place] - np.log(np.exp(weights, out=weights).sum(axis=1))
         out = out.reshape(y.shape) if wanted is None else out
-        return out if marked is None else (out, sums[:, 1] / sums[:, 0])
+        return out if marked is None else (out, opens)
 
     def slopes(self, rows: np.ndarray, counts: np.ndarray) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-        """By name, the rows of weights that these windows use and the slopes there of the mean loss over the targets that count."""
-        p, x, y = self.p, rows[:, :-1].astype(np.int64), rows[:, 1:].astype(np.int64)
-        h, q, k, v, weights, seen = self._hidden(x)
-        width, both = h.shape[2], np.concatenate([p["out"], p["mix"]])
-        context, following = np.concatenate([h[counts], seen[counts]], axis=1), y[counts]
-        share = np.float32(1 / max(1, len(following)))
-
-        def error_of(logits: np.ndarray, right: np.ndarray) -> np.ndarray:
-            error = np.exp(logits, out=logits)
-            error *= share / error.sum(axis=1, keepdims=True)
-            error[np.arange(len(error)), right] -= share
-            return error
-
-        logits = context @ both + self.after[self._classes(x[counts])]
-        error = error_of(logits - logits.max(axis=1, keepdims=True), self._classes(following))
-        d_both, d_context = context.T @ error, error @ both.T
-        g = {"out": d_both[:width], "mix": d_both[width:]}
-        members = []
-        for at, own, place, logits in self._grouped(following, context):
-            error = error_of(logits, place)
-            members.append((np.arange(own.start, own.stop), error.T @ context[at]))
-            d_context[at] += error @ p["member"][own]
-        flat = lambda a: a.reshape(-1, a.shape[-1])
-        d_h, d_seen = np.zeros_like(h), np.zeros_like(h)
-        d_h[counts], d_seen[counts] = d_context[:, :width], d_context[:, width:]
-        d_weights = d_seen @ v.transpose(0, 2, 1)
-        d_scores = weights * (d_weights - (d_weights * weights).sum(axis=2, keepdims=True)) / np.float32(h.shape[2]**0.5)
-        d = {"query": d_scores @ k, "key": d_scores.transpose(0, 2, 1) @ q, "value": weights.transpose(0, 2, 1) @ d_seen}
-        for name, own in d.items():
-            g[name] = flat(h).T @ flat(own)
-            d_h += own @ p[name].T
-        g["place"] = np.zeros_like(p["place"])
+        """By name, the rows of weights that these windows use and the slopes there of the mean loss over the targets that count.
+
+        They are summed over parts of the windows, so that what a part needs stays in a processor's cache."""
+        x, share = rows[:, :-1].astype(np.int64), self.p["embed"].dtype.type(1 / max(1, counts.sum()))
+        g = {name: np.zeros_like(own) for name, own in self.p.items() if name not in ("embed", "member")}
+        members: dict[int, np.ndarray] = {}
+        d_h = np.concatenate([self._add_slopes(x[at:at + PART], rows[at:at + PART, 1:].astype(np.int64), counts[at:at + PART], share, g, members) for at in range(0, len(rows), PART)])
         g["place"][:x.shape[1]] = d_h.sum(axis=0)
         out = {name: (np.arange(len(own)), own) for name, own in g.items()}
         order = np.argsort(x.ravel(), kind="stable")
         used, first = np.unique(x.ravel()[order], return_index=True)
-        out["embed"] = used, np.add.reduceat(flat(d_h)[order], first)
+        out["embed"] = used, np.add.reduceat(d_h.reshape(-1, d_h.shape[2])[order], first)
         if members:
-            out["member"] = tuple(np.concatenate(part) for part in zip(*members))
+            out["member"] = tuple(np.concatenate(part) for part in zip(*((np.arange(at, at + len(own)), own) for at, own in sorted(members.items()))))
         return out
 
+    def _add_slopes(self, x: np.ndarray, y: np.ndarray, counts: np.ndarray, share: np.floating, g: Parameters, members: dict[int, np.ndarray]) -> np.ndarray:
+        """Add the slopes of some windows to ``g`` and, by the first row of each group, to ``members``; returns those of the embeddings."""
+        p = self.p
+        h, q, k, v, weights, sums, seen = self._hidden(x)
+        width, both = h.shape[2], np.concatenate([p["out"], p["mix"]])
+        targets = np.flatnonzero(counts)
+        context, following = _beside(h, seen, targets), y.ravel()[targets]
+
+        def error_of(chances: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Slopes of the loss by logit, but for a factor of each row, and that factor."""
+            total = chances @ np.ones(chances.shape[1], chances.dtype)
+            chances[np.arange(len(chances)), right] -= total
+            return chances, (share / total)[:, None]
+
+        d_context, classes = np.empty_like(context), self._classes(following)
+        for at, chances, _ in self._chances(context, both, self._classes(x.ravel()[targets]), classes):
+            error, factor = error_of(chances, classes[at])
+            d_both = (context[at] * factor).T @ error
+            g["out"] += d_both[:width]
+            g["mix"] += d_both[width:]
+            np.multiply(error @ both.T, factor, out=d_context[at])
+        for at, own, place, logits in self._grouped(following, context):
+            error, factor = error_of(np.exp(logits, out=logits), place)
+            slope = error.T @ (context[at] * factor)
+            members[own.start] = members[own.start] + slope if own.start in members else slope
+            d_context[at] += (error @ p["member"][own]) * factor
+        flat = lambda a: a.reshape(-1, a.shape[-1])
+        d_h, d_seen = np.zeros_like(h), np.zeros_like(h)
+        flat(d_h)[targets], flat(d_seen)[targets] = d_context[:, :width], d_context[:, width:]
+        d_seen /= sums
+        d_scores = d_seen @ v.transpose(0, 2, 1)
+        d_scores -= np.einsum("rpw,rpw->rp", d_seen, seen)[:, :, None]
+        d_scores *= weights
+        d = np.empty((*x.shape, 3 * width), h.dtype)
+        np.matmul(d_scores, k, out=d[:, :, :width])
+        np.matmul(d_scores.transpose(0, 2, 1), q, out=d[:, :, width:2 * width])
+        np.matmul(weights.transpose(0, 2, 1), d_seen, out=d[:, :, 2 * width:])
+        d[:, :, :width] *= h.dtype.type(width**-0.5)
+        for name, own in zip(("query", "key", "value"), np.split(flat(h).T @ flat(d), 3, axis=1)):
+            g[name] += own
+        d_h += (flat(d) @ np.concatenate([p["query"], p["key"], p["value"]], axis=1).T).reshape(h.shape)
+        return d_h
+
     def train(self, rows: np.ndarray, counts: np.ndarray, least_steps: int = 1, batch: int = 64, rates: tuple[float, float] = (4e-3, 0.0), seed: int = 0) -> None:
         """Adam over all windows, again and again until there were enough steps; the step size goes from the first rate to the last."""
         rng = np.random.default_rng(seed)
@@ -161,7 +211,13 @@ class AttentionModel:
             rate = rates[0] + (rates[1] - rates[0]) * t / steps
             # rows that no window of the batch uses stay as they are
             for k, (used, g) in self.slopes(rows[own], counts[own]).items():
-                mean[k][used] += 0.1 * (g - mean[k][used])
-                square[k][used] += 0.01 * (g * g - square[k][used])
-                now = rate * (mean[k][used] / (1 - 0.9**(t + 1))) / (np.sqrt(square[k][used] / (1 - 0.99**(t + 1))) + 1e-8)
-                self.p[k][used] -= now.astype(np.float32)
+                at = slice(None) if len(used) == len(self.p[k]) else used
+                m, s = mean[k][at], square[k][at]
+                m += 0.1 * (g - m)
+                s += 0.01 * (g * g - s)
+                now = np.sqrt(s / (1 - 0.99**(t + 1)))
+                now += 1e-8
+                np.divide(m, now, out=now)
+                now *= rate / (1 - 0.9**(t + 1))
+                self.p[k][at] -= now
+                mean[k][at], square[k][at] = m, s

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from string import punctuation
@@ -31,7 +31,7 @@ from claimwright.llm.subwords import BEYOND_LATIN_1, RecentValues, byte_letters,
 
 HELD_OUT_FOLD = 1
 LM_TOKENIZER = "byte_bpe_50k.json"
-WINDOW, OVERLAP, ROWS = 48, 8, 24
+WINDOW, OVERLAP, ROWS = 48, 8, 96  # subwords of a window, those it shares with the one before, and windows scored at once
 WORD, SUBWORD = 0, 1  # kinds of counts
 GROUP, NEVER = 512, -1e4  # ranks in a group, and the log weight of a place that no subword has
 HELD_COUNTS = 2_000_000  # words or pairs that a task gathers before it counts them
@@ -55,19 +55,20 @@ class Subwords:
     def __init__(self, content: str):
         self.tokenizer = Tokenizer.from_str(content)
         self.end = self.tokenizer.get_vocab_size()
-        self.letters = byte_letters()
+        self.model, self.letters = self.tokenizer.model, byte_letters()
+        self.marks = RecentValues(self._model_ids, 20_000)
 
     def of(self, word: bytes) -> list[int]:
         text = word.decode("utf-8", "replace")
         letters = text.rstrip(punctuation)
         # the tokenizer parts letters from the marks behind them, and Latin-1 letters go to its model as they are
         if letters.isalpha() and not BEYOND_LATIN_1.search(letters):
-            own = self._model_ids((" " + letters).encode().decode("latin-1").translate(self.letters))
-            return own + self._model_ids(text[len(letters):]) if letters != text else own
+            own = self._model_ids(self.letters[32] + (letters if letters.isascii() else letters.encode().decode("latin-1").translate(self.letters)))
+            return own + self.marks[text[len(letters):]] if letters != text else own
         return self.tokenizer.encode(" " + text, add_special_tokens=False).ids
 
     def _model_ids(self, piece: str) -> list[int]:
-        return [t.id for t in self.tokenizer.model.tokenize(piece)]
+        return [t.id for t in self.model.tokenize(piece)]
 
     def openers(self) -> np.ndarray:
         """For each id, whether it begins a word: it starts with the blank, or is the text's end."""
@@ -186,6 +187,28 @@ def word_chances(logs: np.ndarray, opens: np.ndarray, starts: np.ndarray) -> np.
     return np.exp(np.add.reduceat(logs, starts)) * np.append(opens[starts[1:]], 1) / opens[starts]
 
 
+def score_subwords(texts: Iterable[np.ndarray], ranks: Ranks, model: AttentionModel) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each text its ids, the log probability of each one, and the chance that a word begins there.
+
+    Windows of short texts are scored together."""
+    held, n = [], 0
+
+    def scored() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        windows, once = (np.concatenate([own[i] for _, own in held]) for i in range(2))
+        logs, opens = map(np.concatenate, zip(*(model.log_probabilities(windows[a:a + ROWS], once[a:a + ROWS], ranks.opening) for a in range(0, len(windows), ROWS))))
+        ends = np.cumsum([len(ids) for ids, _ in held])[:-1]
+        return zip([ids for ids, _ in held], np.split(logs, ends), np.split(opens, ends))
+
+    for ids in texts:
+        held.append((ids, windows_of(ranks.sequence(ids), WINDOW, OVERLAP)))
+        n += len(held[-1][1][0])
+        if n >= 8 * ROWS:
+            yield from scored()
+            held, n = [], 0
+    if held:
+        yield from scored()
+
+
 def _followers(encoded: DataFrame, ranks: Ranks) -> np.ndarray:
     """How often each class follows each other one over all texts."""
     size = ranks.classes
@@ -308,9 +331,7 @@ def score_texts(docs: DataFrame, tokenizer_file: str | None = None, classes: int
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out, keys_left, shares_left = [], [np.zeros(0, dtype=np.int64)], [np.zeros(0)]
-            for ids in _ids(batch):
-                windows, once = windows_of(ranks.sequence(ids), WINDOW, OVERLAP)
-                logs, opens = map(np.concatenate, zip(*(model.log_probabilities(windows[a:a + ROWS], once[a:a + ROWS], ranks.opening) for a in range(0, len(windows), ROWS))))
+            for ids, logs, opens in score_subwords(_ids(batch), ranks, model):
                 starts = np.flatnonzero(openers[ids])
                 logs = np.where(missing[ids], ranks.unseen, logs + ranks.seen)
                 share = word_chances(logs, opens * np.exp(ranks.seen) + unseen_opens, starts) * (1 - known_share)

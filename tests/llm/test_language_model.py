@@ -8,9 +8,9 @@ from itertools import product
 import numpy as np
 import pytest
 
-from claimwright.llm import language_model
+from claimwright.llm import attention, language_model
 from claimwright.llm.attention import AttentionModel, classes_of, windows_of
-from claimwright.llm.language_model import LM_TOKENIZER, Ranks, Subwords, score_texts, word_chances
+from claimwright.llm.language_model import LM_TOKENIZER, Ranks, Subwords, score_subwords, score_texts, word_chances
 from claimwright.llm.subwords import tokenizer_json
 from tests.llm.made_up import documents, words
 
@@ -96,6 +96,34 @@ def test_slopes_equal_differences(groups):
         model.p[name][at] += 1e-4
 
 
+def test_slopes_are_the_same_in_parts(monkeypatch):
+    model, rng = small_model(2), np.random.default_rng(4)
+    model.p = {k: v.astype(float) for k, v in model.p.items()}
+    # only later windows use the first group
+    rows, counts = np.concatenate([rng.choice([0, 1, 5, 6], (4, 7)), rng.integers(0, 7, (5, 7))]), rng.random((9, 6)) < 0.8
+    whole = model.slopes(rows, counts)
+    monkeypatch.setattr(attention, "PART", 2)
+    monkeypatch.setattr(attention, "BLOCK", 3)
+    parts = model.slopes(rows, counts)
+    assert set(parts) == set(whole)
+    for name, (used, slope) in whole.items():
+        assert (parts[name][0] == used).all() and np.allclose(parts[name][1], slope, atol=1e-12), name
+
+
+def test_short_texts_are_scored_together(monkeypatch):
+    rng = np.random.default_rng(6)
+    texts = [np.append(rng.integers(0, 40, n), 40).astype("<u4") for n in [*rng.integers(0, 60, 200), 9_000]]
+    ranks = Ranks.fit(np.bincount(np.concatenate(texts), minlength=41), 30, np.arange(41) % 2 == 0)
+    model = AttentionModel.new(rng.normal(size=(ranks.classes, ranks.classes)), language_model.WINDOW, within=ranks.within)
+    alone = [next(score_subwords([ids], ranks, model)) for ids in texts]
+    calls, plain = [], AttentionModel.log_probabilities
+    monkeypatch.setattr(AttentionModel, "log_probabilities", lambda self, rows, *more: calls.append(len(rows)) or plain(self, rows, *more))
+    together = list(score_subwords(texts, ranks, model))
+    assert len(together) == len(texts) and len(calls) < 10
+    for ids, own, other in zip(texts, alone, together):
+        assert (other[0] == ids).all() and all(len(a) == len(ids) and np.allclose(a, b, atol=1e-4) for a, b in zip(own[1:], other[1:]))
+
+
 @pytest.mark.parametrize("task_subwords", [1_000_000, 100])
 def test_every_window_of_every_text_is_learned_from(spark, monkeypatch, task_subwords):
     monkeypatch.setattr(language_model, "TASK_SUBWORDS", task_subwords)
