@@ -31,11 +31,12 @@ from claimwright.llm.subwords import BEYOND_LATIN_1, RecentValues, byte_letters,
 
 HELD_OUT_FOLD = 1
 LM_TOKENIZER = "byte_bpe_50k.json"
-WINDOW, OVERLAP, ROWS = 48, 8, 96  # subwords of a window, those it shares with the one before, and windows scored at once
+WINDOW, OVERLAP, ROWS = 48, 8, 256  # subwords of a window, those it shares with the one before, and windows scored at once
 WORD, SUBWORD = 0, 1  # kinds of counts
-GROUP, NEVER = 512, -1e4  # ranks in a group, and the log weight of a place that no subword has
+GROUP, NEVER = 128, -1e4  # ranks in a group, and the log weight of a place that no subword has
+PART_CLASSES = 16  # classes of a part at most
 HELD_COUNTS = 2_000_000  # words or pairs that a task gathers before it counts them
-ROUNDS, RATE = 4, 4e-3
+ROUNDS, RATE = 4, 2e-2
 TASK_SUBWORDS = 1_000_000  # fewer give a training task too few steps
 HELD_WINDOWS = 65_536  # windows that a task gathers before it learns from them in random order
 BATCH = 64  # windows that a step learns from, where there are few
@@ -135,13 +136,16 @@ def _counts(encoded: DataFrame, openers: np.ndarray) -> DataFrame:
 
 @dataclass
 class Ranks:
-    """Each subword's rank by frequency, after the text's end, which has rank 0.
+    """Each subword's rank: the text's end, then the most frequent ones, then the others.
+
+    Among either, those that begin a word come first, and each kind is by frequency.
 
     Subwords that no training text holds share the last rank.  The model never
     predicts it; together they weigh as much as the subwords seen once, and
     ``unseen`` is the natural log of each one's part, ``seen`` that of the rest.
     ``within`` has the log weights of the ranks of each group.  A group holds either
-    subwords that begin a word or others, and ``opening`` tells which classes begin one."""
+    subwords that begin a word or others, and ``opening`` tells which classes begin one.
+    ``parts`` has the first class of each part, whose classes are of one kind too."""
 
     of: np.ndarray
     within: np.ndarray
@@ -149,6 +153,7 @@ class Ranks:
     seen: float
     unseen: float
     opening: np.ndarray
+    parts: np.ndarray
 
     @classmethod
     def fit(cls, counts: np.ndarray, single: int, openers: np.ndarray) -> Ranks:
@@ -157,6 +162,7 @@ class Ranks:
         ranked = np.argsort(-counts[:end], kind="stable")
         ranked = np.concatenate([[end], ranked[counts[ranked] > 0]])
         alone, others = ranked[:single], ranked[single:]
+        alone = alone[np.argsort(~openers[alone], kind="stable")]
         begin, go_on = others[openers[others]], others[~openers[others]]
         opening_groups = -(-len(begin) // GROUP)
         rest = len(alone) + opening_groups * GROUP
@@ -171,7 +177,11 @@ class Ranks:
         missing = len(counts) - len(ranked)
         share = min(0.5, max(0.5, (counts == 1).sum()) / max(1, counts.sum())) if missing else 0.0
         opening = np.concatenate([openers[alone], np.arange(groups) < opening_groups])
-        return cls(of, within, len(alone) + groups, float(np.log1p(-share)), float(np.log(share / missing)) if missing else 0.0, opening)
+        parts = [0]
+        for n in range(1, len(opening)):
+            if opening[n] != opening[n - 1] or n - parts[-1] == PART_CLASSES:
+                parts.append(n)
+        return cls(of, within, len(alone) + groups, float(np.log1p(-share)), float(np.log(share / missing)) if missing else 0.0, opening, np.array(parts))
 
     def sequence(self, ids: np.ndarray) -> np.ndarray:
         """Ranks of a text between two ends."""
@@ -202,7 +212,7 @@ def score_subwords(texts: Iterable[np.ndarray], ranks: Ranks, model: AttentionMo
     for ids in texts:
         held.append((ids, windows_of(ranks.sequence(ids), WINDOW, OVERLAP)))
         n += len(held[-1][1][0])
-        if n >= 8 * ROWS:
+        if n >= 4 * ROWS:
             yield from scored()
             held, n = [], 0
     if held:
@@ -268,7 +278,7 @@ def _train(encoded: DataFrame, ranks: Ranks, model: AttentionModel, subwords: in
         rates = RATE * (1 - turn / rounds), RATE * (1 - (turn + 1) / rounds)
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, held, n, seen = AttentionModel({k: v.copy() for k, v in model.p.items()}, model.after, model.within), [], 0, 0
+            own, held, n, seen = model.with_weights({k: v.copy() for k, v in model.p.items()}), [], 0, 0
 
             def take() -> None:
                 rows, counts = (np.concatenate(x) for x in zip(*held))
@@ -316,7 +326,7 @@ def score_texts(docs: DataFrame, tokenizer_file: str | None = None, classes: int
     ranks = Ranks.fit(of_piece, classes - 1, openers)
     follows = _followers(training, ranks)
     alone = (follows.sum(axis=0) + 0.1) / (follows.sum() + 0.1 * ranks.classes)
-    model = AttentionModel.new(np.log((follows + 5 * alone) / (follows.sum(axis=1, keepdims=True) + 5)), WINDOW, within=ranks.within)
+    model = AttentionModel.new(np.log((follows + 5 * alone) / (follows.sum(axis=1, keepdims=True) + 5)), WINDOW, within=ranks.within, parts=ranks.parts)
     missing = of_piece == 0
     # the chance that a word begins, beside what the model says: subwords without a rank begin one too
     unseen_opens = np.exp(ranks.unseen) * (missing & openers).sum() if missing.any() else 0.0

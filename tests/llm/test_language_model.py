@@ -27,15 +27,59 @@ def test_subwords_equal_those_of_the_tokenizer():
         assert subwords.of(word.encode()) == subwords.tokenizer.encode(" " + word, add_special_tokens=False).ids, word
 
 
-def small_model(groups: int = 0) -> AttentionModel:
-    """Seven subwords: classes of their own, or the last ones in groups of two."""
+def model_in_parts() -> AttentionModel:
+    """Seven subwords in five classes, which stand in three parts."""
     rng = np.random.default_rng(0)
-    model = AttentionModel.new(rng.normal(size=(7 - groups, 7 - groups)), 6, width=4, within=rng.normal(size=(groups, 2)) if groups else None)
-    for k in ("out", "mix", "member")[:3 if groups else 2]:
+    model = AttentionModel.new(rng.normal(size=(5, 5)), 6, width=4, within=rng.normal(size=(2, 2)), parts=np.array([0, 2, 4]))
+    for k in ("out", "mix", "member", "part"):
         model.p[k] = rng.normal(size=model.p[k].shape).astype(np.float32)
     return model
 
 
+def test_chances_in_parts_sum_to_one():
+    model, marked = model_in_parts(), np.array([0, 0, 1, 1, 0])  # subwords 2, 3 and 4
+    last = np.array([[1, 5, 3, target] for target in range(7)])
+    logs, opens = model.log_probabilities(last, marked=marked)
+    assert np.isclose(np.exp(logs[:, -1]).sum(), 1, atol=1e-5)
+    assert np.allclose(opens.reshape(logs.shape)[:, -1], np.exp(logs[2:5, -1]).sum(), atol=1e-5)
+
+
+def test_large_weights_keep_chances_finite():
+    model = model_in_parts()
+    for k in ("out", "mix", "member", "part"):
+        model.p[k] *= 300
+    last = np.array([[1, 5, 3, target] for target in range(7)])
+    logs = model.log_probabilities(last)
+    assert np.isfinite(logs).all() and np.isclose(np.exp(logs[:, -1]).sum(), 1, atol=1e-4)
+
+
+def test_slopes_in_parts_equal_differences():
+    model, rng = model_in_parts(), np.random.default_rng(3)
+    model.p = {k: v.astype(float) for k, v in model.p.items()}
+    rows, counts = rng.integers(0, 7, (5, 7)), rng.random((5, 6)) < 0.8
+    loss = lambda: -(model.log_probabilities(rows) * counts).sum() / counts.sum()
+    slopes = model.slopes(rows, counts)
+    assert set(slopes) == set(model.p)
+    for name, (used, slope) in slopes.items():
+        most = np.unravel_index(np.argmax(np.abs(slope)), slope.shape)
+        at, own = (used[most[0]], most[1]), slope[most]
+        model.p[name][at] += 1e-4
+        high = loss()
+        model.p[name][at] -= 2e-4
+        assert abs((high - loss()) / 2e-4 - own) < 1e-3 * (1 + abs(own)), name
+        model.p[name][at] += 1e-4
+
+
+def test_a_subword_is_weighed_against_few_others():
+    counts = 1_000_000 // np.arange(1, 3_001)
+    ranks = Ranks.fit(np.append(counts, 50_000), 255, np.arange(3_001) % 2 == 0)
+    model = AttentionModel.new(np.zeros((ranks.classes, ranks.classes)), 6, width=4, within=ranks.within, parts=ranks.parts)
+    following = np.sort(ranks.of[np.random.default_rng(0).choice(3_000, 5_000, p=counts / counts.sum())])
+    context = np.zeros((len(following), 8), dtype=np.float32)
+    weighed = sum(step.chances.size for step in model._steps(context, np.zeros(len(following), dtype=int), following))
+    assert weighed / len(following) < 90
+
+
 @pytest.mark.parametrize("groups", [0, 2])
 def test_later_classes_change_nothing_and_probabilities_sum_to_one(groups):
     model, rows = small_model(groups), np.array([[1, 2, 3, 4, 5, 6, 0]])
